@@ -20,11 +20,14 @@ def normalize_text(value: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", value).lower().split())
 
 
-@F.pandas_udf("string")
 def _normalize_series(values: pd.Series) -> pd.Series:
     return values.map(normalize_text, na_action="ignore")
 
 
 def normalize_term(c: Column) -> Column:
-    """Normalised search term (see :func:`normalize_text`)."""
-    return _normalize_series(c)
+    """Normalised search term (see :func:`normalize_text`).
+
+    The UDF is created per call, on the driver, so importing this module on
+    an executor needs no session.
+    """
+    return F.pandas_udf(_normalize_series, "string")(c)

@@ -86,7 +86,7 @@ def silver_users(landed: DataFrame, as_of=DEFAULT_AS_OF, run_ts=None) -> DataFra
                .withColumn("email", F.lower(strip_spaces(F.col("email"))))
                .where(F.col("user_id").isNotNull() & F.col("email").isNotNull()))
     latest = latest_per_key(cleaned, ["user_id"], version_order())
-    signup = F.try_to_date(F.substring(F.col("signup_date"), 1, 10), F.lit("yyyy-MM-dd"))
+    signup = F.try_to_date(F.substring(F.col("signup_date"), 1, 10), "yyyy-MM-dd")
     return (latest
             .withColumn("country", F.upper(strip_spaces(F.col("country"))))
             .withColumn("full_name", F.initcap(strip_spaces(F.col("full_name"))))
