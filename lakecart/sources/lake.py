@@ -57,14 +57,27 @@ def observed_rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> int:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the
-    partitions present in ``df``; returns the rows written.
+FILES_PER_PARTITION = 1
+
+
+def clustered(df: DataFrame, partition_cols: list[str], files_per_partition: int = FILES_PER_PARTITION) -> DataFrame:
+    """Cluster rows by their output partition before a partitioned write.
 
-    Rows are clustered by the partition columns first so each task writes few
-    files per partition.
+    Each partition value goes to ``files_per_partition`` tasks (a hash of
+    the whole row picks one), and the task count is fixed at the shuffle
+    partition count rather than coalesced into a single writer.  Date
+    partitions hold bounded shares of the rows, so one file per value is the
+    default; a caller writing by a skewed value raises the fan-out.
     """
-    out, obs = counted(df.repartition(*partition_cols))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+    return df.repartition(tasks, *[F.col(c) for c in partition_cols], salt)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> int:
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the
+    partitions present in ``df``; returns the rows written."""
+    out, obs = counted(clustered(df, partition_cols))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
     return observed_rows(obs)
@@ -95,7 +108,7 @@ def publish_version(df: DataFrame, table_root: str, partition_cols: list[str] |
     version = new_version_name(label)
     target = f"{root}/{version}"
     if partition_cols:
-        out, obs = counted(df.repartition(*partition_cols))
+        out, obs = counted(clustered(df, partition_cols))
         out.write.mode("errorifexists").partitionBy(*partition_cols).parquet(target)
     else:
         out, obs = counted(df)
