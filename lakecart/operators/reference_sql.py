@@ -66,11 +66,25 @@ def initcap(expr: str) -> str:
             f"lambda w: upper(w[1:1]) || w[2:]), ' ')")
 
 
-def newest(table: str, key: str, extra_where: str = "TRUE", select: str = "*") -> str:
-    return f"""SELECT {select} FROM (SELECT *, {extract_ts('updated_at')} AS _u, {extract_ts('created_at')} AS _c
+# Landed columns after the key, in table order: the final tie-break of the
+# newest-version pick (the greatest row wins, NULL lowest).
+ORDER_TIES = ("user_id, status, total_amount, discount_amount, shipping_cost, payment_method, "
+              "shipping_country, user_country, user_city, created_at, updated_at, batch_date")
+USER_TIES = "_email, full_name, country, city, signup_date, is_active, created_at, updated_at, batch_date"
+PRODUCT_TIES = ("sku, name, category, subcategory, price, cost, stock_qty, is_active, created_at, "
+                "updated_at, batch_date")
+LINE_TIES = "order_id, product_id, quantity, unit_price, total_price, created_at, order_date, batch_date"
+
+
+def _desc(columns: str) -> str:
+    return ", ".join(f"{c.strip()} DESC NULLS LAST" for c in columns.split(","))
+
+
+def newest(table: str, key: str, extra_where: str = "TRUE", ties: str = "batch_date") -> str:
+    return f"""SELECT * FROM (SELECT *, {extract_ts('updated_at')} AS _u, {extract_ts('created_at')} AS _c
     FROM {table} WHERE {key} IS NOT NULL AND {extra_where})
   QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY _u DESC NULLS LAST, _c DESC NULLS LAST,
-                                                    batch_date DESC) = 1"""
+                                                    batch_date DESC, {_desc(ties)}) = 1"""
 
 
 AS_OF = "DATE '2026-01-01'"
@@ -89,7 +103,7 @@ SILVER_ORDERS_CTE = f"""silver_orders AS (
     CAST(total_amount - coalesce(discount_amount, 0) AS DECIMAL(13,2)) AS net_amount,
     total_amount - coalesce(discount_amount, 0) > 200 AS is_high_value,
     'postgres/orders' AS _source
-  FROM ({newest('shop_orders', 'order_id', 'user_id IS NOT NULL')}))"""
+  FROM ({newest('shop_orders', 'order_id', 'user_id IS NOT NULL', ORDER_TIES)}))"""
 
 SILVER_USERS_CTE = f"""silver_users AS (
   SELECT user_id, _email AS email, {initcap("trim(full_name, ' ')")} AS full_name,
@@ -99,7 +113,7 @@ SILVER_USERS_CTE = f"""silver_users AS (
     strftime(_signup, '%Y-%m') AS cohort_month
   FROM (SELECT *, CAST(try_strptime(substr(signup_date, 1, 10), '%Y-%m-%d') AS DATE) AS _signup
         FROM ({newest("(SELECT *, lower(trim(email, ' ')) AS _email FROM shop_users)", 'user_id',
-                      '_email IS NOT NULL')})))"""
+                      '_email IS NOT NULL', USER_TIES)})))"""
 
 SILVER_PRODUCTS_CTE = f"""silver_products AS (
   SELECT product_id, sku, name, trim(category, ' ') AS category, trim(subcategory, ' ') AS subcategory,
@@ -107,13 +121,13 @@ SILVER_PRODUCTS_CTE = f"""silver_products AS (
     TRY_CAST({ratio_half_up(f"({cents('price')} - {cents('cost')}) * 100", cents('price'), 2)}
              AS DECIMAL(6,2)) AS margin_pct,
     stock_qty, is_active, _c AS created_at, _u AS updated_at
-  FROM ({newest('shop_products', 'product_id', 'price > 0')}))"""
+  FROM ({newest('shop_products', 'product_id', 'price > 0', PRODUCT_TIES)}))"""
 
 SILVER_LINES_CTE = f"""silver_order_lines AS (
   SELECT item_id, order_id, product_id, quantity, unit_price,
     CAST(quantity * unit_price AS DECIMAL(12,2)) AS total_price, {extract_ts('created_at')} AS created_at
   FROM order_lines WHERE item_id IS NOT NULL AND order_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY batch_date DESC) = 1)"""
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY batch_date DESC, {_desc(LINE_TIES)}) = 1)"""
 
 STG_ORDERS_CTE = """stg_orders AS (
   SELECT order_id, user_id, status, total_amount, discount_amount, shipping_cost,
@@ -411,11 +425,11 @@ SELECT model, column_name, test, CAST(failures AS BIGINT) AS failures, failures
 }
 
 # The daily extract reads the source: the newest landed version of every key.
-SOURCE_CTES = f"""src_orders AS ({newest('shop_orders', 'order_id')}),
-src_users AS ({newest('shop_users', 'user_id')}),
-src_products AS ({newest('shop_products', 'product_id')}),
+SOURCE_CTES = f"""src_orders AS ({newest('shop_orders', 'order_id', ties=ORDER_TIES)}),
+src_users AS ({newest("(SELECT *, email AS _email FROM shop_users)", 'user_id', ties=USER_TIES)}),
+src_products AS ({newest('shop_products', 'product_id', ties=PRODUCT_TIES)}),
 src_lines AS (SELECT * FROM order_lines WHERE item_id IS NOT NULL
-              QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY batch_date DESC) = 1)"""
+              QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY batch_date DESC, {_desc(LINE_TIES)}) = 1)"""
 EXTRACT_DAY = "TIMESTAMP '2025-06-30 00:00:00'"
 
 
