@@ -110,7 +110,10 @@ def mart_product_performance(stg_products: DataFrame, product_metrics: DataFrame
                      F.sum("order_count").alias("total_orders"),
                      F.sum("unique_buyers").alias("total_unique_buyers"),
                      F.sum("gross_profit").alias("total_gross_profit"),
-                     F.avg("avg_selling_price").alias("_asp")))
+                     # Daily means fixed to 10 places and summed as decimals, so
+                     # their mean rounds the same however the sum is ordered.
+                     F.sum(F.col("avg_selling_price").cast("decimal(38,10)")).alias("_asp_sum"),
+                     F.count("avg_selling_price").alias("_asp_n")))
     zero = F.lit(0)
     return (stg_products.withColumnRenamed("price", "list_price")
             .join(lifetime, "product_id", "left")
@@ -119,7 +122,8 @@ def mart_product_performance(stg_products: DataFrame, product_metrics: DataFrame
             .withColumn("total_orders", F.coalesce("total_orders", zero).cast("bigint"))
             .withColumn("total_unique_buyers", F.coalesce("total_unique_buyers", zero).cast("bigint"))
             .withColumn("total_gross_profit", F.coalesce("total_gross_profit", zero).cast("decimal(38,2)"))
-            .withColumn("avg_selling_price", F.round("_asp", 2).cast("decimal(38,2)"))
+            .withColumn("avg_selling_price",
+                        round_ratio_half_up(F.col("_asp_sum"), F.col("_asp_n"), 10, 2).cast("decimal(38,2)"))
             .withColumn("performance_tier", performance_tier(F.col("total_revenue")))
             .select("product_id", "sku", "name", "category", "subcategory", "list_price", "cost",
                     "margin_pct", "stock_qty", "is_active", "total_units_sold", "total_revenue",

@@ -284,20 +284,22 @@ FROM stg_users u LEFT JOIN (
     datediff('day', min(order_date), max(order_date)) AS days
   FROM mart_fct_orders WHERE status = 'completed' GROUP BY user_id) a ON u.user_id = a.user_id""",
                                    MART_FCT_CTE),
-    "mart_product_performance": with_base("""
+    "mart_product_performance": with_base(f"""
 SELECT p.product_id, p.sku, p.name, p.category, p.subcategory, p.price AS list_price, p.cost, p.margin_pct,
   p.stock_qty, p.is_active,
   CAST(coalesce(m.units, 0) AS BIGINT) AS total_units_sold,
   CAST(coalesce(m.revenue, 0) AS DECIMAL(38,2)) AS total_revenue,
   CAST(coalesce(m.orders, 0) AS BIGINT) AS total_orders,
   CAST(coalesce(m.buyers, 0) AS BIGINT) AS total_unique_buyers,
-  CAST(round(m.asp, 2) AS DECIMAL(38,2)) AS avg_selling_price,
+  CAST({ratio_half_up("CAST(round(m.asp_sum * 10000000000) AS HUGEINT)", "m.asp_n * 10000000000", 2)}
+       AS DECIMAL(38,2)) AS avg_selling_price,
   CAST(coalesce(m.profit, 0) AS DECIMAL(38,2)) AS total_gross_profit,
   CASE WHEN coalesce(m.revenue, 0) = 0 THEN 'No Sales' WHEN m.revenue > 10000 THEN 'Top Seller'
        WHEN m.revenue > 1000 THEN 'Good Seller' ELSE 'Slow Mover' END AS performance_tier
 FROM stg_products p LEFT JOIN (
   SELECT product_id, sum(units_sold) AS units, sum(revenue) AS revenue, sum(order_count) AS orders,
-    sum(unique_buyers) AS buyers, sum(gross_profit) AS profit, avg(avg_selling_price) AS asp
+    sum(unique_buyers) AS buyers, sum(gross_profit) AS profit,
+    sum(CAST(avg_selling_price AS DECIMAL(38,10))) AS asp_sum, count(avg_selling_price) AS asp_n
   FROM gold_product_metrics WHERE product_id IS NOT NULL GROUP BY product_id) m
   ON p.product_id = m.product_id""", GOLD_PRODUCT_METRICS_CTE),
     "view_revenue_daily": with_base("SELECT * FROM view_revenue_daily", VIEW_DAILY_CTE),
