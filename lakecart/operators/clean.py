@@ -54,10 +54,19 @@ def run_time(run_ts=None) -> Column:
     return F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
 
 
+def latest_orders(landed: DataFrame) -> DataFrame:
+    """The newest landed version of each identified order, still as landed."""
+    valid = landed.where(F.col("order_id").isNotNull() & F.col("user_id").isNotNull())
+    return latest_per_key(valid, ["order_id"], version_order())
+
+
 def silver_orders(landed: DataFrame, run_ts=None) -> DataFrame:
     """Clean landed orders into one typed row per order."""
-    valid = landed.where(F.col("order_id").isNotNull() & F.col("user_id").isNotNull())
-    latest = latest_per_key(valid, ["order_id"], version_order())
+    return type_orders(latest_orders(landed), run_ts)
+
+
+def type_orders(latest: DataFrame, run_ts=None) -> DataFrame:
+    """Type and normalise the newest landed version of each order."""
     status = F.lower(F.col("status"))
     created = parse_extract_ts("created_at")
     net = (F.col("total_amount") - F.coalesce(F.col("discount_amount"), F.lit(0).cast("decimal(10,2)")))
@@ -80,12 +89,21 @@ def silver_orders(landed: DataFrame, run_ts=None) -> DataFrame:
             .select(*SILVER_ORDER_COLUMNS))
 
 
-def silver_users(landed: DataFrame, as_of=DEFAULT_AS_OF, run_ts=None) -> DataFrame:
-    """Clean landed users into one row per user with normalised contact fields."""
+def latest_users(landed: DataFrame) -> DataFrame:
+    """The newest landed version of each user with an email, email normalised."""
     cleaned = (landed
                .withColumn("email", F.lower(strip_spaces(F.col("email"))))
                .where(F.col("user_id").isNotNull() & F.col("email").isNotNull()))
-    latest = latest_per_key(cleaned, ["user_id"], version_order())
+    return latest_per_key(cleaned, ["user_id"], version_order())
+
+
+def silver_users(landed: DataFrame, as_of=DEFAULT_AS_OF, run_ts=None) -> DataFrame:
+    """Clean landed users into one row per user with normalised contact fields."""
+    return type_users(latest_users(landed), as_of, run_ts)
+
+
+def type_users(latest: DataFrame, as_of=DEFAULT_AS_OF, run_ts=None) -> DataFrame:
+    """Type and normalise the newest landed version of each user."""
     signup = F.try_to_date(F.substring(F.col("signup_date"), 1, 10), "yyyy-MM-dd")
     return (latest
             .withColumn("country", F.upper(strip_spaces(F.col("country"))))
@@ -99,13 +117,22 @@ def silver_users(landed: DataFrame, as_of=DEFAULT_AS_OF, run_ts=None) -> DataFra
             .select(*SILVER_USER_COLUMNS))
 
 
-def silver_products(landed: DataFrame, run_ts=None) -> DataFrame:
-    """Clean landed products into one row per sellable product."""
+def latest_products(landed: DataFrame) -> DataFrame:
+    """The newest landed version of each sellable product, prices typed."""
     price = F.col("price").try_cast("decimal(10,2)")
     sellable = (landed.withColumn("price", price)
                 .withColumn("cost", F.col("cost").try_cast("decimal(10,2)"))
                 .where(F.col("product_id").isNotNull() & (F.col("price") > 0)))
-    latest = latest_per_key(sellable, ["product_id"], version_order())
+    return latest_per_key(sellable, ["product_id"], version_order())
+
+
+def silver_products(landed: DataFrame, run_ts=None) -> DataFrame:
+    """Clean landed products into one row per sellable product."""
+    return type_products(latest_products(landed), run_ts)
+
+
+def type_products(latest: DataFrame, run_ts=None) -> DataFrame:
+    """Type the newest landed version of each product and derive its margin."""
     margin = F.round((F.col("price") - F.col("cost")) / F.col("price") * F.lit(100), 2)
     return (latest
             .withColumn("category", strip_spaces(F.col("category")))
@@ -117,16 +144,36 @@ def silver_products(landed: DataFrame, run_ts=None) -> DataFrame:
             .select(*SILVER_PRODUCT_COLUMNS))
 
 
+def latest_order_lines(landed: DataFrame) -> DataFrame:
+    """The last landed copy of each order line that names its order."""
+    valid = landed.where(F.col("item_id").isNotNull() & F.col("order_id").isNotNull())
+    return latest_per_key(valid, ["item_id"], [F.col("batch_date")])
+
+
 def silver_order_lines(landed: DataFrame) -> DataFrame:
     """Clean landed order lines into one row per line item."""
-    valid = landed.where(F.col("item_id").isNotNull() & F.col("order_id").isNotNull())
-    latest = latest_per_key(valid, ["item_id"], [F.col("batch_date")])
+    return type_order_lines(latest_order_lines(landed))
+
+
+def type_order_lines(latest: DataFrame) -> DataFrame:
+    """Recompute line totals and type the newest copy of each line."""
     return (latest
             .withColumn("total_price", (F.col("quantity") * F.col("unit_price")).cast("decimal(12,2)"))
             .withColumn("created_at", parse_extract_ts("created_at"))
             .select(*SILVER_LINE_COLUMNS))
 
 
+# The newest-version pick of each entity, by landed table.  Each pick is a
+# maximum over a struct, so it merges: the pick over yesterday's picked rows
+# plus today's landed rows equals the pick over every landed row.
+LATEST_PICKS = {
+    "orders": latest_orders,
+    "users": latest_users,
+    "products": latest_products,
+    "order_lines": latest_order_lines,
+}
+
+
 def cleaning_row_audit(orders: DataFrame, users: DataFrame, products: DataFrame,
                        order_lines: DataFrame) -> DataFrame:
     """Raw, kept and dropped row counts per entity and landing day.

@@ -12,9 +12,11 @@
 State lives in a lake folder.  Every table a run publishes is a new version
 (see :mod:`lakecart.sources.lake`); the run record of a day names the
 versions that day produced, and readers use the versions named by the latest
-completed day.  A day is computed from every landed row with
-``batch_date <= day``, so its result does not depend on which runs came
-before; only surrogate keys are carried forward from the previous day's
+completed day.  A day's result equals computing from every landed row with
+``batch_date <= day``: each run keeps the newest landed version of every key
+(the pick tables) and the next run merges only the days landed since into
+them, so a day reads one pick table per entity instead of the whole landed
+history.  Surrogate keys are carried forward from the previous day's
 dimensions, which keeps every key ever given unchanged.  Only counts and check
 results reach the driver.
 """
@@ -29,13 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecart.operators import extract as extract_ops
-from lakecart.operators import quality, reports, staging
+from lakecart.operators import clean, quality, reports, staging
 from lakecart.operators.clean import (SILVER_LINE_COLUMNS, SILVER_ORDER_COLUMNS,
                                       SILVER_PRODUCT_COLUMNS, SILVER_USER_COLUMNS)
 from lakecart.plans.layers import Layers
 from lakecart.plans.tables import Source, all_quality_checks
 from lakecart.session import scratch_dir
 from lakecart.sources import lake
+from lakecart.sources.landing import LANDED_ORDER_LINES, LANDED_ORDERS, LANDED_PRODUCTS, LANDED_USERS
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +54,14 @@ PARTITIONS = {
     "gold_daily_revenue": ["order_date"],
     "gold_product_metrics": ["order_date"],
 }
+# The newest landed version per key of each entity, kept by every run so the
+# next day merges its new landing rows into it: dataset -> (entity, landed table).
+PICK_STATE = {
+    "latest_orders": ("orders", LANDED_ORDERS),
+    "latest_users": ("users", LANDED_USERS),
+    "latest_products": ("products", LANDED_PRODUCTS),
+    "latest_order_lines": ("order_lines", LANDED_ORDER_LINES),
+}
 SELECTED = {"silver_orders": SILVER_ORDER_COLUMNS, "silver_users": SILVER_USER_COLUMNS,
             "silver_products": SILVER_PRODUCT_COLUMNS, "silver_order_lines": SILVER_LINE_COLUMNS}
 
@@ -93,14 +104,20 @@ class Lake:
         df = lake.read_current(self.spark, self.record_root(day))
         return [] if df is None else [r.asDict() for r in df.collect()]
 
-    def version_before(self, dataset: str, day) -> str | None:
-        """The version of ``dataset`` written by the latest completed day before ``day``."""
+    def written_before(self, dataset: str, day) -> tuple[dt.date, str] | None:
+        """The latest completed day before ``day`` that wrote ``dataset``, and
+        the version it wrote."""
         for earlier in reversed([d for d in self.completed_days() if d < _date(day)]):
             for row in self.record(earlier):
                 if row["dataset"] == dataset and row["written"]:
-                    return row["version"]
+                    return earlier, row["version"]
         return None
 
+    def version_before(self, dataset: str, day) -> str | None:
+        """The version of ``dataset`` written by the latest completed day before ``day``."""
+        found = self.written_before(dataset, day)
+        return found[1] if found else None
+
     def current(self, dataset: str) -> DataFrame | None:
         """What readers see: the version named by the latest completed day."""
         days = self.completed_days()
@@ -167,11 +184,35 @@ def _previous_state(state: Lake, day) -> dict[str, DataFrame]:
     return previous
 
 
+def _merge_previous_picks(spark: SparkSession, state: Lake, layers: Layers, day) -> bool:
+    """Point the layers' newest-version picks at the picks of the latest
+    earlier run merged with the rows landed since that run's day.
+
+    The pick is a maximum per key, so this equals picking over every landed
+    row with ``batch_date <= day`` while reading one pick table plus the new
+    landing days instead of the whole landed history.  Without an earlier
+    run the layers keep picking over the whole landing.
+    """
+    found = {name: state.written_before(name, day) for name in PICK_STATE}
+    if not all(found.values()):
+        return False
+    for name, (entity, table) in PICK_STATE.items():
+        since, version = found[name]
+        newer = layers.landing.table(table).where(F.col("batch_date") > F.lit(since))
+        previous = spark.read.parquet(version)
+        layers.__dict__[name] = clean.LATEST_PICKS[entity](previous.unionByName(newer))
+    return True
+
+
 def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
-                run_extract: bool = True, export_reports: bool = True, run_ts=None) -> RunResult:
+                run_extract: bool = True, export_reports: bool = True, run_ts=None,
+                incremental: bool = True) -> RunResult:
     """Run one day end to end over the landed rows with ``batch_date <= day``.
 
-    Silver is always published.  Gold, the star schema and the marts are
+    With ``incremental`` (the default) the newest landed version of every
+    key is merged from the latest earlier run's pick tables and the days
+    landed since; ``incremental=False`` picks over the whole landing again.
+    Both give the same tables.  Silver is always published.  Gold, the star schema and the marts are
     published only when every quality check passes; otherwise the run ends
     as failed with those datasets unwritten.  The run record (datasets,
     versions, counts) and the check results are written last, which is what
@@ -191,7 +232,13 @@ def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
 
     layers = Layers(spark, landing_root, upto=day, as_of=as_of, run_ts=run_ts,
                     previous=_previous_state(state, day))
+    if incremental:
+        _merge_previous_picks(spark, state, layers, day)
     record = []
+    for name in PICK_STATE:
+        version, n = lake.publish_version(getattr(layers, name), state.table_root(name), label=label)
+        record.append((name, True, n, version))
+        layers.__dict__[name] = spark.read.parquet(version)
     for name in SILVER_DATASETS:
         version, n = lake.publish_version(getattr(layers, name).select(*SELECTED[name]),
                                           state.table_root(name), PARTITIONS.get(name), label)
@@ -225,7 +272,8 @@ def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
     lake.publish_version(check_df, f"{state.record_root(day)}/checks", label=label)
     lake.publish_version(spark.createDataFrame(record, RECORD_SCHEMA), state.record_root(day), label=label)
     _register(spark, record)
-    datasets = spark.createDataFrame([(n, w, r) for n, w, r, _ in record], DATASET_RESULT)
+    datasets = spark.createDataFrame([(n, w, r) for n, w, r, _ in record if n not in PICK_STATE],
+                                     DATASET_RESULT)
     if message:
         log.warning("daily run %s: %s", day, message)
     return RunResult(day, ok, gate_passed, datasets, check_df, message)
@@ -234,7 +282,7 @@ def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
 def _register(spark: SparkSession, record) -> None:
     """Expose the written versions by table name in the session catalog."""
     for name, written, _, version in record:
-        if written:
+        if written and name not in PICK_STATE:
             lake.register_table(spark, name, version, partitioned=name in PARTITIONS)
 
 

@@ -37,22 +37,39 @@ class Layers:
         self.run_ts = run_ts
         self.previous = previous or {}
 
+    # newest landed version per key (what silver is typed from)
+    @cached_property
+    def latest_orders(self) -> DataFrame:
+        return clean.latest_orders(self.landing.orders())
+
+    @cached_property
+    def latest_users(self) -> DataFrame:
+        return clean.latest_users(self.landing.users())
+
+    @cached_property
+    def latest_products(self) -> DataFrame:
+        return clean.latest_products(self.landing.products())
+
+    @cached_property
+    def latest_order_lines(self) -> DataFrame:
+        return clean.latest_order_lines(self.landing.order_lines())
+
     # silver
     @cached_property
     def silver_orders(self) -> DataFrame:
-        return clean.silver_orders(self.landing.orders(), self.run_ts)
+        return clean.type_orders(self.latest_orders, self.run_ts)
 
     @cached_property
     def silver_users(self) -> DataFrame:
-        return clean.silver_users(self.landing.users(), self.as_of, self.run_ts)
+        return clean.type_users(self.latest_users, self.as_of, self.run_ts)
 
     @cached_property
     def silver_products(self) -> DataFrame:
-        return clean.silver_products(self.landing.products(), self.run_ts)
+        return clean.type_products(self.latest_products, self.run_ts)
 
     @cached_property
     def silver_order_lines(self) -> DataFrame:
-        return clean.silver_order_lines(self.landing.order_lines())
+        return clean.type_order_lines(self.latest_order_lines)
 
     # staging models
     @cached_property

@@ -43,6 +43,21 @@ LANDED_SCHEMAS = {
 }
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Decoding the clickstream's JSON is the costliest per-row step of the
+    platform.  A small topic dump written as one row group is read by one
+    task, leaving the other cores idle, so its rows are dealt round-robin
+    over all cores first.  A large scan already has at least one split per
+    core and is returned as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Landing:
     """Access to the landed tables below one root folder.
 
@@ -77,7 +92,7 @@ class Landing:
         return self.table(LANDED_ORDER_LINES)
 
     def event_messages(self) -> DataFrame:
-        return self.table(EVENT_MESSAGES)
+        return spread_small_scan(self.table(EVENT_MESSAGES))
 
     def consumer_commits(self) -> DataFrame:
         return self.table(CONSUMER_COMMITS)

@@ -105,6 +105,22 @@ def test_state_after_days_equals_one_run(spark, landing, tmp_path):
     assert _rows(a.current("fact_orders"), drop) == _rows(b.current("fact_orders"), drop)
 
 
+def test_merged_picks_equal_full_pick(spark, landing, tmp_path):
+    stepped = str(tmp_path / "stepped")
+    for day in (D1, D2, D3):
+        jobs.daily_batch(spark, landing, stepped, day, export_reports=False)
+    full = str(tmp_path / "full")
+    jobs.daily_batch(spark, landing, full, D3, export_reports=False, incremental=False)
+    a, b = jobs.Lake(spark, stepped), jobs.Lake(spark, full)
+    for name in (*jobs.PICK_STATE, *jobs.SILVER_DATASETS):
+        assert _rows(a.current(name)) == _rows(b.current(name)), name
+    # The merged pick of the third day saw the status change landed that day.
+    picked = a.current("latest_orders").where(F.col("order_id") == "o0").first()
+    assert picked.status == "refunded" and picked.batch_date == D3
+    # The pick tables are kept in the run record but not reported as datasets.
+    assert {r["dataset"] for r in a.record(D3)} >= set(jobs.PICK_STATE)
+
+
 def test_backfill_resumes(spark, landing, tmp_path):
     root = str(tmp_path / "lake")
     jobs.daily_batch(spark, landing, root, D1, export_reports=False)
