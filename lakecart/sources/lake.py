@@ -163,8 +163,10 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv") -> int:
 
     Reports are aggregates with a bounded number of rows, so they are written
     by a single task into one file; an empty report still gets its header.
+    The rows are moved to that task by a shuffle (not ``coalesce``), so the
+    work that produces the report keeps all of its tasks.
     """
-    out, obs = counted(df.coalesce(1))
+    out, obs = counted(df.repartition(1))
     writer = out.write.mode("overwrite")
     if fmt == "csv":
         writer.option("header", True).csv(path)

@@ -9,6 +9,9 @@ metrics and republishing.
   (so a replayed batch overwrites itself), then only the hours it touches are
   recomputed from the stored events and merged into the metrics table by
   key.  A restart from the checkpoint yields the same final rows.
+* :func:`start_silver_events` keeps the silver event table current from a
+  stream: copies of an event (producer retries) are dropped with the state
+  store while they arrive within a deduplication horizon of the first copy.
 * :func:`publish_events` writes events to a topic keyed by session id.
 """
 
@@ -21,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakecart.functions.timeparse import parse_event_ts
 from lakecart.operators import events
 from lakecart.sources import lake
 from lakecart.session import scratch_dir
-from lakecart.sources.landing import Landing
+from lakecart.sources.landing import EVENT_MESSAGES, LANDED_SCHEMAS, Landing
 from lakecart.streaming.ingest import (hour_filter, landed_topic, read_landed_events, replay_stream,
                                       start_ingest)
 
@@ -135,6 +139,47 @@ def start_hourly_metrics(messages: DataFrame, state_root: str, metrics_root: str
     return writer.start()
 
 
+# ---- streaming silver events ---------------------------------------------
+
+def streaming_silver_events(messages: DataFrame, dedup_horizon: str = "1 day") -> DataFrame:
+    """Silver events of a message stream, one row per event id.
+
+    The watermark trails the newest arrival time by ``dedup_horizon``; an
+    event id is remembered in the state store until the end of the first
+    micro-batch whose watermark passes its first arrival plus the horizon.
+    So a copy arriving within the horizon of
+    the first is always dropped, one arriving more than twice the horizon
+    later is kept as a new row, and the state holds about two horizons of
+    event ids whatever the stream's length.  The copy kept is the one of the
+    earliest micro-batch (copies in one batch carry the same event; which of
+    them is kept is not specified).  A copy kept again after the horizon, or
+    a message older than the watermark (dropped), is where this differs from
+    the batch table, which keeps the first copy however late others come.
+    """
+    decoded = events.valid_events(messages).where(F.col("event_id").isNotNull())
+    kept = (decoded.withWatermark("msg_time", dedup_horizon)
+            .dropDuplicatesWithinWatermark(["event_id"]))
+    return (kept.withColumn("event_ts", parse_event_ts("timestamp_text"))
+            .withColumn("event_date", F.to_date("event_ts"))
+            .withColumnRenamed("msg_time", "first_msg_time")
+            .select(*events.SILVER_EVENT_COLUMNS))
+
+
+def start_silver_events(messages: DataFrame, silver_path: str, checkpoint: str, dedup_horizon: str = "1 day",
+                        available_now: bool = False) -> StreamingQuery:
+    """Append the stream's new silver events to ``silver_path`` (Parquet,
+    partitioned by event day).  The file sink and the checkpoint make a
+    restart exactly once: a replayed batch is not written twice."""
+    writer = (streaming_silver_events(messages, dedup_horizon).writeStream
+              .format("parquet")
+              .option("path", silver_path)
+              .option("checkpointLocation", checkpoint)
+              .partitionBy("event_date")
+              .outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
 # ---- republishing -------------------------------------------------------
 
 def topic_partition(key_col: str, partitions: int):
@@ -184,6 +229,18 @@ def stream_hourly_metrics(spark: SparkSession, root: str, allowed_lateness: str
     return current
 
 
+def silver_events_stream(spark: SparkSession, root: str, dedup_horizon: str = "1 day") -> DataFrame:
+    """Silver events kept by the stream after the topic is drained."""
+    out = scratch_dir(spark, "silver-events")
+    query = start_silver_events(replay_stream(spark, landed_topic(root)), f"{out}/silver", f"{out}/checkpoint",
+                                dedup_horizon, available_now=True)
+    query.awaitTermination()
+    if not lake.path_exists(spark, f"{out}/silver/_spark_metadata"):
+        no_messages = spark.createDataFrame([], LANDED_SCHEMAS[EVENT_MESSAGES])
+        return events.silver_events(events.valid_events(no_messages))
+    return spark.read.parquet(f"{out}/silver").select(*events.SILVER_EVENT_COLUMNS)
+
+
 def events_republish(spark: SparkSession, root: str, partitions: int = 8) -> DataFrame:
     """Republish the ingested events to a topic keyed by session id."""
     ingested = events.ingest_rows(Landing(spark, root).event_messages())
