@@ -57,21 +57,16 @@ def observed_rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
-FILES_PER_PARTITION = 1
-
-
-def clustered(df: DataFrame, partition_cols: list[str], files_per_partition: int = FILES_PER_PARTITION) -> DataFrame:
+def clustered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Cluster rows by their output partition before a partitioned write.
 
-    Each partition value goes to ``files_per_partition`` tasks (a hash of
-    the whole row picks one), and the task count is fixed at the shuffle
-    partition count rather than coalesced into a single writer.  Date
-    partitions hold bounded shares of the rows, so one file per value is the
-    default; a caller writing by a skewed value raises the fan-out.
+    A rebalance by the partition columns sends each value's rows to the same
+    tasks, so a value gets few files instead of one per input task.  Adaptive
+    execution then sizes the write tasks from the shuffled bytes: small
+    values are packed together, and a value holding a large share of the
+    rows (one hot day) is split over several tasks instead of one.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    return df.repartition(tasks, *[F.col(c) for c in partition_cols], salt)
+    return df.hint("rebalance", *partition_cols)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> int:

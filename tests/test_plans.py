@@ -38,3 +38,22 @@ def test_deduplication_combines_before_the_shuffle(spark, sf001):
     # A partial aggregate runs before the exchange on order_id, then the final one.
     assert plan.count("SortAggregate") + plan.count("HashAggregate") >= 2
     assert "Window" not in plan
+
+
+def test_partitioned_write_splits_a_hot_partition(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lakecart.sources import lake
+
+    # Nine rows in ten fall on one day.
+    day = F.when(F.col("id") % 10 < 9, F.lit("2025-01-01")).otherwise(F.lit("2025-01-02"))
+    rows = spark.range(0, 400_000).select(day.alias("d"), "id", F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(1024 * 1024))
+    try:
+        assert lake.write_partitioned(rows, str(tmp_path / "t"), ["d"]) == 400_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    hot = [p for p in (tmp_path / "t" / "d=2025-01-01").iterdir() if p.name.endswith(".parquet")]
+    assert len(hot) > 1
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 400_000
