@@ -240,3 +240,28 @@ def test_stream_backlog_matches_brute_force(spark):
         assert got[h] == (parts, lag), h
         h += dt.timedelta(hours=1)
     assert len(got) == int((last_hour - first_hour).total_seconds() // 3600) + 1
+
+
+def test_approximate_counts_are_close_to_exact(spark, sf001):
+    from lakecart.plans import tables
+
+    silver = tables.silver_events(spark, sf001)
+    exact_days = {r.event_date: (r.s, r.u) for r in silver.where(F.col("event_date").isNotNull())
+                  .groupBy("event_date").agg(F.countDistinct("session_id").alias("s"),
+                                             F.countDistinct("user_id").alias("u")).collect()}
+    approx_days = {r.event_date: (r.approx_sessions, r.approx_users)
+                   for r in tables.approx_daily_visitors(spark, sf001).collect()}
+    assert approx_days.keys() == exact_days.keys() and exact_days
+    for day, (s, u) in exact_days.items():
+        a_s, a_u = approx_days[day]
+        assert abs(a_s - s) <= max(1, 0.05 * s) and abs(a_u - u) <= max(1, 0.05 * u)
+    views = silver.where((F.col("event_type") == "page_view") & F.col("product_id").isNotNull()
+                         & F.col("session_id").isNotNull())
+    exact_products = {r.product_id: r.n for r in
+                      views.groupBy("product_id").agg(F.countDistinct("session_id").alias("n")).collect()}
+    approx_products = {r.product_id: r.approx_view_sessions
+                       for r in tables.approx_product_viewers(spark, sf001).collect()}
+    assert approx_products.keys() == exact_products.keys() and exact_products
+    total_exact = sum(exact_products.values())
+    assert abs(sum(approx_products.values()) - total_exact) <= 0.02 * total_exact
+    assert all(abs(approx_products[p] - n) <= max(1, 0.05 * n) for p, n in exact_products.items())
