@@ -265,3 +265,23 @@ def test_approximate_counts_are_close_to_exact(spark, sf001):
     total_exact = sum(exact_products.values())
     assert abs(sum(approx_products.values()) - total_exact) <= 0.02 * total_exact
     assert all(abs(approx_products[p] - n) <= max(1, 0.05 * n) for p, n in exact_products.items())
+
+
+def test_first_and_latest_per_key_match_brute_force(spark):
+    from lakecart.functions.dedup import first_per_key
+
+    rng = random.Random(7)
+    rows = [(rng.choice(["a", "b", "c", None]), rng.choice([None, 1, 2, 3]), rng.choice([None, "x", "y"]))
+            for _ in range(400)]
+    df = spark.createDataFrame(rows, "k string, o int, v string")
+
+    def order(row):                                   # NULL sorts first, then the value
+        return tuple((0, 0) if x is None else (1, x) for x in (row[1], row[2]))
+
+    keys = {r[0] for r in rows}
+    want_first = {k: min((r for r in rows if r[0] == k), key=order) for k in keys}
+    want_latest = {k: max((r for r in rows if r[0] == k), key=order) for k in keys}
+    got_first = {tuple(r) for r in first_per_key(df, ["k"], [F.col("o")]).collect()}
+    got_latest = {tuple(r) for r in latest_per_key(df, ["k"], [F.col("o")]).collect()}
+    assert got_first == set(want_first.values())
+    assert got_latest == set(want_latest.values())
