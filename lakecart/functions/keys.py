@@ -37,7 +37,9 @@ def assign_surrogate_keys(current: DataFrame, natural_key: str, key_col: str,
     numbered = (fresh.withColumn("_bucket", bucket)
                 .withColumn("_rn", F.row_number().over(
                     Window.partitionBy("_bucket").orderBy(F.col(natural_key)))))
-    sizes = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_n"))
+    # Bucket sizes come from a separate count, combined map-side, so only
+    # ``buckets`` rows per task are shuffled for it, not the numbered rows.
+    sizes = fresh.select(bucket.alias("_bucket")).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
