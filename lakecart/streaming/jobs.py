@@ -144,17 +144,18 @@ def start_hourly_metrics(messages: DataFrame, state_root: str, metrics_root: str
 def streaming_silver_events(messages: DataFrame, dedup_horizon: str = "1 day") -> DataFrame:
     """Silver events of a message stream, one row per event id.
 
-    The watermark trails the newest arrival time by ``dedup_horizon``; an
-    event id is remembered in the state store until the end of the first
-    micro-batch whose watermark passes its first arrival plus the horizon.
-    So a copy arriving within the horizon of
-    the first is always dropped, one arriving more than twice the horizon
-    later is kept as a new row, and the state holds about two horizons of
-    event ids whatever the stream's length.  The copy kept is the one of the
-    earliest micro-batch (copies in one batch carry the same event; which of
-    them is kept is not specified).  A copy kept again after the horizon, or
-    a message older than the watermark (dropped), is where this differs from
-    the batch table, which keeps the first copy however late others come.
+    The watermark trails the newest arrival time by ``dedup_horizon``.  An
+    event id stays in the state store until the end of the first micro-batch
+    whose watermark passes its first arrival plus the horizon.  So a copy
+    arriving within the horizon of the first is always dropped, one arriving
+    more than twice the horizon later is kept as a new row, and the state
+    holds about two horizons of event ids however long the stream runs.
+
+    The copy kept is the one of the earliest micro-batch (copies in one batch
+    carry the same event; which of them is kept is not specified).  A copy
+    kept again after the horizon, or a message older than the watermark
+    (dropped), is where this differs from the batch table, which keeps the
+    first copy however late the others come.
     """
     decoded = events.valid_events(messages).where(F.col("event_id").isNotNull())
     kept = (decoded.withWatermark("msg_time", dedup_horizon)
