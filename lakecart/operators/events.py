@@ -348,11 +348,14 @@ def search_terms_daily(silver: DataFrame, k: int = 20) -> DataFrame:
     from lakecart.functions.text import normalize_term
     from lakecart.functions.topk import top_k_per_group
 
-    searches = (silver.where((F.col("event_type") == "search") & F.col("event_date").isNotNull())
-                .withColumn("term", normalize_term(F.col("query")))
-                .where(F.col("term").isNotNull() & (F.col("term") != "")))
-    counts = searches.groupBy("event_date", "term").agg(
-        F.count(F.lit(1)).alias("searches"), F.count_distinct("session_id").alias("sessions"))
+    searches = silver.where((F.col("event_type") == "search") & F.col("event_date").isNotNull())
+    # Repeated searches of one session and day are counted map-side first, so
+    # the Python normalisation sees each (day, query, session) once.
+    repeats = searches.groupBy("event_date", "query", "session_id").agg(F.count(F.lit(1)).alias("n"))
+    terms = (repeats.withColumn("term", normalize_term(F.col("query")))
+             .where(F.col("term").isNotNull() & (F.col("term") != "")))
+    counts = terms.groupBy("event_date", "term").agg(
+        F.sum("n").alias("searches"), F.count_distinct("session_id").alias("sessions"))
     ranked = top_k_per_group(counts, ["event_date"], [F.col("searches").desc(), F.col("term").asc()], k)
     return ranked.select("event_date", F.col("_rank").alias("rank"), "term", "searches", "sessions")
 
