@@ -6,9 +6,12 @@ the whole table and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakecart.llm import quality
+from lakecart.llm import mixing, packing, quality, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +21,24 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether its text and its host pass the quality rules."""
     return quality.assess(_table(spark, folder, "documents"))
+
+
+def _tokenizer(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    pieces = tokens.token_pieces(_table(spark, folder, "documents"), _tokenizer(tokenizer_dir), 2048)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 2048)
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
+    return tokens.token_counts(_table(spark, folder, "documents"), _tokenizer(tokenizer_dir))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of every document, so that sources weigh 5, 2, 1 in turn."""
+    copies = mixing.mix_copies(_table(spark, folder, "documents"))
+    return copies.withColumn("taken", F.col("copies") * F.col("size"))
