@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecart.llm.words import find_words, line_hashes, mix, ngrams, repeated, sums
+from lakecart.llm.words import by_slices, find_words, line_hashes, mix, ngrams, repeated, sums
 from lakecart.session import scratch_dir
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -53,7 +53,7 @@ def measures(text: Column) -> Column:
 
     A null text counts as an empty one.
     """
-    return F.arrow_udf(_measure, ", ".join(f"{name} long" for name in MEASURES))(text)
+    return F.arrow_udf(lambda texts: by_slices(_measure, texts), ", ".join(f"{name} long" for name in MEASURES))(text)
 
 
 def fails_base(n_words: Column, n_repeat_words: Column, min_words: int = 50, max_repeat_percent: int = 50) -> Column:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecart.llm import mixing, packing, quality, tokens
+from lakecart.llm import mixing, packing, quality, repeats, similarity, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +42,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, so that sources weigh 5, 2, 1 in turn."""
     copies = mixing.mix_copies(_table(spark, folder, "documents"))
     return copies.withColumn("taken", F.col("copies") * F.col("size"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 20 words that start earlier in the corpus."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, by its smallest member."""
+    return similarity.jaccard_components(_table(spark, folder, "documents"))

@@ -1,15 +1,10 @@
-"""Token counts and token ids of whole texts, as a tokenizer file of the ``tokenizers`` library gives them.
-
-Byte-level BPE never joins bytes across the border between white space and a word. So a text is cut into
-pre-tokens there, each distinct pre-token goes through the tokenizer once, and a text's result is put
-together from those of its pre-tokens.
-"""
+"""Token counts and token ids of whole texts, as a tokenizer file of the ``tokenizers`` library gives them."""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,69 +12,80 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Unicode's White_Space characters, which the tokenizer's own pattern takes as space.
+# Unicode's White_Space characters, which the byte-level pattern takes as space.
 _WHITE = r"\t-\r \x85\xa0  -     　"
-# A word takes one space before it along; the rest of a run of white space stands alone.
+# Byte-level BPE never joins bytes across the border between white space and a word, so texts can be cut
+# there: a word takes one space before it along, the rest of a run of white space stands alone.
 _PRE_TOKEN = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+_BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pre-tokens that a task remembers; beyond this it starts afresh, so memory stays bounded.
 _REMEMBERED = 400_000
 
 
-class PreTokens:
-    """Results of a tokenizer for texts, each distinct pre-token tokenized once."""
+class Encoder:
+    """Token ids by a tokenizer file.
+
+    A plain byte-level BPE file is run by ``tiktoken``, which gives the same ids several times faster. Texts
+    with one of the file's added tokens in them, and all texts of other kinds of files, go through
+    ``tokenizers``.
+    """
 
-    def __init__(self, definition: str, result: Callable, combine: Callable):
-        """``result`` makes what is kept of a list of ids, ``combine`` joins the results of a text's parts."""
+    def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._result, self._combine = result, combine
-        self._known: dict = {}
         spec = json.loads(definition)
-        split = spec.get("pre_tokenizer") or {}
-        self._splits = (spec["model"]["type"] == "BPE" and split.get("type") == "ByteLevel" and not spec.get("normalizer")
-                        and split.get("use_regex", True) and not split.get("add_prefix_space"))
+        self._library = Tokenizer.from_str(definition)
+        self._library.no_truncation()
+        self._library.no_padding()
         added = [re.escape(x["content"]) for x in spec.get("added_tokens") or []]
-        self._special = re.compile("|".join(added)) if added else None
-
-    def _tokenize(self, texts: list[str]) -> list:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [self._result(x.ids) for x in found]
-
-    def __call__(self, texts: list[str]) -> list:
-        """The combined result of each text. Texts with an added token in them are tokenized whole."""
-        out = []
-        for text in texts:
-            if not self._splits or (self._special and self._special.search(text)):
-                out.append(self._combine(self._tokenize([text])))
-                continue
-            parts = _PRE_TOKEN.findall(text)
-            try:
-                out.append(self._combine(map(self._known.__getitem__, parts)))
-            except KeyError:
-                if len(self._known) > _REMEMBERED:
-                    self._known.clear()
-                new = list(set(parts).difference(self._known))
-                self._known.update(zip(new, self._tokenize(new)))
-                out.append(self._combine(map(self._known.__getitem__, parts)))
-        return out
-
-
-@lru_cache(maxsize=2)
-def _counter(definition: str) -> PreTokens:
-    return PreTokens(definition, len, sum)
+        self._added = re.compile("|".join(added)) if added else None
+        split = spec.get("pre_tokenizer") or {}
+        plain = (spec["model"]["type"] == "BPE" and split.get("type") == "ByteLevel" and not spec.get("normalizer")
+                 and split.get("use_regex", True) and not split.get("add_prefix_space"))
+        self._fast = _by_ranks(spec["model"]["vocab"], {x["content"] for x in spec.get("added_tokens") or []}) if plain else None
+        self._counts: dict[str, int] = {}
+
+    def _whole(self, text: str) -> bool:
+        return self._fast is None or bool(self._added and self._added.search(text))
+
+    def ids(self, text: str) -> list[int]:
+        if self._whole(text):
+            return self._library.encode(text, add_special_tokens=False).ids
+        return self._fast.encode_ordinary(text)
+
+    def counts(self, texts: list[str]) -> list[int]:
+        """Tokens of each text: the sum over its pre-tokens, each distinct one tokenized once."""
+        whole = [self._whole(text) for text in texts]
+        parts = [[] if w else _PRE_TOKEN.findall(text) for text, w in zip(texts, whole)]
+        if len(self._counts) > _REMEMBERED:
+            self._counts.clear()
+        for part in set().union(*parts).difference(self._counts):
+            self._counts[part] = len(self._fast.encode_ordinary(part))
+        return [len(self.ids(text)) if w else sum(map(self._counts.__getitem__, own))
+                for text, w, own in zip(texts, whole, parts)]
+
+
+def _by_ranks(vocabulary: dict[str, int], skip: set[str]):
+    """The same vocabulary for ``tiktoken``: tokens as bytes, merged in the order of their ids."""
+    import tiktoken
+
+    # Printable bytes stand for themselves in the file, the others are numbered from 256.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in skip}
+    return tiktoken.Encoding("file", pat_str=_BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> PreTokens:
-    return PreTokens(definition, lambda ids: np.array(ids, "<u4").tobytes(), b"".join)
+def _encoder(definition: str) -> Encoder:
+    return Encoder(definition)
 
 
-def _strings(texts: pa.Array) -> Iterator[str]:
-    return (x or "" for x in texts.to_pylist())
+def _strings(texts: pa.Array, at_a_time: int = 500) -> Iterator[list[str]]:
+    for start in range(0, len(texts), at_a_time):
+        yield [x or "" for x in texts.slice(start, at_a_time).to_pylist()]
 
 
 def token_count(text: Column, tokenizer_file: str) -> Column:
@@ -91,7 +97,7 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
         definition = file.read()
 
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(_counter(definition)(_strings(texts)), pa.int64())
+        return pa.array([n for some in _strings(texts) for n in _encoder(definition).counts(some)], pa.int64())
 
     return F.arrow_udf(count, "long")(text)
 
@@ -114,18 +120,19 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in _strings(texts):
-            ids = _encoder(definition)([text])[0] + end
-            total = len(ids) // 4
-            head = total % capacity or capacity
-            starts = [0, *range(head, total, capacity)]
-            rows.append([{"piece": i, "start": a, "length": b - a, "ids": ids[4 * a:4 * b]}
-                         for i, (a, b) in enumerate(zip(starts, [*starts[1:], total]))])
-        return pa.array(rows, kind)
+        arrays = []
+        for some in _strings(texts):
+            rows = []
+            for text in some:
+                ids = np.array([*_encoder(definition).ids(text), end_id], "<u4").tobytes()
+                total = len(ids) // 4
+                starts = [0, *range(total % capacity or capacity, total, capacity)]
+                rows.append([{"piece": i, "start": a, "length": b - a, "ids": ids[4 * a:4 * b]}
+                             for i, (a, b) in enumerate(zip(starts, [*starts[1:], total]))])
+            arrays.append(pa.array(rows, kind))
+        return pa.concat_arrays(arrays) if arrays else pa.array([], kind)
 
     kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
     pieces = F.arrow_udf(cut, "array<struct<piece: int, start: long, length: long, ids: binary>>")

@@ -7,6 +7,7 @@ ones get equal hashes in every task and every run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -187,3 +188,17 @@ def line_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     hashes = _hash_runs(data, starts, _LINE_CODES)
     full = np.diff(np.append(np.searchsorted(words.starts, starts), len(words.starts))) > 0
     return hashes[full], np.searchsorted(offsets, starts[full], side="right") - 1
+
+
+def by_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int = 1 << 20) -> pa.Array:
+    """Apply a function of texts to slices of about ``size`` bytes, so that its arrays stay small."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    out, start = [], 0
+    while start < len(texts) or not out:
+        done = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
+        out.append(function(texts.slice(start, end - start)))
+        start = end
+    return pa.concat_arrays(out)
