@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakecart.llm.words import in_small_batches
+
 BLOCK = "_block"
 
 # For a block of documents: keys, and a value for each.
@@ -26,7 +28,7 @@ def in_blocks(documents: DataFrame, key: str, text: str, block_bytes: int = 8 <<
     """Add the block of each document, by its key, and return the number of blocks too."""
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = size // block_bytes + 1
-    return documents.withColumn(BLOCK, F.pmod(F.xxhash64(key), F.lit(blocks))), blocks
+    return in_small_batches(documents).withColumn(BLOCK, F.pmod(F.xxhash64(key), F.lit(blocks))), blocks
 
 
 @dataclass

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecart.llm.words import by_slices, find_words, line_hashes, mix, ngrams, repeated, sums
+from lakecart.llm.words import by_slices, find_words, in_small_batches, line_hashes, mix, ngrams, repeated, sums
 from lakecart.session import scratch_dir
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -118,7 +118,7 @@ def assess(documents: DataFrame, key: str = "doc_id", text: str = "text", host:
     line-repeating texts exceeds ``max_rate``. Documents without a host are judged by their text alone.
     """
     path = scratch_dir(documents.sparkSession, "quality")
-    (documents.select(F.col(key), F.col(host).alias("_host"), measures(F.col(text)).alias("_measures"))
+    (in_small_batches(documents).select(F.col(key), F.col(host).alias("_host"), measures(F.col(text)).alias("_measures"))
      .write.parquet(path))
     measured = documents.sparkSession.read.parquet(path)
     hosts = _rejected_hosts(measured, f"{path}-hosts", max_rate).withColumn("_rejected", F.lit(True))
@@ -135,7 +135,7 @@ def keep_good(documents: DataFrame, text: str = "text", host: str = "source", ma
     all texts to where their measures are.
     """
     path = scratch_dir(documents.sparkSession, "quality")
-    documents.select(F.col(host).alias("_host"), measures(F.col(text)).alias("_measures")).write.parquet(path)
+    in_small_batches(documents).select(F.col(host).alias("_host"), measures(F.col(text)).alias("_measures")).write.parquet(path)
     hosts = _rejected_hosts(documents.sparkSession.read.parquet(path), f"{path}-hosts", max_rate)
     judged = documents.withColumn("_measures", measures(F.col(text)))
     good = judged.filter(~fails_base(F.col("_measures.n_words"), F.col("_measures.n_repeat_words")))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecart.llm import mixing, packing, quality, repeats, similarity, tokens
+from lakecart.llm import hamming, language_model, mixing, packing, quality, repeats, similarity, tokens, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,8 +29,8 @@ def _tokenizer(tokenizer_dir: str | None) -> str:
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
-    pieces = tokens.token_pieces(_table(spark, folder, "documents"), _tokenizer(tokenizer_dir), 2048)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 2048)
+    pieces = tokens.token_pieces(_table(spark, folder, "documents"), _tokenizer(tokenizer_dir), 2048, checksums=True)
+    return packing.pack(pieces, 2048)
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -53,3 +53,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, by its smallest member."""
     return similarity.jaccard_components(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings nearest by binary code to every fiftieth one, itself included."""
+    codes = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), hamming.binary_code(F.col("embedding")).alias("code"))
+    return hamming.nearest_codes(codes, codes.filter("id % 50 = 0"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, by a model that never saw the labels of a fifth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return toxicity.toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), held_out)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How usual the word order of every document is in the corpus."""
+    return language_model.backoff_scores(_table(spark, folder, "documents"))

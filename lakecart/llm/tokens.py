@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -12,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakecart.llm.words import in_small_batches
+
 # Unicode's White_Space characters, which the byte-level pattern takes as space.
 _WHITE = r"\t-\r \x85\xa0  -     　"
 # Byte-level BPE never joins bytes across the border between white space and a word, so texts can be cut
@@ -54,6 +57,12 @@ class Encoder:
             return self._library.encode(text, add_special_tokens=False).ids
         return self._fast.encode_ordinary(text)
 
+    def packed_ids(self, text: str) -> np.ndarray:
+        """The ids as 32-bit numbers."""
+        if self._whole(text):
+            return np.array(self.ids(text), "<u4")
+        return self._fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+
     def counts(self, texts: list[str]) -> list[int]:
         """Tokens of each text: the sum over its pre-tokens, each distinct one tokenized once."""
         whole = [self._whole(text) for text in texts]
@@ -105,18 +114,18 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
 def token_counts(documents: DataFrame, tokenizer_file: str, limit: int = 1024, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """UTF-8 bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
-    return (documents.select(key, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
+    return (in_small_batches(documents).select(key, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
                              token_count(F.col(text), tokenizer_file).alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, key: str = "doc_id",
-                 text: str = "text") -> DataFrame:
+                 text: str = "text", checksums: bool = False) -> DataFrame:
     """Token ids of every document, cut into pieces of ``capacity`` where a document is longer.
 
     A document is its ids and then ``end_id``; a null text has ``end_id`` alone. All pieces but the first are
     full. Returns the key, ``piece`` from 0, ``start`` in the document, ``length``, and ``ids`` as
-    little-endian 32-bit numbers.
+    little-endian 32-bit numbers or, with ``checksums``, their CRC-32 as ``ids_crc32``.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
@@ -126,14 +135,16 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
         for some in _strings(texts):
             rows = []
             for text in some:
-                ids = np.array([*_encoder(definition).ids(text), end_id], "<u4").tobytes()
+                ids = _encoder(definition).packed_ids(text).tobytes() + end
                 total = len(ids) // 4
                 starts = [0, *range(total % capacity or capacity, total, capacity)]
-                rows.append([{"piece": i, "start": a, "length": b - a, "ids": ids[4 * a:4 * b]}
+                rows.append([{"piece": i, "start": a, "length": b - a, name: made(ids[4 * a:4 * b])}
                              for i, (a, b) in enumerate(zip(starts, [*starts[1:], total]))])
             arrays.append(pa.array(rows, kind))
         return pa.concat_arrays(arrays) if arrays else pa.array([], kind)
 
-    kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
-    pieces = F.arrow_udf(cut, "array<struct<piece: int, start: long, length: long, ids: binary>>")
-    return documents.select(key, F.explode(pieces(F.col(text))).alias("_piece")).select(key, "_piece.*")
+    end = np.array([end_id], "<u4").tobytes()
+    name, made, sql, arrow = ("ids_crc32", zlib.crc32, "long", pa.int64()) if checksums else ("ids", bytes, "binary", pa.binary())
+    kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), (name, arrow)]))
+    pieces = F.arrow_udf(cut, f"array<struct<piece: int, start: long, length: long, {name}: {sql}>>")
+    return in_small_batches(documents).select(key, F.explode(pieces(F.col(text))).alias("_piece")).select(key, "_piece.*")

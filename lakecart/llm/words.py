@@ -14,6 +14,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+# The arrays here live for a moment, and waiting for huge pages can take longer than all work on them.
+np._core.multiarray._set_madvise_hugepage(False)
+pa.set_memory_pool(pa.system_memory_pool())
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -23,7 +28,7 @@ _INVERSE = np.uint64(pow(0xD1342543DE82EF95, -1, 1 << 64))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 # Bytes hashed at a time: keeps the 8-byte intermediates of a slice small.
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -190,6 +195,12 @@ def line_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hashes[full], np.searchsorted(offsets, starts[full], side="right") - 1
 
 
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """Let the session hand texts to Python by the thousand: they are long, and tasks should stay small."""
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    return documents
+
+
 def by_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int = 1 << 20) -> pa.Array:
     """Apply a function of texts to slices of about ``size`` bytes, so that its arrays stay small."""
     if isinstance(texts, pa.ChunkedArray):
