@@ -7,6 +7,7 @@ ones get equal hashes in every task and every run.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -16,9 +17,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-# The arrays here live for a moment, and waiting for huge pages can take longer than all work on them.
-np._core.multiarray._set_madvise_hugepage(False)
-pa.set_memory_pool(pa.system_memory_pool())
+
+
+def _keep_memory() -> None:
+    """Let a task reuse its memory from batch to batch.
+
+    The arrays here live for a moment. Getting fresh or huge pages from the system for each of them can take
+    longer than all work on them, so what is freed stays with the process (M_TRIM_THRESHOLD, M_MMAP_THRESHOLD).
+    """
+    np._core.multiarray._set_madvise_hugepage(False)
+    pa.set_memory_pool(pa.system_memory_pool())
+    mallopt = getattr(ctypes.CDLL(None), "mallopt", None)
+    if mallopt:
+        mallopt(-1, 1 << 30)
+        mallopt(-3, 32 << 20)
+
+
+_keep_memory()
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
