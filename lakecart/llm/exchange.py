@@ -24,7 +24,7 @@ BLOCK = "_block"
 Question = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
-def in_blocks(documents: DataFrame, key: str, text: str, block_bytes: int = 4 << 20) -> tuple[DataFrame, int]:
+def in_blocks(documents: DataFrame, key: str, text: str, block_bytes: int = 2 << 20) -> tuple[DataFrame, int]:
     """Add the block of each document, by its key, and return the number of blocks too."""
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = size // block_bytes + 1

@@ -37,7 +37,7 @@ def backoff_scores(documents: DataFrame, order: int = 2, min_count: int = 2, bac
         return np.append(keys, np.uint64(0)), np.append(counts, len(words.starts))
 
     limit = np.iinfo(np.uint32).max
-    exchange = Exchange(question, np.add, lambda own, total: np.minimum(total, limit), n_blocks // 2 + 1, np.int64, np.uint32, width=6)
+    exchange = Exchange(question, np.add, lambda own, total: np.minimum(total, limit), n_blocks // 4 + 1, np.int64, np.uint32, width=6)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         words, by_order = runs(block)

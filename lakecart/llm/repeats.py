@@ -105,7 +105,7 @@ def remove_repeats(documents: DataFrame, window: int = 20, key: str = "doc_id",
         order = block[key].fill_null(last).to_numpy()
         return keys, order[words.text_of_word()[at]]
 
-    exchange = Exchange(question, np.minimum, lambda own, first: own > first, n_blocks // 2 + 1, np.int64, np.bool_)
+    exchange = Exchange(question, np.minimum, lambda own, first: own > first, n_blocks // 4 + 1, np.int64, np.bool_)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = block.sort_by(key)

@@ -121,7 +121,7 @@ def jaccard_components(documents: DataFrame, n: int = 5, percent: int = 75, key:
         distinct, counts = np.unique(keys, return_counts=True)
         return distinct, np.minimum(counts, 65535)
 
-    exchange = Exchange(question, np.add, lambda own, total: np.minimum(total, 65535), n_blocks // 2 + 1, np.uint32, np.uint16, width=6)
+    exchange = Exchange(question, np.add, lambda own, total: np.minimum(total, 65535), n_blocks // 4 + 1, np.uint32, np.uint16, width=6)
 
     def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = block.sort_by("doc")

@@ -18,7 +18,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
-
 def _keep_memory() -> None:
     """Let a task reuse its memory from batch to batch.
 
