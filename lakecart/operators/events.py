@@ -57,8 +57,13 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFr
     null; ``type_sent`` says whether a non-null type was present.
     """
     raw = F.col(value_col)
-    doc = F.try_parse_json(raw)
-    is_object = doc.isNotNull() & F.ltrim(raw).startswith("{")
+    # The parser stops after the first value.  Inside an array, text after it
+    # is either an error or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    doc = F.try_variant_get(listed, "$[0]", "variant")
+    trimmed = F.btrim(raw, F.lit(" \t\n\r"))
+    is_object = (doc.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+                 & trimmed.startswith("{") & trimmed.endswith("}"))
     type_node = F.try_variant_get(F.col("_doc"), "$.event_type", "variant")
     type_sent = type_node.isNotNull() & ~F.coalesce(F.is_variant_null(type_node), F.lit(False))
     fields = {name: _json_text(F.col("_doc"), path) for name, path in TEXT_FIELDS.items()}

@@ -49,14 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system; it is read from the
-    session.  Only when nothing is configured (a local test session) does the
-    library pick a folder of its own under the system temp directory.
+    session, and a cluster session without it is refused.  Only a local session
+    (tests) gets a folder of its own under the system temp directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
         configured = tempfile.mkdtemp(prefix="lakecart-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
