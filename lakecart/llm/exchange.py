@@ -48,24 +48,25 @@ class Exchange:
     answer_type: type
     width: int = 8
 
-    def _by_part(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        part = (keys % np.uint64(self.parts)).astype(np.uint32)
+    def _by_part(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The order of keys by part, the parts that have any, and where each begins (one more than parts)."""
+        part = (keys % np.uint64(self.parts)).astype(np.int32)
         order = np.argsort(part, kind="stable")
-        return order, np.searchsorted(part[order], np.arange(self.parts + 1))
+        full, at = np.unique(part[order], return_index=True)
+        return order, full, np.append(at, len(keys))
 
     def answers(self, blocks: DataFrame) -> DataFrame:
         """The answers for each block and part: to be grouped with the blocks again."""
 
         def ask(block: pa.Table) -> pa.Table:
             keys, values = self.question(block)
-            order, at = self._by_part(keys)
+            order, full, at = self._by_part(keys)
             raw = np.ascontiguousarray(keys[order]).view(np.uint8).reshape(-1, 8)[:, :self.width]
             values = values[order].astype(self.value_type)
-            full = [p for p in range(self.parts) if at[p] < at[p + 1]]
             return pa.table({
                 "part": pa.array(full, pa.int32()), BLOCK: pa.array([block[BLOCK][0].as_py()] * len(full), pa.int64()),
-                "keys": pa.array([raw[at[p]:at[p + 1]].tobytes() for p in full], pa.binary()),
-                "asked": pa.array([values[at[p]:at[p + 1]].tobytes() for p in full], pa.binary())})
+                "keys": pa.array([raw[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()),
+                "asked": pa.array([values[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())})
 
         def reply(part: pa.Table) -> pa.Table:
             raw = np.frombuffer(b"".join(part["keys"].to_pylist()), np.uint8).reshape(-1, self.width)
@@ -89,7 +90,7 @@ class Exchange:
     def read(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The answers for a block's keys, in their order."""
         by_part = dict(zip(answers["part"].to_pylist(), answers["answers"].to_pylist()))
-        order, _ = self._by_part(keys)
+        order, *_ = self._by_part(keys)
         out = np.empty(len(keys), self.answer_type)
         out[order] = np.frombuffer(b"".join(by_part[p] for p in sorted(by_part)), self.answer_type)
         return out
