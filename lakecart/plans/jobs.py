@@ -85,6 +85,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Records by version: a committed version never changes.
+        self._records: dict[str, list[dict]] = {}
 
     def table_root(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
@@ -101,8 +103,12 @@ class Lake:
 
     def record(self, day) -> list[dict]:
         """The run record of ``day`` (empty when the day never completed)."""
-        df = lake.read_current(self.spark, self.record_root(day))
-        return [] if df is None else [r.asDict() for r in df.collect()]
+        version = lake.current_version(self.spark, self.record_root(day))
+        if version is None:
+            return []
+        if version not in self._records:
+            self._records[version] = [r.asDict() for r in self.spark.read.parquet(version).collect()]
+        return self._records[version]
 
     def written_before(self, dataset: str, day) -> tuple[dt.date, str] | None:
         """The latest completed day before ``day`` that wrote ``dataset``, and
@@ -176,9 +182,11 @@ class RunResult:
 
 
 def _previous_state(state: Lake, day) -> dict[str, DataFrame]:
+    """The keyed tables that a run of ``day`` builds on: those of its own earlier
+    run, so that a rerun keeps every key, or else of the latest day before."""
     previous = {}
     for name in ("dim_users", "dim_products", "fact_orders"):
-        version = state.version_before(name, day)
+        version = state.version_before(name, day + dt.timedelta(days=1))
         if version:
             previous[name] = state.spark.read.parquet(version)
     return previous
@@ -206,7 +214,7 @@ def _merge_previous_picks(spark: SparkSession, state: Lake, layers: Layers, day)
 
 def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
                 run_extract: bool = True, export_reports: bool = True, run_ts=None,
-                incremental: bool = True) -> RunResult:
+                incremental: bool = True, register: bool = True, state: Lake | None = None) -> RunResult:
     """Run one day end to end over the landed rows with ``batch_date <= day``.
 
     With ``incremental`` (the default) the newest landed version of every
@@ -216,12 +224,13 @@ def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
     published only when every quality check passes; otherwise the run ends
     as failed with those datasets unwritten.  The run record (datasets,
     versions, counts) and the check results are written last, which is what
-    makes the day complete.
+    makes the day complete.  With ``register`` the tables can then be read by
+    name, unless a later day is complete: names show the latest day.
     """
     day = _date(day)
     as_of = day + dt.timedelta(days=1)
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    state = Lake(spark, lake_root)
+    state = state or Lake(spark, lake_root)
     label = day.isoformat()
 
     if run_extract:
@@ -271,7 +280,8 @@ def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
     check_df = spark.createDataFrame([r.asDict() for r in check_rows], checks.schema)
     lake.publish_version(check_df, f"{state.record_root(day)}/checks", label=label)
     lake.publish_version(spark.createDataFrame(record, RECORD_SCHEMA), state.record_root(day), label=label)
-    _register(spark, record)
+    if register:
+        _register(state, day)
     datasets = spark.createDataFrame([(n, w, r) for n, w, r, _ in record if n not in PICK_STATE],
                                      DATASET_RESULT)
     if message:
@@ -279,11 +289,14 @@ def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
     return RunResult(day, ok, gate_passed, datasets, check_df, message)
 
 
-def _register(spark: SparkSession, record) -> None:
-    """Expose the written versions by table name in the session catalog."""
-    for name, written, _, version in record:
-        if written and name not in PICK_STATE:
-            lake.register_table(spark, name, version, partitioned=name in PARTITIONS)
+def _register(state: Lake, day) -> None:
+    """Expose what ``day`` wrote by table name in the session catalog, if it is the latest completed day."""
+    if state.completed_days()[-1:] != [day]:
+        return
+    for row in state.record(day):
+        name = row["dataset"]
+        if row["written"] and name not in PICK_STATE:
+            lake.register_table(state.spark, name, row["version"], partitioned=name in PARTITIONS)
 
 
 def backfill(spark: SparkSession, landing_root: str, lake_root: str, start, end,
@@ -292,7 +305,8 @@ def backfill(spark: SparkSession, landing_root: str, lake_root: str, start, end,
 
     Days that already have a run record are not run again, so a stopped
     backfill resumes at the first day not completed.  A day whose gate fails
-    is recorded as such and the backfill goes on with the next day.
+    is recorded as such and the backfill goes on with the next day.  The tables
+    are registered by name once, after the last day.
     """
     start, end = _date(start), _date(end)
     state = Lake(spark, lake_root)
@@ -301,8 +315,9 @@ def backfill(spark: SparkSession, landing_root: str, lake_root: str, start, end,
     while day <= end:
         if day not in done:
             daily_batch(spark, landing_root, lake_root, day, run_extract=run_extract,
-                        export_reports=False)
+                        export_reports=False, register=False, state=state)
         day += dt.timedelta(days=1)
+    _register(state, end)
     rows = []
     day = start
     while day <= end:

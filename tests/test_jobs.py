@@ -88,6 +88,11 @@ def test_daily_batch_rerun_and_keys(spark, landing, tmp_path):
     assert counts["silver_orders"] == 4 and counts["dim_users"] == 5 and counts["fact_orders"] == 4
     assert state.current("fact_orders").count() == 4
     assert spark.table("fact_orders").count() == 4
+    # Running the first day again keeps its keys, and names still show the second day.
+    jobs.daily_batch(spark, landing, root, D1, export_reports=False)
+    again = {r.user_id: r.user_key for r in spark.read.parquet(_version(state, "dim_users", D1)).collect()}
+    assert again == keys_d1
+    assert spark.table("fact_orders").count() == 4
 
 
 def test_state_after_days_equals_one_run(spark, landing, tmp_path):
