@@ -25,8 +25,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,10 @@ PICK_STATE = {
 SELECTED = {"silver_orders": SILVER_ORDER_COLUMNS, "silver_users": SILVER_USER_COLUMNS,
             "silver_products": SILVER_PRODUCT_COLUMNS, "silver_order_lines": SILVER_LINE_COLUMNS}
 
+# A day's run sees the files that landed before it began.  Files changed up to this long before its pick
+# tables were written count as not yet seen, which covers long runs and clocks that differ.
+LATE_MARGIN = dt.timedelta(hours=12)
+
 RECORD_SCHEMA = "dataset string, written boolean, rows bigint, version string"
 DATASET_RESULT = "dataset string, written boolean, rows bigint"
 
@@ -135,13 +141,20 @@ class Lake:
 
 # ---- extraction ---------------------------------------------------------
 
-def extract_frames(source: Source, day) -> dict[str, DataFrame]:
-    return {
-        "orders": extract_ops.extract_orders(source.orders, source.users, day),
-        "order_items": extract_ops.extract_order_items(source.order_lines, source.orders, day),
-        "users": extract_ops.extract_users(source.users, day),
-        "products": extract_ops.extract_products(source.products, day),
-    }
+EXTRACTS = {
+    "orders": lambda source, day: extract_ops.extract_orders(source.orders, source.users, day),
+    "order_items": lambda source, day: extract_ops.extract_order_items(source.order_lines, source.orders, day),
+    "users": lambda source, day: extract_ops.extract_users(source.users, day),
+    "products": lambda source, day: extract_ops.extract_products(source.products, day),
+}
+
+
+def _at_once(spark: SparkSession, work, items) -> list:
+    """``work`` of each item, as Spark jobs that run side by side; results in the order of ``items``."""
+    with ThreadPoolExecutor(4) as pool:
+        # Wrapped for each item: every thread needs local properties of its own.
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [job.result() for job in running]
 
 
 def daily_extract(spark: SparkSession, source: Source, landing_zone: str, day,
@@ -151,15 +164,15 @@ def daily_extract(spark: SparkSession, source: Source, landing_zone: str, day,
     Tables are extracted independently: a failure reports -1 for that table
     and the others still run.  Rerunning a day replaces that day's folder.
     """
-    frames = extract_frames(source, day)
-    rows = []
-    for table in tables:
+    def land(table: str) -> tuple[str, int]:
         try:
-            n = lake.write_json_lines_by_day(frames[table], f"{landing_zone.rstrip('/')}/{table}", day)
+            frame = EXTRACTS[table](source, day)
+            return table, lake.write_json_lines_by_day(frame, f"{landing_zone.rstrip('/')}/{table}", day)
         except Exception:
             log.exception("extract of %s for %s failed", table, day)
-            n = -1
-        rows.append((table, n))
+            return table, -1
+
+    rows = _at_once(spark, land, tables)
     return spark.createDataFrame(rows, "table_name string, rows_extracted bigint")
 
 
@@ -198,23 +211,29 @@ def _merge_previous_picks(spark: SparkSession, state: Lake, layers: Layers, day)
 
     The pick is a maximum per key, so this equals picking over every landed
     row with ``batch_date <= day`` while reading one pick table plus the new
-    landing days instead of the whole landed history.  Without an earlier
-    run the layers keep picking over the whole landing.
+    landing days instead of the whole landed history.  Rows that landed late,
+    under a day that was already run, are found by their files: a file changed
+    since that run is read again, which a maximum doesn't mind.  Without an
+    earlier run the layers keep picking over the whole landing.
     """
     found = {name: state.written_before(name, day) for name in PICK_STATE}
     if not all(found.values()):
         return False
     for name, (entity, table) in PICK_STATE.items():
         since, version = found[name]
-        newer = layers.landing.table(table).where(F.col("batch_date") > F.lit(since))
-        previous = spark.read.parquet(version)
-        layers.__dict__[name] = clean.LATEST_PICKS[entity](previous.unionByName(newer))
+        landed = layers.landing.table(table)
+        newer = landed.where(F.col("batch_date") > F.lit(since))
+        late = landed.where((F.col("batch_date") <= F.lit(since))
+                            & (F.col("_metadata.file_modification_time") > F.lit(lake.version_time(version) - LATE_MARGIN)))
+        previous = spark.read.schema(landed.schema).parquet(version)
+        layers.__dict__[name] = clean.LATEST_PICKS[entity](previous.unionByName(newer).unionByName(late))
     return True
 
 
 def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
                 run_extract: bool = True, export_reports: bool = True, run_ts=None,
-                incremental: bool = True, register: bool = True, state: Lake | None = None) -> RunResult:
+                incremental: bool = True, register: bool = True, state: Lake | None = None,
+                source: Source | None = None) -> RunResult:
     """Run one day end to end over the landed rows with ``batch_date <= day``.
 
     With ``incremental`` (the default) the newest landed version of every
@@ -234,7 +253,8 @@ def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
     label = day.isoformat()
 
     if run_extract:
-        extracted = daily_extract(spark, Source(spark, landing_root), f"{state.root}/landing", day).collect()
+        source = source or Source(spark, landing_root)
+        extracted = daily_extract(spark, source, f"{state.root}/landing", day).collect()
         failed = [r.table_name for r in extracted if r.rows_extracted < 0]
         if failed:
             raise RunFailed(f"extract failed for {failed} on {day}")
@@ -243,17 +263,18 @@ def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
                     previous=_previous_state(state, day))
     if incremental:
         _merge_previous_picks(spark, state, layers, day)
-    record = []
-    for name in PICK_STATE:
-        version, n = lake.publish_version(getattr(layers, name), state.table_root(name), label=label)
-        record.append((name, True, n, version))
-        layers.__dict__[name] = spark.read.parquet(version)
-    for name in SILVER_DATASETS:
-        version, n = lake.publish_version(getattr(layers, name).select(*SELECTED[name]),
-                                          state.table_root(name), PARTITIONS.get(name), label)
-        record.append((name, True, n, version))
-        # Later steps read the published silver instead of recomputing it.
-        layers.__dict__[name] = spark.read.parquet(version).select(*SELECTED[name])
+
+    def publish(name: str) -> tuple[str, bool, int, str]:
+        table = getattr(layers, name)
+        table = table.select(*SELECTED.get(name, table.columns))
+        version, n = lake.publish_version(table, state.table_root(name), PARTITIONS.get(name), label)
+        # Later steps read what was published instead of computing it again.
+        layers.__dict__[name] = spark.read.parquet(version).select(*table.columns)
+        return name, True, n, version
+
+    with lake.spread_partitions(spark):
+        record = _at_once(spark, publish, PICK_STATE)
+        record += _at_once(spark, publish, SILVER_DATASETS)
 
     checks = all_quality_checks(layers)
     check_rows = checks.collect()
@@ -311,11 +332,12 @@ def backfill(spark: SparkSession, landing_root: str, lake_root: str, start, end,
     start, end = _date(start), _date(end)
     state = Lake(spark, lake_root)
     done = set(state.completed_days())
+    source = Source(spark, landing_root).written(scratch_dir(spark, "source")) if run_extract else None
     day = start
     while day <= end:
         if day not in done:
             daily_batch(spark, landing_root, lake_root, day, run_extract=run_extract,
-                        export_reports=False, register=False, state=state)
+                        export_reports=False, register=False, state=state, source=source)
         day += dt.timedelta(days=1)
     _register(state, end)
     rows = []

@@ -10,7 +10,10 @@ for (``as_of`` 2026-01-01, extract day 2025-06-30).
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from lakecart.operators import clean, events, extract, merge, quality, reports,
 from lakecart.plans.layers import DEFAULT_AS_OF, Layers
 from lakecart.sources.landing import Landing
 
+log = logging.getLogger(__name__)
+
 DEFAULT_DAY = dt.date(2025, 6, 30)
 
 
@@ -216,14 +221,41 @@ def signup_not_future_check(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
 
 class Source:
     """The operational source as the landed extracts reveal it: the newest
-    landed version of every key."""
+    landed version of every key.
+
+    Each table is opened when it is first used, so a missing one stops only what reads it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        land = Landing(spark, root)
-        self.orders = extract.source_snapshot(land.orders(), "order_id")
-        self.users = extract.source_snapshot(land.users(), "user_id")
-        self.products = extract.source_snapshot(land.products(), "product_id")
-        self.order_lines = extract.source_order_lines(land.order_lines())
+        self._landing = Landing(spark, root)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return extract.source_snapshot(self._landing.orders(), "order_id")
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return extract.source_snapshot(self._landing.users(), "user_id")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return extract.source_snapshot(self._landing.products(), "product_id")
+
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        return extract.source_order_lines(self._landing.order_lines())
+
+    def written(self, path: str) -> Source:
+        """The same source with its tables written below ``path``, for extracts of many days."""
+        for name in ("orders", "users", "products", "order_lines"):
+            try:
+                getattr(self, name).write.parquet(f"{path}/{name}")
+            except AnalysisException:
+                # A table that can't be read fails again, and is reported, in each day's extract of it.
+                log.exception("source table %s is not readable", name)
+                continue
+            self.__dict__[name] = self._landing.spark.read.parquet(f"{path}/{name}")
+        return self
 
 
 def extract_orders_created(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:

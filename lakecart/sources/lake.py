@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -69,6 +71,25 @@ def clustered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     return df.hint("rebalance", *partition_cols)
 
 
+@contextmanager
+def spread_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes inside the block use all cores however few bytes they write.
+
+    A write by day costs a file for each day, whatever its size, but adaptive execution packs tasks by
+    bytes alone: a small table of many days would be written by one task, file after file.
+    """
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "1k")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> int:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the
     partitions present in ``df``; returns the rows written."""
@@ -92,6 +113,12 @@ def new_version_name(label: str = "") -> str:
     return f"v-{stamp}{tag}-{uuid.uuid4().hex[:8]}"
 
 
+def version_time(version: str) -> dt.datetime:
+    """When writing of a version began, from its folder's name."""
+    stamp = version.rsplit("/", 1)[-1].split("-")[1]
+    return dt.datetime.strptime(stamp, "%Y%m%dT%H%M%S%f").replace(tzinfo=dt.timezone.utc)
+
+
 def publish_version(df: DataFrame, table_root: str, partition_cols: list[str] | None = None,
                     label: str = "") -> tuple[str, int]:
     """Write ``df`` as a new version of the table and commit it.
@@ -137,7 +164,7 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType | str) ->
 
 def write_json_lines_by_day(df: DataFrame, root: str, day) -> int:
     """Land rows as JSON Lines under ``year=YYYY/month=MM/day=DD`` (zero padded),
-    replacing only that day's folder; no rows, no file.  Timestamps are
+    replacing only that day's folder; no rows, no file (an empty one where an earlier run left rows).  Timestamps are
     written as text.  Returns the rows written."""
     day = dt.date.fromisoformat(str(day))
     text_cols = [F.col(f.name).cast("string").alias(f.name)
@@ -150,7 +177,12 @@ def write_json_lines_by_day(df: DataFrame, root: str, day) -> int:
     out, obs = counted(dated)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "day").json(root))
-    return observed_rows(obs)
+    n = observed_rows(obs)
+    folder = f"{root}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
+    if n == 0 and list_names(df.sparkSession, folder):
+        # A dynamic overwrite leaves partitions without new rows alone, so the earlier run's rows are replaced here.
+        df.limit(0).write.mode("overwrite").json(folder)
+    return n
 
 
 def export_report(df: DataFrame, path: str, fmt: str = "csv") -> int:

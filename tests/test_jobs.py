@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakecart.plans import jobs
 from lakecart.plans.layers import Layers
+from lakecart.plans.tables import Source
 from lakecart.sources import lake
 from lakecart.sources.landing import LANDED_SCHEMAS
 from lakecart.streaming import ingest
@@ -249,3 +250,31 @@ def test_streaming_silver_events_drop_copies_within_horizon(spark, tmp_path):
     batch = events.silver_events(events.valid_events(inside))
     cols = events.SILVER_EVENT_COLUMNS
     assert _rows(streamed_inside.select(*cols)) == _rows(batch.select(*cols))
+
+
+def test_rows_landed_late_reach_the_next_day(spark, landing, tmp_path):
+    root = str(tmp_path / "landing")
+    for name in ("shop_users", "shop_products", "shop_orders", "order_lines"):
+        spark.read.parquet(f"{landing}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    stepped = str(tmp_path / "stepped")
+    jobs.daily_batch(spark, root, stepped, D1, run_extract=False, export_reports=False)
+    # An order of the first day (made up) lands only after that day was run.
+    late = (spark.read.parquet(f"{landing}/shop_orders.parquet").where(F.col("order_id") == "o1")
+            .withColumn("order_id", F.lit("late")))
+    late.write.mode("append").parquet(f"{root}/shop_orders.parquet")
+    jobs.daily_batch(spark, root, stepped, D2, run_extract=False, export_reports=False)
+    full = str(tmp_path / "full")
+    jobs.daily_batch(spark, root, full, D2, run_extract=False, export_reports=False, incremental=False)
+    rows = _rows(jobs.Lake(spark, stepped).current("silver_orders"))
+    assert len(rows) == 5 and rows == _rows(jobs.Lake(spark, full).current("silver_orders"))
+
+
+def test_extract_isolates_failures_and_replaces_its_day(spark, landing, tmp_path):
+    root, zone = str(tmp_path / "landing"), str(tmp_path / "zone")
+    for name in ("shop_users", "shop_products", "shop_orders"):
+        spark.read.parquet(f"{landing}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    found = {r.table_name: r.rows_extracted for r in jobs.daily_extract(spark, Source(spark, root), zone, D1).collect()}
+    assert found == {"orders": 2, "order_items": -1, "users": 3, "products": 3}
+    # A rerun that finds no rows leaves none of the earlier ones.
+    assert lake.write_json_lines_by_day(spark.read.parquet(f"{root}/shop_users.parquet").limit(0), f"{zone}/users", D1) == 0
+    assert spark.read.text(f"{zone}/users/year=2025/month=03/day=01").count() == 0
