@@ -51,13 +51,15 @@ def check_arguments(text: str | None, schema: dict | None) -> tuple[str | None,
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row for each call, with its result, its place in the order and one canonical JSON message.
+    """One row for each call, with its result, its place in the order and one canonical JSON message, and one for
+    each result without a call.
 
     ``calls`` has ``conv_id``, ``turn``, ``call_id``, ``name`` and ``arguments``; ``results`` has ``conv_id``,
     ``call_id`` and ``content``. Calls and results meet by conversation and identifier; of repeated calls
     the first turn counts, of repeated results the smallest text. ``step`` is 0 for calls that use no other
     result, else one more than the largest step of those that they use. ``error`` says why a call can't be
     used: faulty arguments, no result, or a reference that leads nowhere or in a circle (no ``step`` then).
+    Results without a call have the error "no call", and neither ``turn``, ``name`` nor ``step``.
     """
     spark = calls.sparkSession
     path = scratch_dir(spark, "calls")
@@ -70,17 +72,20 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
     checked = F.arrow_udf(check, "canonical string, fault string, uses array<string>")
     link = ["conv_id", "call_id"]
-    first = (calls.filter("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*link)
-             .agg(F.min(F.struct("turn", "name", "arguments")).alias("call")).select(*link, "call.*"))
-    answers = results.filter("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*link).agg(
-        F.min("content").alias("content"), F.lit(True).alias("answered"))
-    (first.join(answers, link, "left").withColumn("checked", checked("name", "arguments")).select(
-        *link, "turn", "name", "content", "checked.*", "answered").write.parquet(f"{path}/calls"))
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    asked = calls.filter(named).select(*link, F.struct("turn", "name", "arguments").alias("call"))
+    answers = results.select(*link, "content", F.lit(True).alias("answered"))
+    # Results that name no call have nothing in common, so each text stays a row of its own.
+    (asked.unionByName(answers, allowMissingColumns=True).groupBy(*link, F.when(~named, F.col("content")).alias("_unnamed"))
+     .agg(F.min("call").alias("call"), F.min("content").alias("content"), F.max("answered").alias("answered"))
+     .select(*link, "call.*", "content", "answered", F.col("call").isNotNull().alias("called"))
+     .withColumn("checked", checked("name", "arguments"))
+     .select(*link, "turn", "name", "content", "checked.*", "answered", "called").write.parquet(f"{path}/calls"))
     linked = spark.read.parquet(f"{path}/calls")
 
     # Calls whose references all have a step get the next one, until no more do.
     uses = linked.select(*link, F.explode("uses").alias("used"))
-    steps = linked.filter("size(uses) = 0").select(*link)
+    steps = linked.filter("called AND size(uses) = 0").select(*link)
     steps.withColumn("step", F.lit(0)).write.parquet(f"{path}/steps/level=0")
     level = 0
     while True:
@@ -94,7 +99,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         if spark.read.parquet(f"{path}/steps/level={level}").isEmpty():
             break
     placed = spark.read.parquet(f"{path}/steps").select(*link, "step")
-    error = F.coalesce("fault", F.when(F.col("answered").isNull(), "no result"), F.when(F.col("step").isNull(), "unresolved reference"))
+    error = F.coalesce(F.when(~F.col("called"), "no call"), "fault", F.when(F.col("answered").isNull(), "no result"),
+                       F.when(F.col("step").isNull(), "unresolved reference"))
     message = F.concat(F.lit('{"arguments":'), F.coalesce("canonical", F.lit("null")), F.lit(',"id":'), _quoted("call_id"),
                        F.lit(',"name":'), _quoted("name"), F.lit(',"result":'), _quoted("content"), F.lit("}"))
     return (linked.join(placed, link, "left")

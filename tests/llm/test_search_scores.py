@@ -102,3 +102,15 @@ def test_linked_tool_calls(spark):
     message = {r.call_id: r.message for r in found if r.conv_id == 1}
     assert message["a"] == '{"arguments":{"x":1,"y":"é"},"id":"a","name":"f","result":"said \\"a\\""}'
     assert all(json.loads(x)["id"] == c for c, x in message.items())
+
+
+def test_results_without_a_call_are_kept(spark):
+    # Made up for the test: one linked result, one for a call that isn't there, two that name no call.
+    calls = spark.createDataFrame([(1, 0, "a", "f", "{}"), (1, 1, "b", "f", '{"x": {"$result": "lost"}}')],
+                                  "conv_id long, turn long, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, "a", "1"), (1, "b", "2"), (1, "lost", "3"), (1, None, "4"), (1, None, "5")],
+                                    "conv_id long, call_id string, content string")
+    found = tool_calls.link_tool_calls(calls, results, {"f": {"properties": {"x": {"type": "integer"}}}}).collect()
+    assert {json.loads(r.message)["result"]: (r.call_id, r.turn, r.step, r.error) for r in found} == {
+        "1": ("a", 0, 0, None), "2": ("b", 1, None, "unresolved reference"), "3": ("lost", None, None, "no call"),
+        "4": (None, None, None, "no call"), "5": (None, None, None, "no call")}
