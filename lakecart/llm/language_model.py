@@ -7,11 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecart.llm.exchange import BLOCK, Exchange, in_blocks
+from lakecart.llm.exchange import BLOCK, Exchange, Question, in_blocks
 from lakecart.llm.words import find_words, mix, ngrams
 
 
-def backoff_scores(documents: DataFrame, order: int = 2, min_count: int = 2, backoff: float = 0.4,
+def count_exchange(question: Question, parts: int) -> Exchange:
+    """Tells every block how often its runs occur in all blocks."""
+    return Exchange(question, np.add, lambda own, total: total, parts, np.int64, np.int64, width=6)
+
+
+def backoff_scores(documents: DataFrame, order: int = 3, min_count: int = 2, backoff: float = 0.4,
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """Log-probability of every text by counts of its words and word runs in all texts.
 
@@ -36,8 +41,7 @@ def backoff_scores(documents: DataFrame, order: int = 2, min_count: int = 2, bac
         # Key 0 counts all words.
         return np.append(keys, np.uint64(0)), np.append(counts, len(words.starts))
 
-    limit = np.iinfo(np.uint32).max
-    exchange = Exchange(question, np.add, lambda own, total: np.minimum(total, limit), n_blocks // 4 + 1, np.int64, np.uint32, width=6)
+    exchange = count_exchange(question, n_blocks // 4 + 1)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         words, by_order = runs(block)

@@ -7,9 +7,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from lakecart.llm import hamming, language_model, queries, tool_calls, toxicity
+from lakecart.llm.exchange import BLOCK
 
 
 def nearest(codes, query, k):
@@ -58,6 +60,18 @@ def test_backoff_scores(spark):
     assert language_model.backoff_scores(docs.limit(0)).collect() == []
 
 
+def test_counts_beyond_32_bits(spark):
+    # Made up for the test: each of three blocks says that it holds two runs billions of times.
+    def question(block):
+        return np.array([0, 7], np.uint64), np.array([3_000_000_000, 2_000_000_000])
+
+    exchange = language_model.count_exchange(question, 2)
+    answers = exchange.answers(spark.range(3).withColumnRenamed("id", BLOCK)).toArrow()
+    for block in range(3):
+        own = answers.filter(pc.equal(answers[BLOCK], block))
+        assert exchange.read(np.array([0, 7], np.uint64), own).tolist() == [9_000_000_000, 6_000_000_000]
+
+
 def test_toxicity_of_held_out_documents(spark, sf001):
     rows = queries.toxicity_scores(spark, sf001).collect()
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
