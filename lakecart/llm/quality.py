@@ -85,7 +85,7 @@ def failure_rates(failures: DataFrame, host: str, rules: tuple[str, ...] = RULES
     n = F.col("n_documents")
     # A single row of sums over all hosts.
     over_all = hosts.agg(
-        F.sum(n).alias("documents"), F.avg(1 / n).alias("noise"),
+        F.sum(n).alias("documents"), (F.count("*") / F.sum(n)).alias("noise"),
         *[F.sum(r).alias(f"{r}_failed") for r in rules],
         *[F.sum(F.col(r) * F.col(r) / n).alias(f"{r}_squares") for r in rules]).first()
     rates = []

@@ -63,3 +63,12 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality.assess(docs).collect() == []
     assert quality.keep_good(docs).collect() == []
+
+
+def test_bad_hosts_stand_out_among_many_hosts_of_one_document(spark):
+    # Made up for the test: 10,000 hosts of one document, a large clean host and 20 hosts that always fail.
+    host = F.expr("CASE WHEN id < 10000 THEN id WHEN id < 15000 THEN -1 ELSE -2 - id % 20 END")
+    failures = spark.range(17000).select(host.alias("host"), F.expr("id < 200 OR id >= 15000").alias("short"))
+    rates = {r.host: r.short for r in quality.failure_rates(failures, "host", ("short",)).filter("n_documents > 1").collect()}
+    assert len(rates) == 21 and rates.pop(-1) < 0.01
+    assert min(rates.values()) > 0.9
