@@ -10,8 +10,8 @@ metrics and republishing.
   recomputed from the stored events and merged into the metrics table by
   key.  A restart from the checkpoint yields the same final rows.
 * :func:`start_silver_events` keeps the silver event table current from a
-  stream: copies of an event (producer retries) are dropped with the state
-  store while they arrive within a deduplication horizon of the first copy.
+  stream in the same way: each micro-batch is merged by event id into the
+  event days it touches, in whatever order messages arrive.
 * :func:`publish_events` writes events to a topic keyed by session id.
 """
 
@@ -91,6 +91,19 @@ def hourly_events_job(spark: SparkSession, bronze_path: str, messages: DataFrame
 METRIC_KEYS = ["hour_start", "event_type"]
 
 
+def _store_batch(batch: DataFrame, batch_id: int, state_root: str) -> tuple[DataFrame, DataFrame]:
+    """Store a micro-batch's valid events; all events stored so far and the event ids of the batch."""
+    spark = batch.sparkSession
+    decoded = (events.valid_events(batch).where(F.col("event_id").isNotNull())
+               .select("event_id", "msg_time", "partition", "offset", "event_type", "session_id",
+                       "user_id", "timestamp_text", "device", "source", "page", "product_id",
+                       "price", "order_id", "revenue", "query"))
+    # Overwriting the batch's own folder makes a replayed batch idempotent.
+    folder = f"{state_root.rstrip('/')}/batch_id={batch_id}"
+    lake.write_snapshot(decoded, folder)
+    return spark.read.parquet(state_root).drop("batch_id"), spark.read.parquet(folder).select("event_id").distinct()
+
+
 def _recompute_hours(stored: DataFrame, touched_ids: DataFrame, allowed_lateness: str) -> tuple[DataFrame, DataFrame]:
     """Metrics of every hour that the events in ``touched_ids`` can affect.
 
@@ -116,14 +129,7 @@ def start_hourly_metrics(messages: DataFrame, state_root: str, metrics_root: str
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = (events.valid_events(batch).where(F.col("event_id").isNotNull())
-                   .select("event_id", "msg_time", "partition", "offset", "event_type", "session_id",
-                           "user_id", "timestamp_text", "device", "source", "page", "product_id",
-                           "price", "order_id", "revenue", "query"))
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        lake.write_snapshot(decoded, f"{state_root.rstrip('/')}/batch_id={batch_id}")
-        stored = spark.read.parquet(state_root).drop("batch_id")
-        touched = spark.read.parquet(f"{state_root.rstrip('/')}/batch_id={batch_id}").select("event_id").distinct()
+        stored, touched = _store_batch(batch, batch_id, state_root)
         metrics, hours = _recompute_hours(stored, touched, allowed_lateness)
         current = lake.read_current(spark, metrics_root)
         if current is None:
@@ -141,42 +147,47 @@ def start_hourly_metrics(messages: DataFrame, state_root: str, metrics_root: str
 
 # ---- streaming silver events ---------------------------------------------
 
-def streaming_silver_events(messages: DataFrame, dedup_horizon: str = "1 day") -> DataFrame:
-    """Silver events of a message stream, one row per event id.
-
-    The watermark trails the newest arrival time by ``dedup_horizon``.  An
-    event id stays in the state store until the end of the first micro-batch
-    whose watermark passes its first arrival plus the horizon.  So a copy
-    arriving within the horizon of the first is always dropped, one arriving
-    more than twice the horizon later is kept as a new row, and the state
-    holds about two horizons of event ids however long the stream runs.
-
-    The copy kept is the one of the earliest micro-batch (copies in one batch
-    carry the same event; which of them is kept is not specified).  A copy
-    kept again after the horizon, or a message older than the watermark
-    (dropped), is where this differs from the batch table, which keeps the
-    first copy however late the others come.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"       # the folder of events without a readable time
+
+
+def _recompute_days(stored: DataFrame, touched_ids: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Silver events of every event day that a copy of the events in ``touched_ids`` lies in, and those days.
+
+    Copies of an event can name different days; it belongs to the day of its
+    first copy.  So all copies of the events in those days are compared.
     """
-    decoded = events.valid_events(messages).where(F.col("event_id").isNotNull())
-    kept = (decoded.withWatermark("msg_time", dedup_horizon)
-            .dropDuplicatesWithinWatermark(["event_id"]))
-    return (kept.withColumn("event_ts", parse_event_ts("timestamp_text"))
-            .withColumn("event_date", F.to_date("event_ts"))
-            .withColumnRenamed("msg_time", "first_msg_time")
-            .select(*events.SILVER_EVENT_COLUMNS))
+    day = F.coalesce(F.to_date(parse_event_ts("timestamp_text")).cast("string"), F.lit(NO_DAY))
+    days = [r[0] for r in stored.join(touched_ids, "event_id", "left_semi").select(day).distinct().collect()]
+    in_days = stored.where(day.isin(days)).select("event_id").distinct()
+    silver = events.silver_events(stored.join(in_days, "event_id", "left_semi"))
+    return silver.where(F.coalesce(F.col("event_date").cast("string"), F.lit(NO_DAY)).isin(days)), days
 
 
-def start_silver_events(messages: DataFrame, silver_path: str, checkpoint: str, dedup_horizon: str = "1 day",
+def start_silver_events(messages: DataFrame, state_root: str, silver_path: str, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
-    """Append the stream's new silver events to ``silver_path`` (Parquet,
-    partitioned by event day).  The file sink and the checkpoint make a
-    restart exactly once: a replayed batch is not written twice."""
-    writer = (streaming_silver_events(messages, dedup_horizon).writeStream
-              .format("parquet")
-              .option("path", silver_path)
-              .option("checkpointLocation", checkpoint)
-              .partitionBy("event_date")
-              .outputMode("append"))
+    """Keep the silver events at ``silver_path`` (Parquet, partitioned by event day) current from a stream.
+
+    After each micro-batch the table equals the batch table over all messages
+    so far: one row per event id, its first arrival, however late or out of
+    order the copies come.  The days are computed from the events stored below
+    ``state_root``, never from the table itself, so a batch that is replayed
+    after a failure mends whatever the failed one left.
+    """
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        silver, days = _recompute_days(*_store_batch(batch, batch_id, state_root))
+        with lake.spread_partitions(spark):
+            lake.write_partitioned(silver, silver_path, ["event_date"])
+        # A day whose only events turned out to belong to another day gets no rows above, so it keeps its old ones.
+        filled = {r[0] for r in silver.select(F.coalesce(F.col("event_date").cast("string"), F.lit(NO_DAY))).distinct().collect()}
+        for day in sorted(set(days) - filled):
+            folder = f"{silver_path.rstrip('/')}/event_date={day}"
+            if lake.path_exists(spark, folder):
+                lake.write_snapshot(silver.drop("event_date").limit(0), folder)
+
+    writer = (messages.writeStream.foreachBatch(merge_batch)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -230,16 +241,17 @@ def stream_hourly_metrics(spark: SparkSession, root: str, allowed_lateness: str
     return current
 
 
-def silver_events_stream(spark: SparkSession, root: str, dedup_horizon: str = "1 day") -> DataFrame:
+def silver_events_stream(spark: SparkSession, root: str) -> DataFrame:
     """Silver events kept by the stream after the topic is drained."""
     out = scratch_dir(spark, "silver-events")
-    query = start_silver_events(replay_stream(spark, landed_topic(root)), f"{out}/silver", f"{out}/checkpoint",
-                                dedup_horizon, available_now=True)
+    query = start_silver_events(replay_stream(spark, landed_topic(root)), f"{out}/state", f"{out}/silver",
+                                f"{out}/checkpoint", available_now=True)
     query.awaitTermination()
-    if not lake.path_exists(spark, f"{out}/silver/_spark_metadata"):
-        no_messages = spark.createDataFrame([], LANDED_SCHEMAS[EVENT_MESSAGES])
-        return events.silver_events(events.valid_events(no_messages))
-    return spark.read.parquet(f"{out}/silver").select(*events.SILVER_EVENT_COLUMNS)
+    no_messages = spark.createDataFrame([], LANDED_SCHEMAS[EVENT_MESSAGES])
+    empty = events.silver_events(events.valid_events(no_messages))
+    if not lake.path_exists(spark, f"{out}/silver"):
+        return empty
+    return spark.read.schema(empty.schema).parquet(f"{out}/silver").select(*events.SILVER_EVENT_COLUMNS)
 
 
 def events_republish(spark: SparkSession, root: str, partitions: int = 8) -> DataFrame:

@@ -214,7 +214,8 @@ def _message(offset, arrival, event_id, session="s1", page="/home"):
             json.dumps({k: v for k, v in ev.items() if k != "event_id"}))
 
 
-def test_streaming_silver_events_drop_copies_within_horizon(spark, tmp_path):
+@pytest.mark.parametrize("backwards", [False, True])
+def test_streaming_silver_events_equal_the_batch_table(spark, tmp_path, backwards):
     base = dt.datetime(2025, 3, 1, 9)
     hour = dt.timedelta(hours=1)
     batches = [
@@ -222,34 +223,28 @@ def test_streaming_silver_events_drop_copies_within_horizon(spark, tmp_path):
          ("clicks", 0, 2, base, None, "{broken"), _message(3, base, None)],
         # A retry of "a" (a different page, so the kept copy shows) and a new event.
         [_message(4, base + 2 * hour, "a", page="/retry"), _message(5, base + 2 * hour, "c")],
-        # A new event moves the watermark (newest arrival less the horizon) past
-        # the first "b" plus the horizon; the state of "b" is evicted at the end
-        # of the next batch ...
         [_message(6, base + 50 * hour, "d")],
         [_message(7, base + 50 * hour, "e")],
-        # ... and "b" arriving again counts as a new event.
-        [_message(8, base + 51 * hour, "b", page="/again")],
+        # A retry of "b" two days later, with the time of its sending: the only event of its day if it comes first.
+        [_message(8, base + 75 * hour, "b", page="/again")],
     ]
+    if backwards:
+        batches.reverse()
     topic = str(tmp_path / "topic")
     for n, rows in enumerate(batches):
         spark.createDataFrame(rows, LANDED_SCHEMAS["event_messages"]).coalesce(1).write.parquet(f"{topic}/f{n}")
-    silver, ckpt = str(tmp_path / "silver"), str(tmp_path / "ckpt")
+    state, silver, ckpt = (str(tmp_path / x) for x in ("state", "silver", "ckpt"))
     for _ in range(2):                                          # the restart adds nothing
-        q = stream_jobs.start_silver_events(ingest.replay_stream(spark, f"{topic}/*"), silver, ckpt,
-                                            dedup_horizon="1 day", available_now=True)
+        q = stream_jobs.start_silver_events(ingest.replay_stream(spark, f"{topic}/*"), state, silver, ckpt, available_now=True)
         q.awaitTermination()
     got = spark.read.parquet(silver)
     pages = sorted((r.event_id, r.page) for r in got.collect())
-    assert pages == [("a", "/first"), ("b", "/again"), ("b", "/home"), ("c", "/home"), ("d", "/home"),
-                     ("e", "/home")]
+    assert pages == [("a", "/first"), ("b", "/home"), ("c", "/home"), ("d", "/home"), ("e", "/home")]
     assert set(got.columns) == set(events.SILVER_EVENT_COLUMNS)
 
-    # Without copies beyond the horizon the stream equals the batch table.
-    inside = spark.read.parquet(f"{topic}/f0", f"{topic}/f1")
-    streamed_inside = got.where(F.col("first_msg_time") < F.lit(base + 24 * hour))
-    batch = events.silver_events(events.valid_events(inside))
+    batch = events.silver_events(events.valid_events(spark.read.parquet(f"{topic}/*")))
     cols = events.SILVER_EVENT_COLUMNS
-    assert _rows(streamed_inside.select(*cols)) == _rows(batch.select(*cols))
+    assert _rows(got.select(*cols)) == _rows(batch.select(*cols))
 
 
 def test_rows_landed_late_reach_the_next_day(spark, landing, tmp_path):
