@@ -54,7 +54,7 @@ def best_fit(lengths: np.ndarray, capacities: tuple[float, float, float], weight
 
 
 def pack(pieces: DataFrame, capacity: int, max_documents: int | None = None, max_attention: int | None = None,
-         weights: tuple[float, float, float] = (1.0, 0.0, 0.0), rule: str = "norm",
+         weights: tuple[float, float, float] = (1.0, 1.0, 1.0), rule: str = "norm",
          group_pieces: int = 20_000) -> DataFrame:
     """Put pieces into sequences of at most ``capacity`` tokens; adds ``sequence_id`` and ``offset``.
 

@@ -80,6 +80,21 @@ def test_every_capacity_holds(rule, weights):
         assert len(own) == 1 or (lengths[own].sum() <= 100 and len(own) <= 5 and (lengths[own] ** 2).sum() <= 3000)
 
 
+def test_packing_weighs_and_bounds_documents_and_attention(spark):
+    def packed(lengths, capacity, **limits):
+        sequences = defaultdict(list)
+        for r in packing.pack(spark.createDataFrame([(x,) for x in lengths], "length long"), capacity, **limits).collect():
+            sequences[r.sequence_id].append(r.length)
+        return sorted(sorted(x) for x in sequences.values())
+
+    # By tokens alone the last piece would go to the fuller sequence of 36 and 35, which has more attention to spare.
+    assert packed([70, 36, 35, 10], 100) == [[10, 70], [35, 36]]
+    lengths = [1 + i * 7 % 59 for i in range(300)]
+    sequences = packed(lengths, 100, max_documents=5, max_attention=3000)
+    assert sorted(x for s in sequences for x in s) == sorted(lengths)
+    assert all(len(s) == 1 or (sum(s) <= 100 and len(s) <= 5 and sum(x * x for x in s) <= 3000) for s in sequences)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(tokens.token_pieces(docs, FILE, 8), 8).collect() == []
