@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecart.llm import hamming, language_model, mixing, packing, quality, repeats, similarity, tokens, toxicity
+from lakecart.llm import bpe, hamming, language_model, mixing, packing, quality, repeats, similarity, tokens, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,8 +23,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.assess(_table(spark, folder, "documents"))
 
 
-def _tokenizer(tokenizer_dir: str | None) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer(tokenizer_dir: str | None, name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -70,3 +70,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How usual the word order of every document is in the corpus."""
     return language_model.backoff_scores(_table(spark, folder, "documents"))
+
+
+def encoded_words(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of the word-level token ids of every document and of the text that they decode to."""
+    found = bpe.encode_and_decode(_table(spark, folder, "documents"), _tokenizer(tokenizer_dir, "word_bpe_49k.json"))
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
