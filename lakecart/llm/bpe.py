@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from lakecart.llm.words import in_small_batches
 
-# Words that a task remembers; beyond this it starts afresh, so memory stays bounded.
-_REMEMBERED = 500_000
+# Pieces between spaces that a task remembers; beyond this it starts afresh, so memory stays bounded.
+_REMEMBERED = 1_000_000
 
-Merges = dict[tuple[int, int], tuple[int, int]]
+# By the two symbols of a pair (32 bits each): the rank of its merge and the new symbol (32 bits each).
+Merges = dict[int, int]
 
 
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
@@ -30,26 +31,27 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     n log n steps, however long it is.
     """
     n, get = len(symbols), merges.get
-    queue = [(*found, i) for i, found in enumerate(map(get, zip(symbols, symbols[1:]))) if found]
+    queue = [(found, i) for i, found in enumerate([get(a << 32 | b) for a, b in zip(symbols, symbols[1:])]) if found is not None]
     heapify(queue)
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     while queue:
-        rank, joined, at = heappop(queue)
+        merge, at = heappop(queue)
         right = after[at]
-        if right >= n or get((symbols[at], symbols[right])) != (rank, joined):
+        if right >= n or symbols[at] < 0 or get(symbols[at] << 32 | symbols[right]) != merge:
             continue
+        joined = merge & 0xFFFFFFFF
         symbols[at], symbols[right] = joined, -1
         right = after[at] = after[right]
         if right < n:
             before[right] = at
-            found = get((joined, symbols[right]))
-            if found:
-                heappush(queue, (*found, at))
+            merge = get(joined << 32 | symbols[right])
+            if merge is not None:
+                heappush(queue, (merge, at))
         left = before[at]
         if left >= 0:
-            found = get((symbols[left], joined))
-            if found:
-                heappush(queue, (*found, left))
+            merge = get(symbols[left] << 32 | joined)
+            if merge is not None:
+                heappush(queue, (merge, left))
     return [x for x in symbols if x >= 0]
 
 
@@ -88,7 +90,7 @@ class WordEncoder:
         self._merges: Merges = {}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self._merges[vocabulary[left], vocabulary[right]] = rank, vocabulary[left + right]
+            self._merges[vocabulary[left] << 32 | vocabulary[right]] = rank << 32 | vocabulary[left + right]
         # Printable bytes stand for themselves in the file, the others are numbered from 256.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         shown = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in printable)}
@@ -116,7 +118,17 @@ class WordEncoder:
 
     def decode(self, ids: list[int]) -> str:
         """The tokens of the ids, put together with spaces, as the vocabulary spells them."""
-        return " ".join(self._token[i] for i in ids)
+        return " ".join(map(self._token.__getitem__, ids))
+
+    def _piece(self, piece: str) -> tuple[str, str]:
+        words, found = self._words(piece), []
+        for word in words:
+            known = self._known.get(word)
+            if known is None:
+                ids = self.word_ids(word)
+                known = self._known[word] = " ".join(map(str, ids)), self.decode(ids)
+            found.append(known)
+        return found[0] if len(found) == 1 else (" ".join([x for x, _ in found]), " ".join([x for _, x in found]))
 
     def encode(self, text: str) -> tuple[str, str]:
         """The ids of a text as decimal numbers joined by spaces, and what they decode to."""
@@ -124,12 +136,15 @@ class WordEncoder:
             self._known.clear()
         known, found = self._known, []
         for part in self._cut.split(text) if self._cut else [text]:
-            words = [part] if part in self._special else self._words(part)
-            for word in set(words).difference(known):
-                ids = [self._special[word]] if word in self._special else self.word_ids(word)
-                known[word] = " ".join(map(str, ids)), self.decode(ids)
-            found += map(known.__getitem__, words)
-        return " ".join([x for x, _ in found]), " ".join([x for _, x in found])
+            # No word reaches over a space or newline, and no character is composed with one.
+            if part in self._special:
+                found.append((str(self._special[part]), part))
+                continue
+            pieces = (part.lower() if part.isascii() else part).replace("\n", " ").split(" ")
+            for piece in set(pieces).difference(known):
+                known[piece] = self._piece(piece)
+            found += map(known.__getitem__, pieces)
+        return " ".join([x for x, _ in found if x]), " ".join([x for _, x in found if x])
 
 
 @lru_cache(maxsize=2)

@@ -27,10 +27,11 @@ def expected(tokenizer, text):
 
 def plain_merges(symbols, merges):
     while True:
-        found = [(*merges[pair], i) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
+        found = [(merges[a << 32 | b], i) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if a << 32 | b in merges]
         if not found:
             return symbols
-        _, joined, at = min(found)
+        merge, at = min(found)
+        joined = merge % 2 ** 32
         symbols = [*symbols[:at], joined, *symbols[at + 2:]]
 
 
@@ -39,7 +40,7 @@ def test_merges_equal_a_plain_search():
     for _ in range(300):
         pairs = list({(draw.randint(0, 12), draw.randint(0, 12)) for _ in range(30)})
         draw.shuffle(pairs)
-        merges = {pair: (rank, 3 + rank % 10) for rank, pair in enumerate(pairs)}
+        merges = {a << 32 | b: rank << 32 | 3 + rank % 10 for rank, (a, b) in enumerate(pairs)}
         symbols = [draw.randint(0, 3) for _ in range(draw.randint(1, 40))]
         assert bpe.merge_symbols(list(symbols), merges) == plain_merges(symbols, merges)
 
