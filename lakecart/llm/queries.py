@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecart.llm import bpe, hamming, language_model, mixing, packing, quality, repeats, similarity, tokens, toxicity
+from lakecart.llm import alignment, bpe, hamming, language_model, mixing, packing, quality, repeats, similarity, tokens, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,10 @@ def encoded_words(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     """Digests of the word-level token ids of every document and of the text that they decode to."""
     found = bpe.encode_and_decode(_table(spark, folder, "documents"), _tokenizer(tokenizer_dir, "word_bpe_49k.json"))
     return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_vocabularies(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how common these links are in all."""
+    found = alignment.align_texts(_table(spark, folder, "documents"), _tokenizer(tokenizer_dir), _tokenizer(tokenizer_dir, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.rate_links(found.withColumn("groups_sha256", digest).drop("groups"))

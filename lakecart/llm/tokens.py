@@ -22,6 +22,10 @@ _WHITE = r"\t-\r \x85\xa0  -     　"
 _PRE_TOKEN = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 _BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A longer run of white space would overflow the stack of tiktoken's pattern search.
+LONGEST_SPACE = 10_000
+_LONG_SPACE = re.compile(f"[{_WHITE}]{{{LONGEST_SPACE}}}")
+
 # Pre-tokens that a task remembers; beyond this it starts afresh, so memory stays bounded.
 _REMEMBERED = 400_000
 
@@ -30,8 +34,8 @@ class Encoder:
     """Token ids by a tokenizer file.
 
     A plain byte-level BPE file is run by ``tiktoken``, which gives the same ids several times faster. Texts
-    with one of the file's added tokens in them, and all texts of other kinds of files, go through
-    ``tokenizers``.
+    with one of the file's added tokens or a very long run of white space in them, and all texts of other kinds
+    of files, go through ``tokenizers``.
     """
 
     def __init__(self, definition: str):
@@ -46,11 +50,12 @@ class Encoder:
         split = spec.get("pre_tokenizer") or {}
         plain = (spec["model"]["type"] == "BPE" and split.get("type") == "ByteLevel" and not spec.get("normalizer")
                  and split.get("use_regex", True) and not split.get("add_prefix_space"))
-        self._fast = _by_ranks(spec["model"]["vocab"], {x["content"] for x in spec.get("added_tokens") or []}) if plain else None
+        self._fast = by_ranks(spec["model"]["vocab"], {x["content"] for x in spec.get("added_tokens") or []}) if plain else None
         self._counts: dict[str, int] = {}
 
     def _whole(self, text: str) -> bool:
-        return self._fast is None or bool(self._added and self._added.search(text))
+        return (self._fast is None or bool(self._added and self._added.search(text))
+                or len(text) >= LONGEST_SPACE and _LONG_SPACE.search(text) is not None)
 
     def ids(self, text: str) -> list[int]:
         if self._whole(text):
@@ -75,7 +80,7 @@ class Encoder:
                 for text, w, own in zip(texts, whole, parts)]
 
 
-def _by_ranks(vocabulary: dict[str, int], skip: set[str]):
+def by_ranks(vocabulary: dict[str, int], skip: set[str]):
     """The same vocabulary for ``tiktoken``: tokens as bytes, merged in the order of their ids."""
     import tiktoken
 
