@@ -6,6 +6,7 @@ import json
 import re
 import sys
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -22,6 +23,9 @@ _REMEMBERED = 1_000_000
 # By the two symbols of a pair (32 bits each): the rank of its merge and the new symbol (32 bits each).
 Merges = dict[int, int]
 
+# No character before it can be missing from Python's tables.
+_FIRST_UNASSIGNED = "\u0378"
+
 
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     """Join neighbouring symbols, lowest rank first and leftmost among equals, until no merge is left.
@@ -33,7 +37,7 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     n, get = len(symbols), merges.get
     queue = [(found, i) for i, found in enumerate([get(a << 32 | b) for a, b in zip(symbols, symbols[1:])]) if found is not None]
     heapify(queue)
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
     while queue:
         merge, at = heappop(queue)
         right = after[at]
@@ -67,6 +71,18 @@ def _unassigned() -> re.Pattern:
     return re.compile("[" + "".join(f"{re.escape(chr(a))}-{re.escape(chr(b))}" for a, b in runs) + "]")
 
 
+class _Known(dict[str, tuple[str, str]]):
+    """Ids and tokens by piece of text, found when first asked for."""
+
+    def __init__(self, find: Callable[[str], tuple[str, str]]):
+        super().__init__()
+        self._find = find
+
+    def __missing__(self, piece: str) -> tuple[str, str]:
+        found = self[piece] = self._find(piece)
+        return found
+
+
 class WordEncoder:
     """Ids and tokens of texts by a ``.json`` file of the ``tokenizers`` library.
 
@@ -95,16 +111,16 @@ class WordEncoder:
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         shown = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in printable)}
         self._inside = [vocabulary[shown[b]] for b in range(256)]
-        self._last = [vocabulary[shown[b] + end] for b in range(256)]
+        self._ending = {vocabulary[x]: vocabulary[x + end] for x in shown.values()}
         # Special tokens are found in the text as it is, before anything else.
         self._special = {x["content"]: x["id"] for x in spec.get("added_tokens") or []}
         self._token |= {i: x for x, i in self._special.items()}
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")") if self._special else None
-        self._known: dict[str, tuple[str, str]] = {}
+        self._known = _Known(self._piece)
 
     def _words(self, text: str) -> list[str]:
         if not text.isascii():
-            if _unassigned().search(text):
+            if max(text) >= _FIRST_UNASSIGNED and _unassigned().search(text):
                 text = self._library.normalizer.normalize_str(text)
                 return [text[a:b] for _, (a, b) in self._library.pre_tokenizer.pre_tokenize_str(text)]
             # A capital sigma becomes the same letter everywhere, also at the end of a word.
@@ -113,8 +129,9 @@ class WordEncoder:
 
     def word_ids(self, word: str) -> list[int]:
         """The ids of one word, which is not empty."""
-        data = word.encode()
-        return merge_symbols([*(self._inside[b] for b in data[:-1]), self._last[data[-1]]], self._merges)
+        symbols = [*map(self._inside.__getitem__, word.encode())]
+        symbols[-1] = self._ending[symbols[-1]]
+        return merge_symbols(symbols, self._merges)
 
     def decode(self, ids: list[int]) -> str:
         """The tokens of the ids, put together with spaces, as the vocabulary spells them."""
@@ -141,8 +158,6 @@ class WordEncoder:
                 found.append((str(self._special[part]), part))
                 continue
             pieces = (part.lower() if part.isascii() else part).replace("\n", " ").split(" ")
-            for piece in set(pieces).difference(known):
-                known[piece] = self._piece(piece)
             found += map(known.__getitem__, pieces)
         return " ".join([x for x, _ in found if x]), " ".join([x for _, x in found if x])
 
