@@ -65,13 +65,21 @@ def silver_orders(landed: DataFrame, run_ts=None) -> DataFrame:
     return type_orders(latest_orders(landed), run_ts)
 
 
+def order_status(landed: Column) -> Column:
+    """The status in lower case, or 'unknown' for any that is not a known one."""
+    status = F.lower(landed)
+    return F.when(status.isin(*VALID_STATUSES), status).otherwise(F.lit(UNKNOWN))
+
+
+def order_net_amount(total: Column, discount: Column) -> Column:
+    return (total - F.coalesce(discount, F.lit(0).cast("decimal(10,2)"))).cast("decimal(13,2)")
+
+
 def type_orders(latest: DataFrame, run_ts=None) -> DataFrame:
     """Type and normalise the newest landed version of each order."""
-    status = F.lower(F.col("status"))
     created = parse_extract_ts("created_at")
-    net = (F.col("total_amount") - F.coalesce(F.col("discount_amount"), F.lit(0).cast("decimal(10,2)")))
     return (latest
-            .withColumn("status", F.when(status.isin(*VALID_STATUSES), status).otherwise(F.lit(UNKNOWN)))
+            .withColumn("status", order_status(F.col("status")))
             .withColumn("discount_amount", F.coalesce("discount_amount", F.lit(0).cast("decimal(10,2)")))
             .withColumn("shipping_cost", F.coalesce("shipping_cost", F.lit(0).cast("decimal(8,2)")))
             .withColumn("payment_method", F.coalesce("payment_method", F.lit(UNKNOWN)))
@@ -82,7 +90,7 @@ def type_orders(latest: DataFrame, run_ts=None) -> DataFrame:
             .withColumn("order_year", F.year("order_date"))
             .withColumn("order_month", F.month("order_date"))
             .withColumn("order_week", F.weekofyear("order_date"))
-            .withColumn("net_amount", net.cast("decimal(13,2)"))
+            .withColumn("net_amount", order_net_amount(F.col("total_amount"), F.col("discount_amount")))
             .withColumn("is_high_value", F.col("net_amount") > F.lit(200))
             .withColumn("_processed_at", run_time(run_ts))
             .withColumn("_source", F.lit(ORDERS_SOURCE))
@@ -174,6 +182,24 @@ LATEST_PICKS = {
 }
 
 
+def cleanable_rows(orders: DataFrame, users: DataFrame, products: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """How many rows cleaning has to keep of each entity and landing day, from the landed columns alone.
+
+    Stated apart from the cleaning rules, so that :func:`cleaning_row_audit` can be held against it: distinct keys of rows
+    that name what they must (an order its user, a user an email, a line its order), and products with a price.
+    """
+    needs = {"orders": (orders, "order_id", "order_id IS NOT NULL AND user_id IS NOT NULL"),
+             "users": (users, "user_id", "user_id IS NOT NULL AND email IS NOT NULL"),
+             "products": (products, "product_id", "product_id IS NOT NULL AND price > 0"),
+             "order_lines": (order_lines, "item_id", "item_id IS NOT NULL AND order_id IS NOT NULL")}
+    out = None
+    for entity, (landed, key, condition) in needs.items():
+        kept = landed.groupBy("batch_date").agg(F.expr(f"count(DISTINCT {key}) FILTER (WHERE {condition})").alias("kept_rows"))
+        part = kept.select(F.lit(entity).alias("entity"), "batch_date", "kept_rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def cleaning_row_audit(orders: DataFrame, users: DataFrame, products: DataFrame,
                        order_lines: DataFrame) -> DataFrame:
     """Raw, kept and dropped row counts per entity and landing day.

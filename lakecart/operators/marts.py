@@ -6,7 +6,7 @@ the customer mart keeps every user, buyers or not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecart.functions.rounding import round_ratio_half_up
@@ -129,3 +129,28 @@ def mart_product_performance(stg_products: DataFrame, product_metrics: DataFrame
                     "margin_pct", "stock_qty", "is_active", "total_units_sold", "total_revenue",
                     "total_orders", "total_unique_buyers", "avg_selling_price", "total_gross_profit",
                     "performance_tier"))
+
+
+def mart_cohort_value(fct_orders: DataFrame, stg_users: DataFrame, as_of) -> DataFrame:
+    """What each signup cohort has spent by month since signup, up to the month of the day before ``as_of``.
+
+    Every cohort has a row for each month, with or without orders. Orders are first summed per cohort and month, so what
+    follows handles a few thousand rows however many orders there are.
+    """
+    last = F.trunc(F.date_sub(F.lit(as_of).cast("date"), 1), "month")
+    start = F.try_to_date(F.concat("cohort_month", F.lit("-01")), "yyyy-MM-dd")
+    months = F.months_between(F.trunc("order_date", "month"), start).cast("int")
+    spent = (fct_orders.where((F.col("status") == COMPLETED) & (F.col("order_date") < F.lit(as_of).cast("date")))
+             .select("cohort_month", months.alias("months_since_signup"), "net_amount")
+             .groupBy("cohort_month", "months_since_signup")
+             .agg(F.count(F.lit(1)).alias("orders"), decimal_sum("net_amount").alias("revenue")))
+    cohorts = stg_users.where("cohort_month IS NOT NULL").groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users")).where(start <= last)
+    grid = cohorts.withColumn("months_since_signup", F.explode(F.sequence(F.lit(0), F.months_between(last, start).cast("int"))))
+    so_far = Window.partitionBy("cohort_month").orderBy("months_since_signup").rowsBetween(Window.unboundedPreceding, 0)
+    none = F.lit(0).cast("decimal(38,2)")
+    return (grid.join(spent, ["cohort_month", "months_since_signup"], "left")
+            .withColumn("orders", F.coalesce("orders", F.lit(0).cast("long")))
+            .withColumn("revenue", F.coalesce("revenue", none))
+            .withColumn("cumulative_revenue", F.sum("revenue").over(so_far).cast("decimal(38,2)"))
+            .select("cohort_month", "months_since_signup", "cohort_users", "orders", "revenue", "cumulative_revenue",
+                    (F.col("cumulative_revenue").cast("double") / F.col("cohort_users")).alias("cumulative_revenue_per_user")))

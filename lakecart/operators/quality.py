@@ -46,17 +46,25 @@ class Check:
             return rows.cast("double")
         if self.kind == "unique":
             return (rows - F.count_distinct(F.struct(c))).cast("double")
+        if self.kind == "null_rate":
+            return F.count_if(c.isNull()).cast("double") / F.greatest(rows, F.lit(1)).cast("double") * 100.0
+        fails = self.fails()
+        if fails is None:
+            raise ValueError(f"unknown check kind {self.kind!r}")
+        return F.count_if(fails).cast("double")
+
+    def fails(self) -> Column | None:
+        """Whether a single row breaks the check; None when only the whole table can."""
+        c = F.col(self.column) if self.column else None
         if self.kind == "not_null":
-            return F.count_if(c.isNull()).cast("double")
+            return c.isNull()
         if self.kind == "positive":
-            return F.count_if(c.try_cast("double") <= 0).cast("double")
+            return c.try_cast("double") <= 0
         if self.kind == "accepted_values":
-            return F.count_if(~F.coalesce(c.isin(*self.values), F.lit(False))).cast("double")
-        if self.kind == "null_rate":
-            return F.count_if(c.isNull()).cast("double") / F.greatest(rows, F.lit(1)).cast("double") * 100.0
+            return ~F.coalesce(c.isin(*self.values), F.lit(False))
         if self.kind == "not_future":
-            return F.count_if(F.to_date(c) > F.lit(self.as_of).cast("date")).cast("double")
-        raise ValueError(f"unknown check kind {self.kind!r}")
+            return F.to_date(c) > F.lit(self.as_of).cast("date")
+        return None
 
     def passed(self, observed: Column) -> Column:
         if self.kind == "not_empty":

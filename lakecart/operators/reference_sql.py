@@ -222,6 +222,23 @@ def trailing(as_of: str = AS_OF) -> str:
     return f"date >= {as_of} - INTERVAL 30 DAY"
 
 
+# The newest version of each order after every landing day on which the order landed, each landing's days looked at anew.
+RESTATED_CTE = f"""days AS (SELECT DISTINCT batch_date AS day FROM shop_orders),
+versions AS (SELECT *, {extract_ts('updated_at')} AS _u, {extract_ts('created_at')} AS _c FROM shop_orders
+  WHERE order_id IS NOT NULL AND user_id IS NOT NULL),
+states AS (SELECT day, order_id, lower(status) AS status, CAST(_c AS DATE) AS order_date,
+    coalesce(total_amount - coalesce(discount_amount, 0), 0) AS net
+  FROM (SELECT DISTINCT order_id, batch_date AS day FROM versions) JOIN versions USING (order_id) WHERE batch_date <= day
+  QUALIFY row_number() OVER (PARTITION BY order_id, day ORDER BY _u DESC NULLS LAST, _c DESC NULLS LAST, batch_date DESC,
+                                                             {_desc(ORDER_TIES)}) = 1),
+lives AS (SELECT *, lead(day) OVER (PARTITION BY order_id ORDER BY day) AS until FROM states),
+figures AS (SELECT d.day, o.order_date, count(*) FILTER (WHERE status = 'completed') AS orders,
+    coalesce(sum(net) FILTER (WHERE status = 'completed'), 0) AS revenue
+  FROM days d JOIN lives o ON o.day <= d.day AND (o.until IS NULL OR o.until > d.day)
+  WHERE order_date IS NOT NULL GROUP BY ALL),
+filled AS (SELECT d.day, o.order_date, coalesce(f.orders, 0) AS orders, coalesce(f.revenue, 0) AS revenue
+  FROM days d CROSS JOIN (SELECT DISTINCT order_date FROM figures) o LEFT JOIN figures f ON f.day = d.day AND f.order_date = o.order_date)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "silver_orders": with_base("SELECT * FROM silver_orders"),
     "silver_users": with_base("SELECT * FROM silver_users"),
@@ -249,6 +266,54 @@ SELECT user_id, count(*) AS total_orders, CAST(sum(net_amount) AS DECIMAL(38,2))
   CAST(datediff('day', min(order_date), max(order_date)) AS INTEGER) AS days_as_customer,
   count(*) > 1 AS is_repeat_customer
 FROM silver_orders WHERE status = 'completed' GROUP BY user_id"""),
+    "revenue_restatements": f"""WITH {RESTATED_CTE}
+SELECT order_date, day AS batch_date, CAST(lag(orders, 1, 0) OVER w AS BIGINT) AS orders_before, CAST(orders AS BIGINT) AS orders_after,
+  CAST(lag(revenue, 1, 0) OVER w AS DECIMAL(38,2)) AS revenue_before, CAST(revenue AS DECIMAL(38,2)) AS revenue_after
+FROM filled WINDOW w AS (PARTITION BY order_date ORDER BY day)
+QUALIFY orders_before <> orders_after OR revenue_before <> revenue_after""",
+    "products_bought_together": with_base("""
+, items AS (SELECT DISTINCT order_id, product_id FROM silver_order_lines
+  WHERE order_id IN (SELECT order_id FROM silver_orders WHERE status = 'completed')
+    AND product_id IN (SELECT product_id FROM silver_products)),
+bought AS (SELECT product_id, count(*) AS n FROM items GROUP BY 1)
+SELECT a.product_id, CAST(row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id) AS INTEGER) AS rank,
+  b.product_id AS other_product_id, count(*) AS orders_together, count(*) / any_value(n) AS share_of_orders
+FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id <> b.product_id JOIN bought ON bought.product_id = a.product_id
+GROUP BY a.product_id, b.product_id QUALIFY rank <= 10"""),
+    "dim_users_history": f"""WITH versions AS (
+  SELECT user_id, lower(trim(email, ' ')) AS email, {initcap("trim(full_name, ' ')")} AS full_name, upper(trim(country, ' ')) AS country,
+    city, is_active, batch_date, coalesce({extract_ts('updated_at')}, {extract_ts('created_at')}) AS valid_from FROM shop_users),
+counted AS (SELECT * FROM versions WHERE user_id IS NOT NULL AND email IS NOT NULL AND valid_from IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, valid_from
+                             ORDER BY {_desc('batch_date, email, full_name, country, city, is_active')}) = 1),
+changed AS (SELECT * FROM counted WINDOW w AS (PARTITION BY user_id ORDER BY valid_from)
+  QUALIFY row_number() OVER w = 1 OR email IS DISTINCT FROM lag(email) OVER w
+    OR full_name IS DISTINCT FROM lag(full_name) OVER w OR country IS DISTINCT FROM lag(country) OVER w
+    OR city IS DISTINCT FROM lag(city) OVER w OR is_active IS DISTINCT FROM lag(is_active) OVER w)
+SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS version, email, full_name, country, city, is_active, valid_from,
+  lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
+FROM changed WINDOW w AS (PARTITION BY user_id ORDER BY valid_from)""",
+    "mart_cohort_value": with_base(f"""
+, cohorts AS (SELECT cohort_month, CAST(cohort_month || '-01' AS DATE) AS start, count(*) AS cohort_users FROM stg_users
+  WHERE cohort_month IS NOT NULL GROUP BY ALL),
+grid AS (SELECT *, unnest(range(0, datediff('month', start, {AS_OF} - 1) + 1)) AS m FROM cohorts WHERE start < {AS_OF}),
+spent AS (SELECT cohort_month, datediff('month', CAST(cohort_month || '-01' AS DATE), order_date) AS m, count(*) AS orders, sum(net_amount) AS revenue
+  FROM mart_fct_orders WHERE status = 'completed' AND order_date < {AS_OF} AND cohort_month IS NOT NULL GROUP BY ALL)
+SELECT cohort_month, CAST(m AS INTEGER) AS months_since_signup, cohort_users, coalesce(orders, 0) AS orders,
+  CAST(coalesce(revenue, 0) AS DECIMAL(38,2)) AS revenue, CAST(sum(coalesce(revenue, 0)) OVER w AS DECIMAL(38,2)) AS cumulative_revenue,
+  CAST(sum(coalesce(revenue, 0)) OVER w AS DOUBLE) / cohort_users AS cumulative_revenue_per_user
+FROM grid LEFT JOIN spent USING (cohort_month, m) WINDOW w AS (PARTITION BY cohort_month ORDER BY m)""", MART_FCT_CTE),
+    "quality_quarantine": with_base(f"""
+SELECT 'orders' AS entity, order_id AS record_id, 'net_amount_positive' AS check_name, CAST(net_amount AS VARCHAR) AS failed_value
+FROM silver_orders WHERE net_amount <= 0
+UNION ALL SELECT 'orders', order_id, 'order_date_not_future', CAST(order_date AS VARCHAR) FROM silver_orders WHERE order_date > {AS_OF}
+UNION ALL SELECT 'users', user_id, 'email_unique', email FROM silver_users
+  WHERE email IN (SELECT email FROM silver_users GROUP BY 1 HAVING count(*) > 1)"""),
+    "cleaning_row_audit_reference": """
+SELECT 'orders' AS entity, batch_date, count(DISTINCT order_id) FILTER (WHERE user_id IS NOT NULL) AS kept_rows FROM shop_orders GROUP BY ALL
+UNION ALL SELECT 'users', batch_date, count(DISTINCT user_id) FILTER (WHERE email IS NOT NULL) FROM shop_users GROUP BY ALL
+UNION ALL SELECT 'products', batch_date, count(DISTINCT product_id) FILTER (WHERE price > 0) FROM shop_products GROUP BY ALL
+UNION ALL SELECT 'order_lines', batch_date, count(DISTINCT item_id) FILTER (WHERE order_id IS NOT NULL) FROM order_lines GROUP BY ALL""",
     "mart_fct_orders": with_base("SELECT * FROM mart_fct_orders", MART_FCT_CTE),
     "mart_revenue_daily": with_base(f"""
 SELECT order_date, order_year, order_month, shipping_country AS country, count(*) AS total_orders,

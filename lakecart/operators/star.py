@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecart.functions.keys import assign_surrogate_keys
+from lakecart.functions.timeparse import parse_extract_ts
+from lakecart.operators.clean import strip_spaces
 
 CALENDAR_START = dt.date(2020, 1, 1)
 CALENDAR_END = dt.date(2026, 12, 31)
@@ -79,6 +81,30 @@ def dim_users(stg_users: DataFrame, previous: DataFrame | None = None, run_ts=No
     return _type1_dimension(current, "user_id", "user_key", DIM_USER_COLUMNS, previous, run_ts)
 
 
+def dim_users_history(landed_users: DataFrame) -> DataFrame:
+    """User dimension with history: one row per period in which a user's attributes stayed the same.
+
+    A landed version takes effect when the user was updated, or else created. Versions are first reduced to one per user and
+    instant, so repeated landings and their order don't matter; then only those that change an attribute start a
+    period. It lasts until the next one, without gap or overlap. Versions without a user id, an email or a
+    time are left out.
+    """
+    attributes = ["email", "full_name", "country", "city", "is_active"]
+    versions = landed_users.select(
+        "user_id", F.lower(strip_spaces(F.col("email"))).alias("email"), F.initcap(strip_spaces(F.col("full_name"))).alias("full_name"),
+        F.upper(strip_spaces(F.col("country"))).alias("country"), "city", "is_active", "batch_date",
+        F.coalesce(parse_extract_ts("updated_at"), parse_extract_ts("created_at")).alias("valid_from"))
+    versions = versions.where("user_id IS NOT NULL AND email IS NOT NULL AND valid_from IS NOT NULL")
+    # NULL counts as the lowest value here.
+    at_once = versions.groupBy("user_id", "valid_from").agg(F.max(F.struct("batch_date", *attributes)).alias("row"))
+    by_time = Window.partitionBy("user_id").orderBy("valid_from")
+    row = at_once.select("user_id", "valid_from", F.struct(*[F.col(f"row.{x}") for x in attributes]).alias("row"))
+    changed = row.withColumn("before", F.lag("row").over(by_time)).where(~F.col("row").eqNullSafe(F.col("before")))
+    return changed.select(
+        "user_id", F.row_number().over(by_time).alias("version"), "row.*", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to").isNull())
+
+
 def dim_products(stg_products: DataFrame, previous: DataFrame | None = None, run_ts=None) -> DataFrame:
     """Type-1 product dimension keyed by ``product_key`` (no stock level)."""
     current = stg_products.select(*[c for c in DIM_PRODUCT_COLUMNS if c not in ("product_key", "_loaded_at")])

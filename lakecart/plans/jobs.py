@@ -3,6 +3,8 @@
 * :func:`daily_extract` lands one day's changes of the source as JSON Lines.
 * :func:`daily_batch` runs one day end to end: extract, clean, quality gate,
   gold, star schema, marts, model tests and reports, keeping a run record.
+* :func:`publish_without_failing_rows` publishes a day whose gate failed, with
+  the offending rows set aside.
 * :func:`backfill` runs the daily batch over a range of days in order and
   resumes at the first day without a run record.
 * :func:`warehouse_staging_load` and :func:`load_table` replace warehouse
@@ -33,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecart.operators import extract as extract_ops
-from lakecart.operators import clean, quality, reports, staging
+from lakecart.operators import clean, quality, quarantine, reports, staging
 from lakecart.operators.clean import (SILVER_LINE_COLUMNS, SILVER_ORDER_COLUMNS,
                                       SILVER_PRODUCT_COLUMNS, SILVER_USER_COLUMNS)
 from lakecart.plans.layers import Layers
@@ -282,10 +284,7 @@ def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
     message = ""
     ok = gate_passed
     if gate_passed:
-        for name in GATED_DATASETS:
-            version, n = lake.publish_version(getattr(layers, name), state.table_root(name),
-                                              PARTITIONS.get(name), label)
-            record.append((name, True, n, version))
+        record += _publish_gated(state, layers, label)
         tests = quality.model_test_results(layers.stg_orders, layers.stg_users, layers.stg_products)
         failed_tests = [f"{r.model}.{r.column_name}:{r.test}" for r in tests.collect() if not r.passed]
         if failed_tests:
@@ -310,6 +309,59 @@ def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
     return RunResult(day, ok, gate_passed, datasets, check_df, message)
 
 
+def _publish_gated(state: Lake, layers: Layers, label: str) -> list[tuple[str, bool, int, str]]:
+    """Write gold, the star schema and the marts; their rows of the run record."""
+    record = []
+    for name in GATED_DATASETS:
+        version, n = lake.publish_version(getattr(layers, name), state.table_root(name), PARTITIONS.get(name), label)
+        record.append((name, True, n, version))
+        layers.__dict__[name] = state.spark.read.parquet(version).select(*getattr(layers, name).columns)
+    return record
+
+
+def publish_without_failing_rows(spark: SparkSession, landing_root: str, lake_root: str, day, run_ts=None,
+                                 state: Lake | None = None) -> RunResult:
+    """Get a day published whose quality gate failed.
+
+    The orders and users that break a check are written to the lake's ``quarantine`` table with their reasons, and the rest of
+    silver to ``cleared_orders`` and ``cleared_users``. The checks run again on the rest; only when all pass are gold, the
+    star schema and the marts built from it, with new surrogate keys. The silver tables stay as they were. A day
+    that was never run is run first. A day whose gated datasets are already written is left as it is.
+    """
+    day = _date(day)
+    label, as_of = day.isoformat(), day + dt.timedelta(days=1)
+    state = state or Lake(spark, lake_root)
+    if not state.record(day):
+        daily_batch(spark, landing_root, lake_root, day, run_extract=False, export_reports=False, run_ts=run_ts, state=state)
+    record = {row["dataset"]: row for row in state.record(day)}
+    checks = lake.read_current(spark, f"{state.record_root(day)}/checks")
+    if not all(record[name]["written"] for name in GATED_DATASETS):
+        layers = Layers(spark, landing_root, upto=day, as_of=as_of, run_ts=run_ts)
+        for name in SILVER_DATASETS:
+            layers.__dict__[name] = spark.read.parquet(record[name]["version"]).select(*SELECTED[name])
+        found = quarantine.quality_quarantine(layers.silver_orders, layers.silver_users, as_of)
+        version, n = lake.publish_version(found, state.table_root("quarantine"), label=label)
+        record["quarantine"] = {"dataset": "quarantine", "written": True, "rows": n, "version": version}
+        found = spark.read.parquet(version)
+        for name, silver, entity, key in (("cleared_orders", "silver_orders", "orders", "order_id"),
+                                          ("cleared_users", "silver_users", "users", "user_id")):
+            rest = quarantine.without(getattr(layers, silver), entity, key, found)
+            version, n = lake.publish_version(rest, state.table_root(name), label=label)
+            record[name] = {"dataset": name, "written": True, "rows": n, "version": version}
+            layers.__dict__[silver] = spark.read.parquet(version)
+        results = all_quality_checks(layers)
+        checks = spark.createDataFrame([r.asDict() for r in results.collect()], results.schema)
+        if checks.where("NOT passed").isEmpty():
+            for name, written, n, version in _publish_gated(state, layers, label):
+                record[name] = {"dataset": name, "written": written, "rows": n, "version": version}
+        lake.publish_version(checks, f"{state.record_root(day)}/checks", label=label)
+        lake.publish_version(spark.createDataFrame(list(record.values()), RECORD_SCHEMA), state.record_root(day), label=label)
+        _register(state, day)
+    passed = all(record[name]["written"] for name in GATED_DATASETS)
+    datasets = spark.createDataFrame([(name, record[name]["written"], record[name]["rows"]) for name in GATED_DATASETS], DATASET_RESULT)
+    return RunResult(day, passed, passed, datasets, checks)
+
+
 def _register(state: Lake, day) -> None:
     """Expose what ``day`` wrote by table name in the session catalog, if it is the latest completed day."""
     if state.completed_days()[-1:] != [day]:
@@ -492,6 +544,11 @@ def daily_batch_run(spark: SparkSession, root: str, day=DEFAULT_RUN_DAY) -> Data
     return daily_batch(spark, root, scratch_dir(spark, "daily"), day).datasets
 
 
+def quarantine_publish_run(spark: SparkSession, root: str, day=DEFAULT_RUN_DAY) -> DataFrame:
+    """One day published without the rows that fail its quality gate; rows per gated dataset."""
+    return publish_without_failing_rows(spark, root, scratch_dir(spark, "quarantine"), day).datasets
+
+
 def days_backfill(spark: SparkSession, root: str, start=dt.date(2025, 12, 1),
                   end=dt.date(2025, 12, 31)) -> DataFrame:
     """The daily batch over a range of days, in order, on one lake."""

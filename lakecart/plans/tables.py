@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecart.functions.dedup import first_per_key
-from lakecart.operators import clean, events, extract, merge, quality, reports, staging
+from lakecart.operators import baskets, clean, events, extract, marts, merge, quality, quarantine, reports, restatements, staging, star
 from lakecart.plans.layers import DEFAULT_AS_OF, Layers
 from lakecart.sources.landing import Landing
 
@@ -59,6 +59,12 @@ def cleaning_row_audit(spark: SparkSession, root: str) -> DataFrame:
     return clean.cleaning_row_audit(land.orders(), land.users(), land.products(), land.order_lines())
 
 
+def cleaning_row_audit_reference(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that cleaning has to keep, per entity and landing day, stated without the cleaning rules."""
+    land = Landing(spark, root)
+    return clean.cleanable_rows(land.orders(), land.users(), land.products(), land.order_lines())
+
+
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse's typed order model."""
     return _layers(spark, root).stg_orders
@@ -96,8 +102,24 @@ def gold_user_order_summary(spark: SparkSession, root: str) -> DataFrame:
     return _layers(spark, root).gold_user_order_summary
 
 
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Per order day, each landing day that changed its completed revenue."""
+    return restatements.revenue_restatements(Landing(spark, root).orders())
+
+
+def products_bought_together(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every product the ``k`` products most often in the same completed order."""
+    layers = _layers(spark, root)
+    return baskets.products_bought_together(layers.silver_orders, layers.silver_order_lines, layers.silver_products, k)
+
+
 # ---- star schema, views and marts ---------------------------------------
 
+def dim_users_history(spark: SparkSession, root: str) -> DataFrame:
+    """User dimension with one row per period of equal attributes."""
+    return star.dim_users_history(Landing(spark, root).users())
+
+
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
     """Type-1 user dimension with surrogate keys."""
     return _layers(spark, root).dim_users
@@ -153,6 +175,12 @@ def mart_product_performance(spark: SparkSession, root: str) -> DataFrame:
     return _layers(spark, root).mart_product_performance
 
 
+def mart_cohort_value(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Spending of each signup cohort by month since signup."""
+    layers = _layers(spark, root, as_of)
+    return marts.mart_cohort_value(layers.mart_fct_orders, layers.stg_users, layers.as_of)
+
+
 # ---- reports ------------------------------------------------------------
 
 def report_revenue_30d(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -202,6 +230,12 @@ def quality_gate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFra
     return quality.quality_gate(all_quality_checks(_layers(spark, root, as_of)))
 
 
+def quality_quarantine(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The silver orders and users that make the quality gate fail, with the check that each breaks."""
+    layers = _layers(spark, root, as_of)
+    return quarantine.quality_quarantine(layers.silver_orders, layers.silver_users, layers.as_of)
+
+
 def model_test_results(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
     return quality.model_test_results(layers.stg_orders, layers.stg_users, layers.stg_products)

@@ -5,6 +5,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakecart.functions.dedup import latest_per_key
@@ -14,6 +15,7 @@ from lakecart.functions.text import normalize_text
 from lakecart.functions.topk import top_k_per_group
 from lakecart.operators import clean, events, merge, quality, staging, star
 from lakecart.operators.marts import customer_segment_label, performance_tier, week_label
+from lakecart.plans import tables
 
 ORDER_SCHEMA = ("order_id string, user_id string, status string, total_amount decimal(12,2), "
                 "discount_amount decimal(10,2), shipping_cost decimal(8,2), payment_method string, "
@@ -295,3 +297,11 @@ def test_only_whole_json_objects_are_valid_messages(spark):
     rows = spark.createDataFrame([(v,) for v in values] + [(None,)], "msg_value string")
     got = {r.msg_value: r.is_valid for r in events.decode_messages(rows).collect()}
     assert got == values | {None: False}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_cleaning_keeps_the_rows_it_has_to(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    audit = tables.cleaning_row_audit(spark, root).select("entity", "batch_date", "kept_rows")
+    expected = tables.cleaning_row_audit_reference(spark, root)
+    assert sorted(map(tuple, audit.collect())) == sorted(map(tuple, expected.collect()))
