@@ -42,7 +42,8 @@ from lakecart.plans.layers import Layers
 from lakecart.plans.tables import Source, all_quality_checks
 from lakecart.session import scratch_dir
 from lakecart.sources import lake
-from lakecart.sources.landing import LANDED_ORDER_LINES, LANDED_ORDERS, LANDED_PRODUCTS, LANDED_USERS
+from lakecart.sources.landing import (LANDED_ORDER_LINES, LANDED_ORDERS, LANDED_PRODUCTS, LANDED_USERS, ORDER_FILE_SCHEMA,
+                                      PRODUCT_FILE_SCHEMA, read_inferred_files, read_typed_files)
 
 log = logging.getLogger(__name__)
 
@@ -184,6 +185,39 @@ def full_extract(spark: SparkSession, source: Source, landing_zone: str, table:
     return lake.write_json_lines_by_day(snapshot, f"{landing_zone.rstrip('/')}/{table}", day)
 
 
+def land_all_orders(source: Source, zone: str) -> int:
+    """Land the order extract of every day as JSON Lines; rows landed."""
+    return lake.write_json_lines_of_days(extract_ops.extract_orders_by_day(source.orders, source.users), zone, "extract_day")
+
+
+def land_all_products(source: Source, zone: str) -> int:
+    """Land the product extract of every day as JSON Lines; rows landed."""
+    return lake.write_json_lines_of_days(extract_ops.extract_products_by_day(source.products), zone, "extract_day")
+
+
+def silver_orders_from_files(spark: SparkSession, zone: str, target: str, days=None, run_ts=None) -> DataFrame:
+    """Clean landed order files, of all ``days`` or some, into the silver table at ``target``.
+
+    Only the order dates that the files hold are replaced, so cleaning day after day and all at once give the same table.
+    """
+    landed = read_typed_files(spark, zone, ORDER_FILE_SCHEMA)
+    if days is not None:
+        landed = landed.where(F.col("batch_date").isin([_date(day) for day in days]))
+    landed, read = lake.counted(landed, "landed_orders")
+    with lake.spread_partitions(spark):
+        kept = lake.write_partitioned(clean.silver_orders(landed, run_ts), target, PARTITIONS["silver_orders"])
+    raw = lake.observed_rows(read)
+    log.info("silver orders: %d rows read, %d kept, %d dropped", raw, kept, raw - kept)
+    return spark.read.parquet(target).select(*SILVER_ORDER_COLUMNS)
+
+
+def silver_products_from_files(spark: SparkSession, zone: str, table_root: str, run_ts=None) -> DataFrame:
+    """Clean all landed product files into a new snapshot of the silver table."""
+    landed = read_inferred_files(spark, zone, PRODUCT_FILE_SCHEMA)
+    version, _ = lake.publish_version(clean.silver_products(landed, run_ts), table_root)
+    return spark.read.parquet(version)
+
+
 # ---- the daily batch ----------------------------------------------------
 
 @dataclass
@@ -538,6 +572,20 @@ def daily_extract_run(spark: SparkSession, root: str, day=DEFAULT_EXTRACT_DAY,
     return daily_extract(spark, Source(spark, root), f"{out}/landing", day, tables)
 
 
+def silver_orders_from_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Silver orders made from the landed JSON files of every day alone."""
+    out = scratch_dir(spark, "orders")
+    land_all_orders(Source(spark, root), f"{out}/landing")
+    return silver_orders_from_files(spark, f"{out}/landing", f"{out}/silver")
+
+
+def silver_products_from_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Silver products made from the landed JSON files of every day alone, with inferred types."""
+    out = scratch_dir(spark, "products")
+    land_all_products(Source(spark, root), f"{out}/landing")
+    return silver_products_from_files(spark, f"{out}/landing", f"{out}/silver")
+
+
 def daily_batch_run(spark: SparkSession, root: str, day=DEFAULT_RUN_DAY) -> DataFrame:
     """One day end to end; rows per dataset, gated datasets unwritten when the
     quality gate fails."""

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,19 +162,31 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return spark.createDataFrame([], schema)
 
 
+def _dated_text(df: DataFrame, day: Column) -> DataFrame:
+    """Rows as they land: timestamps as text, and the zero-padded parts of their day's folder."""
+    columns = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) else F.col(f.name)
+               for f in df.schema.fields]
+    return df.select(*columns, *[F.date_format(day, form).alias(name) for name, form in (("year", "yyyy"), ("month", "MM"), ("day", "dd"))])
+
+
+def write_json_lines_of_days(df: DataFrame, root: str, day_column: str) -> int:
+    """Land rows of many days at once, each under the folder of its ``day_column``; returns the rows written.
+
+    Equals :func:`write_json_lines_by_day` for each day that has rows.
+    """
+    dated = _dated_text(df, F.col(day_column)).drop(day_column)
+    out, obs = counted(clustered(dated, ["year", "month", "day"]))
+    with spread_partitions(df.sparkSession):
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "day").json(root))
+    return observed_rows(obs)
+
+
 def write_json_lines_by_day(df: DataFrame, root: str, day) -> int:
     """Land rows as JSON Lines under ``year=YYYY/month=MM/day=DD`` (zero padded),
     replacing only that day's folder; no rows, no file (an empty one where an earlier run left rows).  Timestamps are
     written as text.  Returns the rows written."""
     day = dt.date.fromisoformat(str(day))
-    text_cols = [F.col(f.name).cast("string").alias(f.name)
-                 if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) else F.col(f.name)
-                 for f in df.schema.fields]
-    dated = df.select(*text_cols,
-                      F.lit(f"{day.year:04d}").alias("year"),
-                      F.lit(f"{day.month:02d}").alias("month"),
-                      F.lit(f"{day.day:02d}").alias("day"))
-    out, obs = counted(dated)
+    out, obs = counted(_dated_text(df, F.lit(day)))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "day").json(root))
     n = observed_rows(obs)

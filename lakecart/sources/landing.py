@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecart.session import prepare
@@ -43,6 +44,41 @@ LANDED_SCHEMAS = {
 }
 
 
+# The fields of a landed order file; a file's other fields are not read.
+ORDER_FILE_SCHEMA = LANDED_SCHEMAS[LANDED_ORDERS].removesuffix(", batch_date date")
+PRODUCT_FILE_SCHEMA = LANDED_SCHEMAS[LANDED_PRODUCTS].removesuffix(", batch_date date")
+
+
+def _landing_day() -> Column:
+    return F.make_date("year", "month", "day").alias("batch_date")
+
+
+def read_typed_files(spark: SparkSession, zone: str, schema: str) -> DataFrame:
+    """Landed JSON Lines by a declared schema, with the day of their folder as ``batch_date``.
+
+    Numbers are read as decimals straight from their text, so money stays exact. A field that a file lacks is NULL.
+    """
+    files = spark.read.schema(f"{schema}, year int, month int, day int").json(zone)
+    return files.select(*[x for x in files.columns if x not in ("year", "month", "day")], _landing_day())
+
+
+def read_inferred_files(spark: SparkSession, zone: str, schema: str) -> DataFrame:
+    """Landed JSON Lines whose types are inferred from all files, brought to the columns and types of ``schema``.
+
+    Fractions are inferred as decimals, never as floating-point numbers. A column that only some files have is kept, one that none has is
+    NULL, and so is a value that doesn't fit its type. Without any file there are no rows.
+    """
+    wanted = spark.createDataFrame([], schema).schema
+    try:
+        files = spark.read.option("prefersDecimal", True).json(zone)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read_typed_files(spark, zone, schema)
+    return files.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in files.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                          for f in wanted], _landing_day())
+
+
 class Landing:
     """Access to the landed tables below one root folder.
 
