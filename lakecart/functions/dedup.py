@@ -23,7 +23,7 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column], latest: b
     candidate = F.struct(*ordering, F.struct(*[F.col(c) for c in payload]).alias("_row"))
     agg = F.max(candidate) if latest else F.min(candidate)
     picked = df.groupBy(*keys).agg(agg.alias("_pick"))
-    return picked.select(*keys, *[F.col("_pick._row").getField(c).alias(c) for c in payload])
+    return picked.select(*keys, "_pick._row.*")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

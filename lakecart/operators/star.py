@@ -65,8 +65,8 @@ def dim_date(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END) -> Dat
 
 
 def _type1_dimension(current: DataFrame, natural_key: str, key_col: str, columns: list[str],
-                     previous: DataFrame | None, run_ts) -> DataFrame:
-    keyed = assign_surrogate_keys(current, natural_key, key_col, previous)
+                     previous: DataFrame | None, run_ts, given: DataFrame | None) -> DataFrame:
+    keyed = assign_surrogate_keys(current, natural_key, key_col, previous if given is None else given)
     fresh = keyed.withColumn("_loaded_at", _stamp(run_ts)).select(*columns)
     if previous is None:
         return fresh
@@ -75,10 +75,13 @@ def _type1_dimension(current: DataFrame, natural_key: str, key_col: str, columns
     return fresh.unionByName(kept)
 
 
-def dim_users(stg_users: DataFrame, previous: DataFrame | None = None, run_ts=None) -> DataFrame:
-    """Type-1 user dimension keyed by ``user_key``."""
+def dim_users(stg_users: DataFrame, previous: DataFrame | None = None, run_ts=None, given: DataFrame | None = None) -> DataFrame:
+    """Type-1 user dimension keyed by ``user_key``.
+
+    ``given`` may hold every key ever given, where that is more than the previous dimension has.
+    """
     current = stg_users.select(*[c for c in DIM_USER_COLUMNS if c not in ("user_key", "_loaded_at")])
-    return _type1_dimension(current, "user_id", "user_key", DIM_USER_COLUMNS, previous, run_ts)
+    return _type1_dimension(current, "user_id", "user_key", DIM_USER_COLUMNS, previous, run_ts, given)
 
 
 def dim_users_history(landed_users: DataFrame) -> DataFrame:
@@ -105,14 +108,14 @@ def dim_users_history(landed_users: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def dim_products(stg_products: DataFrame, previous: DataFrame | None = None, run_ts=None) -> DataFrame:
+def dim_products(stg_products: DataFrame, previous: DataFrame | None = None, run_ts=None, given: DataFrame | None = None) -> DataFrame:
     """Type-1 product dimension keyed by ``product_key`` (no stock level)."""
     current = stg_products.select(*[c for c in DIM_PRODUCT_COLUMNS if c not in ("product_key", "_loaded_at")])
-    return _type1_dimension(current, "product_id", "product_key", DIM_PRODUCT_COLUMNS, previous, run_ts)
+    return _type1_dimension(current, "product_id", "product_key", DIM_PRODUCT_COLUMNS, previous, run_ts, given)
 
 
 def fact_orders(stg_orders: DataFrame, dim_users_df: DataFrame, previous: DataFrame | None = None,
-                run_ts=None) -> DataFrame:
+                run_ts=None, given: DataFrame | None = None) -> DataFrame:
     """Order fact: one row per order with order, user and calendar keys.
 
     A changed order replaces its earlier fact row but keeps its ``order_key``;
@@ -124,7 +127,7 @@ def fact_orders(stg_orders: DataFrame, dim_users_df: DataFrame, previous: DataFr
              .select("order_id", "user_key", "date_key", "status", "total_amount", "discount_amount",
                      "shipping_cost", "net_amount", "payment_method", "shipping_country",
                      "is_high_value", "created_at"))
-    keyed = assign_surrogate_keys(facts, "order_id", "order_key", previous)
+    keyed = assign_surrogate_keys(facts, "order_id", "order_key", previous if given is None else given)
     fresh = keyed.withColumn("_loaded_at", _stamp(run_ts)).select(*FACT_ORDER_COLUMNS)
     if previous is None:
         return fresh

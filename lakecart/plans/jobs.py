@@ -18,8 +18,8 @@ completed day.  A day's result equals computing from every landed row with
 ``batch_date <= day``: each run keeps the newest landed version of every key
 (the pick tables) and the next run merges only the days landed since into
 them, so a day reads one pick table per entity instead of the whole landed
-history.  Surrogate keys are carried forward from the previous day's
-dimensions, which keeps every key ever given unchanged.  Only counts and check
+history.  Surrogate keys are noted in a ledger that all days share, so a key
+once given never changes or serves twice, in whatever order days are run.  Only counts and check
 results reach the driver.
 """
 
@@ -59,6 +59,8 @@ PARTITIONS = {
     "gold_daily_revenue": ["order_date"],
     "gold_product_metrics": ["order_date"],
 }
+# Natural and surrogate key of the tables that have one.
+KEYED = {"dim_users": ("user_id", "user_key"), "dim_products": ("product_id", "product_key"), "fact_orders": ("order_id", "order_key")}
 # The newest landed version per key of each entity, kept by every run so the
 # next day merges its new landing rows into it: dataset -> (entity, landed table).
 PICK_STATE = {
@@ -139,7 +141,7 @@ class Lake:
         if not days:
             return None
         version = self.version_before(dataset, days[-1] + dt.timedelta(days=1))
-        return self.spark.read.parquet(version) if version else None
+        return lake.read_version(self.spark, version) if version else None
 
 
 # ---- extraction ---------------------------------------------------------
@@ -185,14 +187,31 @@ def full_extract(spark: SparkSession, source: Source, landing_zone: str, table:
     return lake.write_json_lines_by_day(snapshot, f"{landing_zone.rstrip('/')}/{table}", day)
 
 
+EXTRACTS_BY_DAY = {
+    "orders": lambda source: extract_ops.extract_orders_by_day(source.orders, source.users),
+    "order_items": lambda source: extract_ops.extract_order_items_by_day(source.order_lines, source.orders),
+    "users": lambda source: extract_ops.extract_users_by_day(source.users),
+    "products": lambda source: extract_ops.extract_products_by_day(source.products),
+}
+
+
+def extract_days(spark: SparkSession, source: Source, landing_zone: str, start, end, tables=EXTRACT_TABLES) -> None:
+    """Land the extracts of all days from ``start`` to ``end`` as :func:`daily_extract` does day by day, each table in one pass."""
+    def land(table: str) -> None:
+        rows = EXTRACTS_BY_DAY[table](source).where(F.col("extract_day").between(F.lit(_date(start)), F.lit(_date(end))))
+        lake.write_json_lines_of_days(rows, f"{landing_zone.rstrip('/')}/{table}", "extract_day")
+
+    _at_once(spark, land, tables)
+
+
 def land_all_orders(source: Source, zone: str) -> int:
     """Land the order extract of every day as JSON Lines; rows landed."""
-    return lake.write_json_lines_of_days(extract_ops.extract_orders_by_day(source.orders, source.users), zone, "extract_day")
+    return lake.write_json_lines_of_days(EXTRACTS_BY_DAY["orders"](source), zone, "extract_day")
 
 
 def land_all_products(source: Source, zone: str) -> int:
     """Land the product extract of every day as JSON Lines; rows landed."""
-    return lake.write_json_lines_of_days(extract_ops.extract_products_by_day(source.products), zone, "extract_day")
+    return lake.write_json_lines_of_days(EXTRACTS_BY_DAY["products"](source), zone, "extract_day")
 
 
 def silver_orders_from_files(spark: SparkSession, zone: str, target: str, days=None, run_ts=None) -> DataFrame:
@@ -241,7 +260,20 @@ def _previous_state(state: Lake, day) -> dict[str, DataFrame]:
     return previous
 
 
-def _merge_previous_picks(spark: SparkSession, state: Lake, layers: Layers, day) -> bool:
+def _given_keys(state: Lake) -> dict[str, DataFrame]:
+    """Every surrogate key that any run of any day has given, by keyed table."""
+    found = {name: lake.read_all_versions(state.spark, state.table_root(f"keys_of_{name}")) for name in KEYED}
+    return {name: keys for name, keys in found.items() if keys is not None}
+
+
+def _note_keys(state: Lake, name: str, version: str, given: DataFrame | None, label: str) -> None:
+    """Add the keys that a table gives for the first time to the ledger of its keys."""
+    keys = state.spark.read.parquet(version).select(*KEYED[name])
+    new = keys if given is None else keys.join(given, KEYED[name][0], "left_anti")
+    lake.publish_addition(new, state.table_root(f"keys_of_{name}"), label)
+
+
+def _merge_previous_picks(spark: SparkSession, state: Lake, layers: Layers, day) -> DataFrame | None:
     """Point the layers' newest-version picks at the picks of the latest
     earlier run merged with the rows landed since that run's day.
 
@@ -250,11 +282,14 @@ def _merge_previous_picks(spark: SparkSession, state: Lake, layers: Layers, day)
     landing days instead of the whole landed history.  Rows that landed late,
     under a day that was already run, are found by their files: a file changed
     since that run is read again, which a maximum doesn't mind.  Without an
-    earlier run the layers keep picking over the whole landing.
+    earlier run the layers keep picking over the whole landing.  Returns the
+    order versions that may have changed since: those picked then and those
+    landed since, of every order landed since.
     """
     found = {name: state.written_before(name, day) for name in PICK_STATE}
     if not all(found.values()):
-        return False
+        return None
+    changed = None
     for name, (entity, table) in PICK_STATE.items():
         since, version = found[name]
         landed = layers.landing.table(table)
@@ -263,7 +298,21 @@ def _merge_previous_picks(spark: SparkSession, state: Lake, layers: Layers, day)
                             & (F.col("_metadata.file_modification_time") > F.lit(lake.version_time(version) - LATE_MARGIN)))
         previous = spark.read.schema(landed.schema).parquet(version)
         layers.__dict__[name] = clean.LATEST_PICKS[entity](previous.unionByName(newer).unionByName(late))
-    return True
+        if name == "latest_orders":
+            landed_since = newer.unionByName(late)
+            changed = landed_since.unionByName(previous.join(landed_since.select("order_id").distinct(), "order_id", "left_semi"))
+    return changed
+
+
+def _publish_silver_orders(state: Lake, layers: Layers, day, changed: DataFrame | None) -> str:
+    """Write silver orders; with the versions that may have ``changed`` since the run before, only their order dates."""
+    columns, root, orders = PARTITIONS["silver_orders"], state.table_root("silver_orders"), layers.silver_orders.select(*SILVER_ORDER_COLUMNS)
+    if changed is None:
+        return lake.publish_partitions(orders, root, columns, day.isoformat())
+    # No more than one row for each day on which orders were made.
+    dates = [tuple(r) for r in clean.type_orders(changed).select(*columns).distinct().collect()]
+    touched = F.coalesce(F.col("order_date").isin([d for *_, d in dates if d is not None]), F.lit(any(d is None for *_, d in dates)))
+    return lake.publish_partitions(orders.where(touched), root, columns, day.isoformat(), state.version_before("silver_orders", day), dates)
 
 
 def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
@@ -296,16 +345,19 @@ def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
             raise RunFailed(f"extract failed for {failed} on {day}")
 
     layers = Layers(spark, landing_root, upto=day, as_of=as_of, run_ts=run_ts,
-                    previous=_previous_state(state, day))
-    if incremental:
-        _merge_previous_picks(spark, state, layers, day)
+                    previous=_previous_state(state, day), given_keys=_given_keys(state))
+    changed = _merge_previous_picks(spark, state, layers, day) if incremental else None
 
     def publish(name: str) -> tuple[str, bool, int, str]:
         table = getattr(layers, name)
         table = table.select(*SELECTED.get(name, table.columns))
-        version, n = lake.publish_version(table, state.table_root(name), PARTITIONS.get(name), label)
+        if name == "silver_orders":
+            version = _publish_silver_orders(state, layers, day, changed)
+            n = next(rows for pick, _, rows, _ in record if pick == "latest_orders")
+        else:
+            version, n = lake.publish_version(table, state.table_root(name), PARTITIONS.get(name), label)
         # Later steps read what was published instead of computing it again.
-        layers.__dict__[name] = spark.read.parquet(version).select(*table.columns)
+        layers.__dict__[name] = lake.read_version(spark, version).select(*table.columns)
         return name, True, n, version
 
     with lake.spread_partitions(spark):
@@ -349,6 +401,8 @@ def _publish_gated(state: Lake, layers: Layers, label: str) -> list[tuple[str, b
     for name in GATED_DATASETS:
         version, n = lake.publish_version(getattr(layers, name), state.table_root(name), PARTITIONS.get(name), label)
         record.append((name, True, n, version))
+        if name in KEYED:
+            _note_keys(state, name, version, layers.given_keys.get(name), label)
         layers.__dict__[name] = state.spark.read.parquet(version).select(*getattr(layers, name).columns)
     return record
 
@@ -359,7 +413,7 @@ def publish_without_failing_rows(spark: SparkSession, landing_root: str, lake_ro
 
     The orders and users that break a check are written to the lake's ``quarantine`` table with their reasons, and the rest of
     silver to ``cleared_orders`` and ``cleared_users``. The checks run again on the rest; only when all pass are gold, the
-    star schema and the marts built from it, with new surrogate keys. The silver tables stay as they were. A day
+    star schema and the marts built from it. The silver tables stay as they were. A day
     that was never run is run first. A day whose gated datasets are already written is left as it is.
     """
     day = _date(day)
@@ -370,9 +424,9 @@ def publish_without_failing_rows(spark: SparkSession, landing_root: str, lake_ro
     record = {row["dataset"]: row for row in state.record(day)}
     checks = lake.read_current(spark, f"{state.record_root(day)}/checks")
     if not all(record[name]["written"] for name in GATED_DATASETS):
-        layers = Layers(spark, landing_root, upto=day, as_of=as_of, run_ts=run_ts)
+        layers = Layers(spark, landing_root, upto=day, as_of=as_of, run_ts=run_ts, given_keys=_given_keys(state))
         for name in SILVER_DATASETS:
-            layers.__dict__[name] = spark.read.parquet(record[name]["version"]).select(*SELECTED[name])
+            layers.__dict__[name] = lake.read_version(spark, record[name]["version"]).select(*SELECTED[name])
         found = quarantine.quality_quarantine(layers.silver_orders, layers.silver_users, as_of)
         version, n = lake.publish_version(found, state.table_root("quarantine"), label=label)
         record["quarantine"] = {"dataset": "quarantine", "written": True, "rows": n, "version": version}
@@ -412,19 +466,20 @@ def backfill(spark: SparkSession, landing_root: str, lake_root: str, start, end,
 
     Days that already have a run record are not run again, so a stopped
     backfill resumes at the first day not completed.  A day whose gate fails
-    is recorded as such and the backfill goes on with the next day.  The tables
-    are registered by name once, after the last day.
+    is recorded as such and the backfill goes on with the next day.  The extracts
+    of all days still to run land first, and the tables are registered by name
+    once, after the last day.
     """
     start, end = _date(start), _date(end)
     state = Lake(spark, lake_root)
     done = set(state.completed_days())
-    source = Source(spark, landing_root).written(scratch_dir(spark, "source")) if run_extract else None
-    day = start
-    while day <= end:
-        if day not in done:
-            daily_batch(spark, landing_root, lake_root, day, run_extract=run_extract,
-                        export_reports=False, register=False, state=state, source=source)
-        day += dt.timedelta(days=1)
+    days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
+    left = [day for day in days if day not in done]
+    if run_extract and left:
+        source = Source(spark, landing_root).written(scratch_dir(spark, "source"))
+        extract_days(spark, source, f"{state.root}/landing", left[0], left[-1])
+    for day in left:
+        daily_batch(spark, landing_root, lake_root, day, run_extract=False, export_reports=False, register=False, state=state)
     _register(state, end)
     rows = []
     day = start

@@ -26,16 +26,18 @@ class Layers:
     ``as_of`` is the run date used for account ages and future-date checks;
     ``run_ts`` fixes the audit time stamps (default: the query's start time).
     ``previous`` may hold the prior run's ``dim_users``, ``dim_products`` and
-    ``fact_orders`` so surrogate keys carry forward.
+    ``fact_orders`` so surrogate keys carry forward, and ``given_keys`` every
+    key ever given to them, by any run of any day.
     """
 
     def __init__(self, spark: SparkSession, root: str, upto=None, as_of=DEFAULT_AS_OF,
-                 run_ts=None, previous: dict[str, DataFrame] | None = None):
+                 run_ts=None, previous: dict[str, DataFrame] | None = None, given_keys: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.landing = Landing(spark, root, upto)
         self.as_of = dt.date.fromisoformat(str(as_of))
         self.run_ts = run_ts
         self.previous = previous or {}
+        self.given_keys = given_keys or {}
 
     # newest landed version per key (what silver is typed from)
     @cached_property
@@ -105,16 +107,17 @@ class Layers:
 
     @cached_property
     def dim_users(self) -> DataFrame:
-        return star.dim_users(self.stg_users, self.previous.get("dim_users"), self.run_ts)
+        return star.dim_users(self.stg_users, self.previous.get("dim_users"), self.run_ts, self.given_keys.get("dim_users"))
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return star.dim_products(self.stg_products, self.previous.get("dim_products"), self.run_ts)
+        return star.dim_products(self.stg_products, self.previous.get("dim_products"), self.run_ts,
+                                 self.given_keys.get("dim_products"))
 
     @cached_property
     def fact_orders(self) -> DataFrame:
         return star.fact_orders(self.stg_orders, self.dim_users, self.previous.get("fact_orders"),
-                                self.run_ts)
+                                self.run_ts, self.given_keys.get("fact_orders"))
 
     # analytics views
     @cached_property

@@ -11,22 +11,35 @@ in place for readers that still hold them.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_DIR = "_commits"
+FILES = "files"
+MANIFEST = "partitions.json"
+# The folder name of a partition without a value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@lru_cache(maxsize=4)
+def _hadoop(context: SparkContext) -> tuple:
+    """The class of paths and the configuration: looking them up anew takes longer than a file operation."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+    path_class, configuration = _hadoop(spark.sparkContext)
+    hpath = path_class(path)
+    return hpath.getFileSystem(configuration), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -139,6 +152,62 @@ def publish_version(df: DataFrame, table_root: str, partition_cols: list[str] |
     return target, observed_rows(obs)
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def _partitions(spark: SparkSession, version: str) -> dict | None:
+    """The manifest of a version written by :func:`publish_partitions`, or None for one that holds its own files."""
+    path = f"{version}/{MANIFEST}"
+    return json.loads("".join(r.value for r in spark.read.text(path, wholetext=True).collect())) if path_exists(spark, path) else None
+
+
+def publish_partitions(df: DataFrame, table_root: str, partition_cols: list[str], label: str = "", base: str | None = None,
+                       replaced: list[tuple] | None = None) -> str:
+    """Commit a new version of a partitioned table that writes only the partitions that changed; returns the version.
+
+    ``df`` holds all rows of the partitions ``replaced`` (tuples of their values), or of the whole table without a ``base``. A
+    manifest maps each partition to the folder that has its files: the new one for those replaced, that of ``base``
+    for all others, and lists what is stale in these folders. A folder that no manifest in use names can be removed.
+    """
+    spark, root, version = df.sparkSession, table_root.rstrip("/"), new_version_name(label)
+    folder = f"{root}/{FILES}/written={version}"
+    clustered(df, partition_cols).write.mode("errorifexists").partitionBy(*partition_cols).parquet(folder)
+    fs, pattern = _fs(spark, folder + "/*" * len(partition_cols))
+    start = len(partition_cols)
+    written = ["/".join(str(x.getPath()).split("/")[-start:]) for x in fs.globStatus(pattern) if x.isDirectory()]
+    before = _partitions(spark, base) if base else {"partitions": {}, "stale": []}
+    kept = before["partitions"]
+    gone = {"/".join(f"{c}={NULL_PARTITION if v is None else v}" for c, v in zip(partition_cols, values)) for values in replaced or []}
+    partitions = {x: where for x, where in kept.items() if x not in gone} | dict.fromkeys(written, version)
+    used = set(partitions.values())
+    stale = [x for x in [*before["stale"], *(f"{kept[x]}/{x}" for x in gone if x in kept)] if x.split("/", 1)[0] in used]
+    _write_text(spark, f"{root}/{version}/{MANIFEST}", json.dumps(
+        {"schema": df.schema.jsonValue(), "by": partition_cols, "partitions": partitions, "stale": stale}))
+    touch(spark, f"{root}/{COMMIT_DIR}/{version}")
+    return f"{root}/{version}"
+
+
+def read_version(spark: SparkSession, version: str) -> DataFrame:
+    """Read a version of a table, whether it holds its own files or a manifest of partitions."""
+    manifest = _partitions(spark, version)
+    if manifest is None:
+        return spark.read.parquet(version)
+    schema, files = T.StructType.fromJson(manifest["schema"]), f"{version.rsplit('/', 1)[0]}/{FILES}"
+    folders = [f"{files}/written={where}" for where in sorted(set(manifest["partitions"].values()))]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema.add("written", "string")).option("basePath", files).parquet(*folders)
+    if manifest["stale"]:
+        # A condition on partition columns alone: stale folders are not read.
+        values = [F.concat(F.lit(f"{x}="), F.coalesce(F.col(x).cast("string"), F.lit(NULL_PARTITION))) for x in manifest["by"]]
+        rows = rows.where(~F.concat_ws("/", "written", *values).isin(manifest["stale"]))
+    return rows.drop("written")
+
+
 def current_version(spark: SparkSession, table_root: str) -> str | None:
     """Folder of the newest committed version, or None when there is none."""
     root = table_root.rstrip("/")
@@ -146,9 +215,21 @@ def current_version(spark: SparkSession, table_root: str) -> str | None:
     return f"{root}/{committed[-1]}" if committed else None
 
 
+def publish_addition(df: DataFrame, table_root: str, label: str = "") -> int:
+    """Add rows to a table whose content is that of all its committed versions; returns the rows added."""
+    return publish_version(df, table_root, label=label)[1]
+
+
+def read_all_versions(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """Everything ever added to a table by :func:`publish_addition`, or None when there is nothing."""
+    root = table_root.rstrip("/")
+    committed = [f"{root}/{n}" for n in list_names(spark, f"{root}/{COMMIT_DIR}") if n.startswith("v-")]
+    return spark.read.parquet(*committed) if committed else None
+
+
 def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
     version = current_version(spark, table_root)
-    return spark.read.parquet(version) if version else None
+    return read_version(spark, version) if version else None
 
 
 def read_optional(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -217,8 +298,21 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv") -> int:
 
 
 def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
-    """Make a Parquet folder queryable by name; partitions are discovered."""
+    """Make a version of a table queryable by name; partitions are discovered or taken from its manifest."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+    manifest = _partitions(spark, path)
+    if manifest is not None:
+        files, by = f"{path.rsplit('/', 1)[0]}/{FILES}", ", ".join(manifest["by"])
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in T.StructType.fromJson(manifest["schema"]))
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({by}) LOCATION '{files}'")
+        added = []
+        for partition, where in manifest["partitions"].items():
+            values = [x.split("=", 1) for x in partition.split("/")]
+            spec = ", ".join(f"{c} = {'NULL' if v == NULL_PARTITION else repr(v)}" for c, v in values)
+            added.append(f"PARTITION ({spec}) LOCATION '{files}/written={where}/{partition}'")
+        if added:
+            spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+        return
     spark.catalog.createTable(name, path=path, source="parquet")
     if partitioned:
         spark.catalog.recoverPartitions(name)

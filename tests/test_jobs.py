@@ -77,9 +77,9 @@ def test_daily_batch_rerun_and_keys(spark, landing, tmp_path):
     assert first.ok and first.gate_passed
     state = jobs.Lake(spark, root)
     keys_d1 = {r.user_id: r.user_key for r in spark.read.parquet(_version(state, "dim_users", D1)).collect()}
-    before = _rows(spark.read.parquet(_version(state, "silver_orders", D1)))
+    before = _rows(lake.read_version(spark, _version(state, "silver_orders", D1)))
     jobs.daily_batch(spark, landing, root, D1, export_reports=False)
-    assert _rows(spark.read.parquet(_version(state, "silver_orders", D1))) == before
+    assert _rows(lake.read_version(spark, _version(state, "silver_orders", D1))) == before
     second = jobs.daily_batch(spark, landing, root, D2)
     assert second.ok
     keys_d2 = {r.user_id: r.user_key for r in spark.read.parquet(_version(state, "dim_users", D2)).collect()}
@@ -89,6 +89,7 @@ def test_daily_batch_rerun_and_keys(spark, landing, tmp_path):
     assert counts["silver_orders"] == 4 and counts["dim_users"] == 5 and counts["fact_orders"] == 4
     assert state.current("fact_orders").count() == 4
     assert spark.table("fact_orders").count() == 4
+    assert spark.table("silver_orders").count() == 4
     # Running the first day again keeps its keys, and names still show the second day.
     jobs.daily_batch(spark, landing, root, D1, export_reports=False)
     again = {r.user_id: r.user_key for r in spark.read.parquet(_version(state, "dim_users", D1)).collect()}
@@ -273,3 +274,49 @@ def test_extract_isolates_failures_and_replaces_its_day(spark, landing, tmp_path
     # A rerun that finds no rows leaves none of the earlier ones.
     assert lake.write_json_lines_by_day(spark.read.parquet(f"{root}/shop_users.parquet").limit(0), f"{zone}/users", D1) == 0
     assert spark.read.text(f"{zone}/users/year=2025/month=03/day=01").count() == 0
+
+
+def test_days_rewrite_only_the_order_dates_they_touch(spark, landing, tmp_path, monkeypatch):
+    # All files of this test are new; without this, each day would read them all again as landed late.
+    monkeypatch.setattr(jobs, "LATE_MARGIN", dt.timedelta(days=-1))
+    root = str(tmp_path / "landing")
+    for name in ("shop_users", "shop_products", "shop_orders", "order_lines"):
+        spark.read.parquet(f"{landing}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    # On the third day (made up) an order moves to another date, and one without a time lands.
+    moved = spark.read.parquet(f"{landing}/shop_orders.parquet").where("order_id IN ('o1', 'o2')").withColumn("batch_date", F.lit(D3))
+    moved.withColumns({"updated_at": F.lit(_ts(D3, 13)), "created_at": F.when(F.col("order_id") == "o1", _ts(D2))}).write.mode("append").parquet(
+        f"{root}/shop_orders.parquet")
+    stepped = str(tmp_path / "stepped")
+    for day in (D1, D2, D3):
+        jobs.daily_batch(spark, root, stepped, day, run_extract=False, export_reports=False)
+    state = jobs.Lake(spark, stepped)
+    full = str(tmp_path / "full")
+    jobs.daily_batch(spark, root, full, D3, run_extract=False, export_reports=False, incremental=False)
+    got, expected = state.current("silver_orders"), jobs.Lake(spark, full).current("silver_orders")
+    assert got.dtypes == expected.dtypes
+    assert sorted(map(str, (r for r in got.drop("_processed_at").collect()))) == sorted(map(str, expected.drop("_processed_at").collect()))
+    assert spark.table("silver_orders").where("order_date IS NULL").count() == 1
+    second = lake.list_names(spark, f"{state.table_root('silver_orders')}/{lake.FILES}")[1]
+    dates = spark.read.parquet(f"{state.table_root('silver_orders')}/{lake.FILES}/{second}").select("order_date").distinct().collect()
+    assert [r.order_date for r in dates] == [D2]
+    # The first day is as it was.
+    assert {str(r.order_date) for r in lake.read_version(spark, _version(state, "silver_orders", D1)).collect()} == {str(D1)}
+
+
+def test_keys_hold_when_an_old_day_is_rerun_with_a_late_user(spark, landing, tmp_path):
+    root = str(tmp_path / "landing")
+    for name in ("shop_users", "shop_products", "shop_orders", "order_lines"):
+        spark.read.parquet(f"{landing}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    lake_root = str(tmp_path / "lake")
+
+    def keys(day):
+        jobs.daily_batch(spark, root, lake_root, day, run_extract=False, export_reports=False)
+        return {r.user_id: r.user_key for r in spark.read.parquet(_version(jobs.Lake(spark, lake_root), "dim_users", day)).collect()}
+
+    first, second = keys(D1), keys(D2)
+    # A user of the first day (made up) lands only now.
+    late = spark.read.parquet(f"{landing}/shop_users.parquet").where("user_id = 'u0'").withColumns({"user_id": F.lit("late"), "email": F.lit("late@shop.test")})
+    late.write.mode("append").parquet(f"{root}/shop_users.parquet")
+    again, third = keys(D1), keys(D3)
+    assert again == first | {"late": again["late"]} and again["late"] not in second.values()
+    assert third == second | {"late": again["late"]}
