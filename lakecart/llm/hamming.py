@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -16,6 +17,11 @@ from lakecart.session import scratch_dir
 BITS = 64
 
 
+@lru_cache(maxsize=8)
+def _projections(length: int) -> np.ndarray:
+    return np.random.default_rng(length).normal(size=(BITS, length))
+
+
 def binary_code(embedding: Column) -> Column:
     """A 64-bit code of an embedding: the signs of its values, of 64 fixed projections if it has not 64.
 
@@ -29,7 +35,7 @@ def binary_code(embedding: Column) -> Column:
                 continue
             values = np.array(vector)
             if len(values) != BITS:
-                values = np.random.default_rng(len(values)).normal(size=(BITS, len(values))) @ values
+                values = _projections(len(values)) @ values
             codes.append(int(np.packbits(values > 0).view(">i8")[0]))
         return pa.array(codes, pa.int64())
 
@@ -40,7 +46,7 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     """The ``k`` rows nearest to each query by Hamming distance, ties by smaller id.
 
     Both tables have ``id`` and a 64-bit ``code``; rows without a code are never found and queries without one
-    find nothing. Returns ``query_id``, ``id``, ``distance`` and ``rank`` from 1.
+    find nothing. An id that ``rows`` repeats counts once, with its smallest code. Returns ``query_id``, ``id``, ``distance`` and ``rank`` from 1.
 
     Codes are cut into m segments and looked up by segment values that differ in r bits, for r = 0, 1, ... All
     codes within m * (r + 1) - 1 bits have then been seen, so a query whose k-th distance is not above that is
@@ -49,7 +55,7 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     spark = rows.sparkSession
     path = scratch_dir(spark, "codes")
     by_code = Window.partitionBy("code").orderBy("id")
-    (rows.filter("code IS NOT NULL").select("id", "code").withColumn("_place", F.row_number().over(by_code))
+    (rows.filter("code IS NOT NULL").groupBy("id").agg(F.min("code").alias("code")).withColumn("_place", F.row_number().over(by_code))
      .filter(F.col("_place") <= k).groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids"))
      .write.parquet(f"{path}/codes"))
     codes = spark.read.parquet(f"{path}/codes")
@@ -69,13 +75,15 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
 
     index = codes.select("code", "ids", parts([[0]] * segments)).select("part.*", "code", "ids")
     active = queries.filter("code IS NOT NULL").select("code").distinct()
+    # Few codes make very many lookups, so they are dealt out before and never broadcast.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nearest = Window.partitionBy("query").orderBy("distance", "id")
     found, done, radius = None, [], 0
     while wanted:
         masks = [[sum(1 << b for b in bits) for bits in combinations(range(edges[i + 1] - edges[i]), radius)] or [0]
                  for i in range(segments)]
-        seen = (active.select(F.col("code").alias("query"), parts(masks)).select("query", "part.*")
-                .join(index, ["segment", "value"]).select("query", "code", "ids").distinct()
+        seen = (active.repartition(tasks, "code").select(F.col("code").alias("query"), parts(masks)).select("query", "part.*")
+                .join(index.hint("merge"), ["segment", "value"]).select("query", "code", "ids").distinct()
                 .select("query", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"), F.explode("ids").alias("id")))
         if found is not None:
             seen = found.select("query", "distance", "id").union(seen).distinct()

@@ -128,3 +128,13 @@ def test_results_without_a_call_are_kept(spark):
     assert {json.loads(r.message)["result"]: (r.call_id, r.turn, r.step, r.error) for r in found} == {
         "1": ("a", 0, 0, None), "2": ("b", 1, None, "unresolved reference"), "3": ("lost", None, None, "no call"),
         "4": (None, None, None, "no call"), "5": (None, None, None, "no call")}
+
+
+def test_repeated_ids_and_more_neighbours_than_ids(spark):
+    codes = [(i, (i * 0x9E3779B97F4A7C15) % 2 ** 64 - 2 ** 63) for i in range(7)]
+    rows = spark.createDataFrame([*codes, *codes, (3, 2 ** 62)], "id long, code long")
+    for k in (3, 14):
+        found = hamming.nearest_codes(rows, spark.createDataFrame(codes[:1], "id long, code long"), k).collect()
+        kept = dict(codes) | {3: min(codes[3][1], 2 ** 62)}
+        ranked = sorted(((codes[0][1] ^ code) % 2 ** 64).bit_count() * 100 + i for i, code in kept.items())[:k]
+        assert [r.distance * 100 + r.id for r in sorted(found, key=lambda r: r["rank"])] == ranked

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakecart.llm import packing, queries, tokens
 
@@ -99,3 +100,12 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(tokens.token_pieces(docs, FILE, 8), 8).collect() == []
     assert tokens.token_counts(docs, FILE).collect() == []
+
+
+def test_long_white_space(spark, tokenizer):
+    texts = [" " * 2_000_000 + "end", "a" + "\n" * 1_000_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = {i: len(tokenizer.encode(x, add_special_tokens=False).ids) for i, x in enumerate(texts)}
+    assert {r.doc_id: r.n_tokens for r in tokens.token_counts(docs, FILE).collect()} == want
+    pieces = tokens.token_pieces(docs, FILE, 2048).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r.doc_id: r.n - 1 for r in pieces} == want
