@@ -61,7 +61,9 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     codes = spark.read.parquet(f"{path}/codes")
     n_codes, reachable = codes.agg(F.count("*"), F.sum(F.size("ids"))).first()
     wanted = min(k, reachable or 0)
-    segments = min(max(round(BITS / math.log2(max(n_codes, 2))), 2), 16)
+    # As wide as the number of codes asks for, so that a lookup finds about one; in small tables no narrower than 16 bits, so
+    # that a query has the same number of lookups at each radius however many codes there are.
+    segments = max(round(BITS / max(math.log2(max(n_codes, 2)), 16)), 2)
     edges = [BITS * i // segments for i in range(segments + 1)]
 
     def part(i: int, masks: list[int]) -> Column:
