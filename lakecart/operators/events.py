@@ -108,6 +108,25 @@ def silver_events(events: DataFrame) -> DataFrame:
             .select(*SILVER_EVENT_COLUMNS))
 
 
+def abandoned_carts(silver: DataFrame) -> DataFrame:
+    """Sessions without an order that still hold products, with their shopper and the value of the cart.
+
+    The last time that a product was put in or taken out decides whether it is in the cart, and at what price. Every step is an aggregate
+    that is combined in each task first, so a session with a large share of all events is reduced before it is shuffled.
+    """
+    ev = silver.where(F.col("session_id").isNotNull() & F.col("event_ts").isNotNull())
+    last = (ev.where(F.col("event_type").isin("add_to_cart", "remove_from_cart") & F.col("product_id").isNotNull())
+            .groupBy("session_id", "product_id").agg(F.max(F.struct("event_ts", "event_id", "event_type", "price")).alias("last")))
+    carts = (last.where(F.col("last.event_type") == "add_to_cart").groupBy("session_id")
+             .agg(F.count(F.lit(1)).alias("products"),
+                  F.coalesce(F.sum("last.price"), F.lit(0)).cast("decimal(38,2)").alias("cart_value"),
+                  F.max("last.event_ts").alias("last_cart_ts")))
+    named = F.when(F.col("user_id").isNotNull(), F.struct("event_ts", "event_id"))
+    shoppers = ev.groupBy("session_id").agg(F.min_by(F.col("user_id"), named).alias("user_id"),
+                                            F.bool_or(F.coalesce(F.col("event_type") == "order_placed", F.lit(False))).alias("ordered"))
+    return carts.join(shoppers.where("NOT ordered"), "session_id").select("session_id", "user_id", "products", "cart_value", "last_cart_ts")
+
+
 def session_summary(silver: DataFrame) -> DataFrame:
     """One row per browsing session.
 

@@ -564,6 +564,14 @@ silver_events AS (
 
 REFERENCE_SQL.update({
     "silver_events": f"WITH {INGESTED_CTE}\nSELECT * FROM silver_events",
+    "abandoned_carts": f"""WITH {INGESTED_CTE}
+, own AS (SELECT * FROM silver_events WHERE session_id IS NOT NULL AND event_ts IS NOT NULL),
+held AS (SELECT * FROM (SELECT * FROM own WHERE event_type IN ('add_to_cart', 'remove_from_cart') AND product_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY session_id, product_id ORDER BY event_ts DESC, event_id DESC) = 1)
+  WHERE event_type = 'add_to_cart')
+SELECT session_id, (SELECT arg_min(user_id, (event_ts, event_id)) FROM own u WHERE u.session_id = h.session_id AND user_id IS NOT NULL) AS user_id,
+  count(*) AS products, CAST(coalesce(sum(price), 0) AS DECIMAL(38,2)) AS cart_value, max(event_ts) AS last_cart_ts
+FROM held h WHERE session_id NOT IN (SELECT session_id FROM own WHERE event_type = 'order_placed') GROUP BY session_id""",
     "cart_abandonment_daily": f"""WITH {INGESTED_CTE}
 SELECT event_date, count(*) FILTER (WHERE carted) AS carting_sessions,
   count(*) FILTER (WHERE carted AND NOT ordered) AS abandoned_sessions,

@@ -365,6 +365,11 @@ def cart_abandonment_daily(spark: SparkSession, root: str) -> DataFrame:
     return events.cart_abandonment_daily(_layers(spark, root).silver_events)
 
 
+def abandoned_carts_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Carts left behind over the whole clickstream, computed in batch."""
+    return events.abandoned_carts(_layers(spark, root).silver_events)
+
+
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     return events.approx_daily_visitors(_layers(spark, root).silver_events)
 

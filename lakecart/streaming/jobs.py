@@ -12,6 +12,8 @@ metrics and republishing.
 * :func:`start_silver_events` keeps the silver event table current from a
   stream in the same way: each micro-batch is merged by event id into the
   event days it touches, in whatever order messages arrive.
+* :func:`start_abandoned_carts` keeps the list of carts left behind current: a
+  micro-batch replaces the entries of the sessions that it touches.
 * :func:`publish_events` writes events to a topic keyed by session id.
 """
 
@@ -192,6 +194,33 @@ def start_silver_events(messages: DataFrame, state_root: str, silver_path: str,
     return writer.start()
 
 
+# ---- carts left behind ----------------------------------------------------
+
+def start_abandoned_carts(messages: DataFrame, state_root: str, carts_root: str, checkpoint: str,
+                          available_now: bool = False) -> StreamingQuery:
+    """Keep the list of abandoned carts at ``carts_root`` current from a stream.
+
+    Every session that an event of the micro-batch, or a copy of it, belongs to is judged anew over all its events
+    stored so far. So a cart leaves the list when its order or a removal arrives later, the order of arrival
+    doesn't matter, and a batch replayed after a failure changes nothing.
+    """
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        stored, touched = _store_batch(batch, batch_id, state_root)
+        sessions = stored.join(touched, "event_id", "left_semi").where("session_id IS NOT NULL").select("session_id").distinct()
+        # An event belongs to the session of its first copy, so all copies of the sessions' events are compared.
+        own = stored.join(sessions, "session_id", "left_semi").select("event_id").distinct()
+        carts = events.abandoned_carts(events.silver_events(stored.join(own, "event_id", "left_semi"))).join(sessions, "session_id", "left_semi")
+        current = lake.read_current(batch.sparkSession, carts_root)
+        if current is not None:
+            carts = current.join(sessions, "session_id", "left_anti").unionByName(carts)
+        lake.publish_version(carts, carts_root, label=f"batch{batch_id}")
+
+    writer = messages.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
 # ---- republishing -------------------------------------------------------
 
 def topic_partition(key_col: str, partitions: int):
@@ -254,6 +283,18 @@ def silver_events_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(empty.schema).parquet(f"{out}/silver").select(*events.SILVER_EVENT_COLUMNS)
 
 
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """The list of abandoned carts kept by the stream after the topic is drained."""
+    out = scratch_dir(spark, "carts")
+    query = start_abandoned_carts(replay_stream(spark, landed_topic(root)), f"{out}/state", f"{out}/carts", f"{out}/checkpoint",
+                                  available_now=True)
+    query.awaitTermination()
+    current = lake.read_current(spark, f"{out}/carts")
+    if current is None:
+        return events.abandoned_carts(events.silver_events(events.valid_events(spark.createDataFrame([], LANDED_SCHEMAS[EVENT_MESSAGES]))))
+    return current
+
+
 def events_republish(spark: SparkSession, root: str, partitions: int = 8) -> DataFrame:
     """Republish the ingested events to a topic keyed by session id."""
     ingested = events.ingest_rows(Landing(spark, root).event_messages())

@@ -320,3 +320,27 @@ def test_keys_hold_when_an_old_day_is_rerun_with_a_late_user(spark, landing, tmp
     again, third = keys(D1), keys(D3)
     assert again == first | {"late": again["late"]} and again["late"] not in second.values()
     assert third == second | {"late": again["late"]}
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_abandoned_carts_in_any_order_of_arrival(spark, tmp_path, backwards):
+    # Made-up clickstream: minute, session, type, product, user; "e3" is sent again at the end.
+    sent = [(0, "s1", "add_to_cart", "p1", None), (1, "s1", "add_to_cart", "p2", "u1"), (2, "s2", "add_to_cart", "p1", None),
+            (3, "s3", "add_to_cart", "p1", "u3"), (4, "s1", "remove_from_cart", "p1", "u2"), (5, "s2", "order_placed", None, None),
+            (6, "s3", "remove_from_cart", "p1", None), (7, "s4", "add_to_cart", "p9", None), (3, "s3", "add_to_cart", "p1", "u3")]
+    rows = []
+    for n, (minute, session, kind, product, user) in enumerate(sent):
+        at = dt.datetime(2025, 3, 1, 9, minute)
+        event = {"event_id": f"e{minute}", "event_type": kind, "session_id": session, "user_id": user,
+                 "timestamp": at.strftime("%Y-%m-%dT%H:%M:%SZ"), "properties": {"product_id": product, "price": 2.5}}
+        rows.append(("clicks", 0, n, at + dt.timedelta(hours=n), session, json.dumps(event)))
+    files = [rows[:4], rows[4:6], rows[6:]]
+    topic = str(tmp_path / "topic")
+    for n, part in enumerate(reversed(files) if backwards else files):
+        spark.createDataFrame(part, LANDED_SCHEMAS["event_messages"]).coalesce(1).write.parquet(f"{topic}/f{n}")
+    for _ in range(2):                                          # the restart adds nothing
+        stream_jobs.start_abandoned_carts(ingest.replay_stream(spark, f"{topic}/*"), str(tmp_path / "state"), str(tmp_path / "carts"),
+                                          str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+    got = lake.read_current(spark, str(tmp_path / "carts"))
+    assert [(r.session_id, r.user_id, r.products, r.cart_value, r.last_cart_ts.minute) for r in got.orderBy("session_id").collect()] == [
+        ("s1", "u1", 1, Decimal("2.50"), 1), ("s4", None, 1, Decimal("2.50"), 7)]

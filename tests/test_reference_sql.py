@@ -7,7 +7,7 @@ from lakecart.operators.reference_sql import REFERENCE_SQL
 from lakecart.plans import tables
 from tests.compare import compare, duck_connection
 
-BATCH_FUNCTIONS = {"stream_hourly_metrics": tables.stream_hourly_metrics_batch}
+BATCH_FUNCTIONS = {"stream_hourly_metrics": tables.stream_hourly_metrics_batch, "abandoned_carts": tables.abandoned_carts_batch}
 
 
 def _query(name):
