@@ -399,11 +399,14 @@ def _publish_gated(state: Lake, layers: Layers, label: str) -> list[tuple[str, b
     """Write gold, the star schema and the marts; their rows of the run record."""
     record = []
     for name in GATED_DATASETS:
-        version, n = lake.publish_version(getattr(layers, name), state.table_root(name), PARTITIONS.get(name), label)
+        with lake.spread_partitions(state.spark):
+            version, n = lake.publish_version(getattr(layers, name), state.table_root(name), PARTITIONS.get(name), label)
         record.append((name, True, n, version))
         if name in KEYED:
             _note_keys(state, name, version, layers.given_keys.get(name), label)
-        layers.__dict__[name] = state.spark.read.parquet(version).select(*getattr(layers, name).columns)
+        if name not in PARTITIONS:
+            # Later tables read what was published; for a folder of many days, listing it would take longer.
+            layers.__dict__[name] = state.spark.read.parquet(version).select(*getattr(layers, name).columns)
     return record
 
 
