@@ -39,6 +39,10 @@ SILVER_EVENT_COLUMNS = ["event_id", "event_type", "session_id", "user_id", "even
 NUMERIC_VARIANT = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
 
+# A number that no message has by chance.
+END_MARK = 7302918465520137449
+
+
 def _json_text(v: Column, path: str) -> Column:
     node = F.try_variant_get(v, path, "variant")
     return F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(v, path, "string"))
@@ -57,12 +61,13 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFr
     null; ``type_sent`` says whether a non-null type was present.
     """
     raw = F.col(value_col)
-    # The parser stops after the first value.  Inside an array, text after it
-    # is either an error or a second element.
-    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    # The parser stops after the first value, so the message is put into an
+    # array before an end mark: the mark comes second only when the message is
+    # one value with nothing after it.
+    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f",{END_MARK}]")))
     doc = F.try_variant_get(listed, "$[0]", "variant")
     trimmed = F.btrim(raw, F.lit(" \t\n\r"))
-    is_object = (doc.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    is_object = (doc.isNotNull() & (F.try_variant_get(listed, "$[1]", "long") == END_MARK)
                  & trimmed.startswith("{") & trimmed.endswith("}"))
     type_node = F.try_variant_get(F.col("_doc"), "$.event_type", "variant")
     type_sent = type_node.isNotNull() & ~F.coalesce(F.is_variant_null(type_node), F.lit(False))

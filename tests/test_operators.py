@@ -292,7 +292,8 @@ def test_first_and_latest_per_key_match_brute_force(spark):
 def test_only_whole_json_objects_are_valid_messages(spark):
     # Message values made up for the test.
     values = {'{"event_id":"a"}': True, '\n\t {"event_id":"b"} \r\n': True, '{"event_id":"c"} trailing': False,
-              '{"event_id":"d"}{"event_id":"e"}': False, '{"event_id":"f"},{"event_id":"g"}': False, '["h"]': False,
+              '{"event_id":"d"}{"event_id":"e"}': False, '{"event_id":"f"},{"event_id":"g"}': False, '{"event_id":"i"}], [{"event_id":"j"}': False,
+              '{"event_id":"k"},': False, '["h"]': False,
               '{"event_id":': False, '"{}"': False, "{}": True, "": False}
     rows = spark.createDataFrame([(v,) for v in values] + [(None,)], "msg_value string")
     got = {r.msg_value: r.is_valid for r in events.decode_messages(rows).collect()}
