@@ -25,12 +25,6 @@ def upsert_by_key(target: DataFrame, staging: DataFrame, keys: Sequence[str]) ->
     return survivors.unionByName(staging.select(*target.columns))
 
 
-def upsert_counts(target: DataFrame, staging: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
-    """Rows an upsert deletes and inserts, for the load log."""
-    deleted = target.join(staging.select(*keys).distinct(), list(keys), "left_semi").count()
-    return deleted, staging.count()
-
-
 def insert_ignore(target: DataFrame, rows: DataFrame, keys: Sequence[str],
                   pick: Sequence[Column] | None = None) -> DataFrame:
     """Idempotent append: add one row per key not yet in the target.

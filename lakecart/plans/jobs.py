@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecart.operators import extract as extract_ops
-from lakecart.operators import clean, quality, quarantine, reports, staging
+from lakecart.operators import clean, merge, quality, quarantine, reports, staging
 from lakecart.operators.clean import (SILVER_LINE_COLUMNS, SILVER_ORDER_COLUMNS,
                                       SILVER_PRODUCT_COLUMNS, SILVER_USER_COLUMNS)
 from lakecart.plans.layers import Layers
@@ -43,7 +43,7 @@ from lakecart.plans.tables import Source, all_quality_checks
 from lakecart.session import scratch_dir
 from lakecart.sources import lake
 from lakecart.sources.landing import (LANDED_ORDER_LINES, LANDED_ORDERS, LANDED_PRODUCTS, LANDED_USERS, ORDER_FILE_SCHEMA,
-                                      PRODUCT_FILE_SCHEMA, read_inferred_files, read_typed_files)
+                                      PRODUCT_FILE_SCHEMA, Landing, read_inferred_files, read_typed_files)
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +59,8 @@ PARTITIONS = {
     "gold_daily_revenue": ["order_date"],
     "gold_product_metrics": ["order_date"],
 }
+# Distribution of the tables written in buckets.
+BUCKETS = {"mart_fct_orders": lake.Buckets(by=("user_id",), sort=("order_date",))}
 # Natural and surrogate key of the tables that have one.
 KEYED = {"dim_users": ("user_id", "user_key"), "dim_products": ("product_id", "product_key"), "fact_orders": ("order_id", "order_key")}
 # The newest landed version per key of each entity, kept by every run so the
@@ -399,8 +401,12 @@ def _publish_gated(state: Lake, layers: Layers, label: str) -> list[tuple[str, b
     """Write gold, the star schema and the marts; their rows of the run record."""
     record = []
     for name in GATED_DATASETS:
+        table, root = getattr(layers, name), state.table_root(name)
         with lake.spread_partitions(state.spark):
-            version, n = lake.publish_version(getattr(layers, name), state.table_root(name), PARTITIONS.get(name), label)
+            if name in BUCKETS:
+                version, n = lake.publish_buckets(table, root, BUCKETS[name], label)
+            else:
+                version, n = lake.publish_version(table, root, PARTITIONS.get(name), label)
         record.append((name, True, n, version))
         if name in KEYED:
             _note_keys(state, name, version, layers.given_keys.get(name), label)
@@ -526,6 +532,20 @@ def load_table(spark: SparkSession, rows: DataFrame, target_root: str) -> int:
     return n
 
 
+def upsert_table(spark: SparkSession, rows: DataFrame, target_root: str, keys) -> tuple[int, int]:
+    """Merge ``rows`` into the warehouse table at ``target_root`` by key; rows deleted and inserted.
+
+    Table rows whose key is among the new ones go, and all new rows are added. Both become visible at once, as one new version.
+    """
+    current = lake.read_current(spark, target_root)
+    # A table's own rows are counted from its files' footers.
+    before, inserted = current.count(), rows.count()
+    _, after = lake.publish_version(merge.upsert_by_key(current, rows, keys), target_root)
+    deleted = before + inserted - after
+    log.info("merged into %s: %d rows deleted, %d inserted", target_root, deleted, inserted)
+    return deleted, inserted
+
+
 def schema_mismatches(source: DataFrame, target: DataFrame | None) -> list[str]:
     """Columns whose presence or type differs between a load and its target."""
     if target is None:
@@ -681,6 +701,14 @@ def warehouse_table_run(spark: SparkSession, root: str, day=DEFAULT_EXTRACT_DAY)
     return lake.read_current(spark, target)
 
 
+def users_upsert_run(spark: SparkSession, root: str, day=DEFAULT_EXTRACT_DAY) -> DataFrame:
+    """Merge the users landed on ``day`` into a table of all users landed before; the table as readers then see it."""
+    users, target = Landing(spark, root).users(), f"{scratch_dir(spark, 'warehouse')}/users"
+    lake.publish_version(users.where(F.col("batch_date") < F.lit(_date(day))), target)
+    upsert_table(spark, users.where(F.col("batch_date") == F.lit(_date(day))), target, ["user_id"])
+    return lake.read_current(spark, target)
+
+
 def load_reconcile_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Schema check before and row-count check after each staging load."""
     layers = Layers(spark, root, as_of=as_of)

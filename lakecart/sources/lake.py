@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import lru_cache
 
 from pyspark import SparkContext
@@ -26,6 +27,8 @@ from pyspark.sql import types as T
 COMMIT_DIR = "_commits"
 FILES = "files"
 MANIFEST = "partitions.json"
+# Beside a version with buckets: a file of this suffix, since Parquet folders hold nothing else.
+LAYOUT = ".buckets.json"
 # The folder name of a partition without a value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -152,6 +155,51 @@ def publish_version(df: DataFrame, table_root: str, partition_cols: list[str] |
     return target, observed_rows(obs)
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A table distributed by the hash of some columns, each of its files sorted by others."""
+
+    by: tuple[str, ...]
+    sort: tuple[str, ...]
+
+
+def publish_buckets(df: DataFrame, table_root: str, buckets: Buckets, label: str = "") -> tuple[str, int]:
+    """Write ``df`` as a new version with the given distribution and commit it; its folder and row count.
+
+    Read by name (:func:`register_table`), the table joins and groups by ``buckets.by`` without a shuffle of its own. There are as
+    many buckets as the session has shuffle partitions, so that the other side of a join meets them in one shuffle. A
+    bucket that holds a large share of the rows is written by several tasks, as several files.
+    """
+    spark, root, version = df.sparkSession, table_root.rstrip("/"), new_version_name(label)
+    target, count = f"{root}/{version}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    layout = {"schema": df.schema.jsonValue(), "by": buckets.by, "sort": buckets.sort, "count": count}
+    name = f"writing_{version.replace('-', '_')}"
+    _create_bucketed(spark, name, target, layout)
+    try:
+        out, obs = counted(df.hint("rebalance", count, *buckets.by))
+        out.write.insertInto(name)
+    finally:
+        # The table's files stay: it only names them.
+        spark.sql(f"DROP TABLE {name}")
+    _write_text(spark, f"{target}{LAYOUT}", json.dumps(layout))
+    touch(spark, f"{root}/{COMMIT_DIR}/{version}")
+    return target, observed_rows(obs)
+
+
+def _columns_ddl(schema: dict) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in T.StructType.fromJson(schema))
+
+
+def _create_bucketed(spark: SparkSession, name: str, path: str, layout: dict) -> None:
+    spark.sql(f"CREATE TABLE {name} ({_columns_ddl(layout['schema'])}) USING parquet CLUSTERED BY ({', '.join(layout['by'])}) "
+              f"SORTED BY ({', '.join(layout['sort'])}) INTO {layout['count']} BUCKETS LOCATION '{path}'")
+
+
+def _read_json(spark: SparkSession, path: str) -> dict | None:
+    """A small file that describes a version, or None when there is none."""
+    return json.loads("".join(r.value for r in spark.read.text(path, wholetext=True).collect())) if path_exists(spark, path) else None
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = _fs(spark, path)
     out = fs.create(hpath, True)
@@ -161,8 +209,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def _partitions(spark: SparkSession, version: str) -> dict | None:
     """The manifest of a version written by :func:`publish_partitions`, or None for one that holds its own files."""
-    path = f"{version}/{MANIFEST}"
-    return json.loads("".join(r.value for r in spark.read.text(path, wholetext=True).collect())) if path_exists(spark, path) else None
+    return _read_json(spark, f"{version}/{MANIFEST}")
 
 
 def publish_partitions(df: DataFrame, table_root: str, partition_cols: list[str], label: str = "", base: str | None = None,
@@ -298,13 +345,12 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv") -> int:
 
 
 def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
-    """Make a version of a table queryable by name; partitions are discovered or taken from its manifest."""
+    """Make a version of a table queryable by name, with its partitions or buckets."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     manifest = _partitions(spark, path)
     if manifest is not None:
         files, by = f"{path.rsplit('/', 1)[0]}/{FILES}", ", ".join(manifest["by"])
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in T.StructType.fromJson(manifest["schema"]))
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({by}) LOCATION '{files}'")
+        spark.sql(f"CREATE TABLE {name} ({_columns_ddl(manifest['schema'])}) USING parquet PARTITIONED BY ({by}) LOCATION '{files}'")
         added = []
         for partition, where in manifest["partitions"].items():
             values = [x.split("=", 1) for x in partition.split("/")]
@@ -313,6 +359,10 @@ def register_table(spark: SparkSession, name: str, path: str, partitioned: bool
         if added:
             spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
         return
+    layout = _read_json(spark, f"{path}{LAYOUT}")
+    if layout is not None:
+        _create_bucketed(spark, name, path, layout)
+        return
     spark.catalog.createTable(name, path=path, source="parquet")
     if partitioned:
         spark.catalog.recoverPartitions(name)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,14 @@ log = logging.getLogger(__name__)
 FLUSH_MESSAGES = 500
 FLUSH_SECONDS = 30
 LANDING_PARTITIONS = ["year", "month", "day", "hour", "event_type"]
+# A type is a folder name up to this length, longer ones share a folder: file systems refuse names over 255 bytes.
+LONGEST_TYPE_FOLDER = 60
+LONG_TYPES = "other"
 LANDED_EVENT_SCHEMA = (
     "partition int, offset bigint, event_id string, event_type string, session_id string, "
     "user_id string, timestamp_text string, device string, source string, page string, "
     "product_id string, price decimal(12,2), order_id string, revenue decimal(12,2), query string, "
-    "raw_value string, msg_time timestamp")
+    "raw_value string, msg_time timestamp, type_text string")
 
 
 def topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -79,7 +83,8 @@ def decoded_for_landing(messages: DataFrame, flush_time: Column | None = None) -
     ``flush_time`` defaults to the micro-batch time (a live consumer); a
     replay of a recorded topic passes ``msg_time`` so every message lands in
     the hour it arrived.  Malformed messages are counted before they are
-    dropped.
+    dropped.  ``type_text`` keeps the type as sent inside the row, since a folder
+    name can't hold an empty or a very long one.
     """
     decoded = events.decode_messages(messages).observe(
         "ingest", F.count(F.lit(1)).alias("messages"),
@@ -87,7 +92,9 @@ def decoded_for_landing(messages: DataFrame, flush_time: Column | None = None) -
     flush = F.current_timestamp() if flush_time is None else flush_time
     return (decoded.where(F.col("is_valid"))
             .withColumn("_flush", flush)
-            .select(*events.INGEST_COLUMNS, "msg_time",
+            .withColumn("type_text", F.col("event_type"))
+            .withColumn("event_type", F.when(F.length("type_text") > LONGEST_TYPE_FOLDER, LONG_TYPES).otherwise(F.col("type_text")))
+            .select(*events.INGEST_COLUMNS, "msg_time", "type_text",
                     F.date_format("_flush", "yyyy").alias("year"),
                     F.date_format("_flush", "MM").alias("month"),
                     F.date_format("_flush", "dd").alias("day"),
@@ -95,14 +102,18 @@ def decoded_for_landing(messages: DataFrame, flush_time: Column | None = None) -
 
 
 class IngestLogger(StreamingQueryListener):
-    """Logs the malformed-message count of every ingest micro-batch."""
+    """Logs how many messages each micro-batch of one ingest stream had and how many were malformed, until the stream ends."""
+
+    def __init__(self, spark: SparkSession, stream_name: str):
+        self.spark, self.stream_name, self.run = spark, stream_name, None
 
     def onQueryStarted(self, event):
-        pass
+        if event.name == self.stream_name:
+            self.run = event.runId
 
     def onQueryProgress(self, event):
         metrics = event.progress.observedMetrics.get("ingest")
-        if metrics is not None:
+        if event.progress.name == self.stream_name and metrics is not None:
             log.info("ingest batch %s: %s messages, %s malformed", event.progress.batchId,
                      metrics["messages"], metrics["malformed"])
 
@@ -110,7 +121,8 @@ class IngestLogger(StreamingQueryListener):
         pass
 
     def onQueryTerminated(self, event):
-        pass
+        if event.runId == self.run:
+            self.spark.streams.removeListener(self)
 
 
 def start_ingest(messages: DataFrame, bronze_path: str, checkpoint: str, available_now: bool = False,
@@ -118,17 +130,21 @@ def start_ingest(messages: DataFrame, bronze_path: str, checkpoint: str, availab
     """Start landing ``messages`` into ``bronze_path`` as JSON Lines.
 
     ``available_now`` processes what is waiting and stops (a catch-up run);
-    otherwise batches are started every 30 seconds, and only when messages
-    arrived.
+    otherwise new messages are looked for every second, and the topic decides
+    when enough are waiting or have waited long enough for a batch.  The messages
+    and malformed messages of every batch are logged.
     """
+    name = f"ingest-{uuid.uuid4().hex[:12]}"
+    messages.sparkSession.streams.addListener(IngestLogger(messages.sparkSession, name))
     writer = (decoded_for_landing(messages, flush_time).writeStream
+              .queryName(name)
               .format("json")
               .option("path", bronze_path)
               .option("checkpointLocation", checkpoint)
               .partitionBy(*LANDING_PARTITIONS)
               .outputMode("append"))
     writer = (writer.trigger(availableNow=True) if available_now
-              else writer.trigger(processingTime=f"{FLUSH_SECONDS} seconds"))
+              else writer.trigger(processingTime="1 second"))
     return writer.start()
 
 
@@ -139,12 +155,14 @@ def stop_draining(query: StreamingQuery) -> None:
 
 
 def read_landed_events(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The landed raw events (JSON Lines) with their partition columns.
+    """The landed raw events (JSON Lines) with their partition columns and the type as sent.
 
     Partition values are read as text so '05' stays '05'.
     """
     schema = LANDED_EVENT_SCHEMA + ", year string, month string, day string, hour string"
-    return spark.read.schema(schema).json(bronze_path)
+    # Rows without a type of their own have it in their folder's name.
+    return (spark.read.schema(schema).json(bronze_path)
+            .withColumn("event_type", F.coalesce("type_text", "event_type")).drop("type_text"))
 
 
 def hour_filter(hour_start: dt.datetime) -> Column:

@@ -3,6 +3,7 @@ empty loads leave targets alone, streams neither lose nor repeat rows."""
 
 import datetime as dt
 import json
+import time
 from decimal import Decimal
 
 import pytest
@@ -344,3 +345,44 @@ def test_abandoned_carts_in_any_order_of_arrival(spark, tmp_path, backwards):
     got = lake.read_current(spark, str(tmp_path / "carts"))
     assert [(r.session_id, r.user_id, r.products, r.cart_value, r.last_cart_ts.minute) for r in got.orderBy("session_id").collect()] == [
         ("s1", "u1", 1, Decimal("2.50"), 1), ("s4", None, 1, Decimal("2.50"), 7)]
+
+
+def test_joins_by_user_need_no_shuffle_of_the_order_mart(spark, landing, tmp_path):
+    root = str(tmp_path / "lake")
+    assert jobs.daily_batch(spark, landing, root, D3, export_reports=False).ok
+    mart = spark.table("mart_fct_orders")
+    assert _rows(mart) == _rows(Layers(spark, landing, upto=D3, as_of=D3 + dt.timedelta(days=1)).mart_fct_orders)
+    per_user = mart.groupBy("user_id").agg(F.sum("net_amount"))
+    assert "Exchange" not in per_user._jdf.queryExecution().executedPlan().toString()
+    joined = mart.hint("merge").join(spark.table("dim_users"), "user_id")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert joined.count() == 6
+
+
+def test_upsert_is_published_at_once_with_its_counts(spark, tmp_path):
+    target = str(tmp_path / "table")
+    lake.publish_version(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v int"), target)
+    new = spark.createDataFrame([("a", 5), ("c", 6), ("c", 6), (None, 7)], "k string, v int")
+    assert jobs.upsert_table(spark, new, target, ["k"]) == (2, 4)
+    assert sorted(map(str, (tuple(r) for r in lake.read_current(spark, target).collect()))) == sorted(
+        map(str, [("a", 5), ("b", 3), ("c", 6), ("c", 6), (None, 4), (None, 7)]))
+    assert len(lake.list_names(spark, f"{target}/{lake.COMMIT_DIR}")) == 2
+
+
+def test_ingest_keeps_odd_types_and_logs_malformed_messages(spark, tmp_path, caplog):
+    """Made-up messages whose type can't be a folder name."""
+    types = ["", "search", "x" * 400, "a/b=c %", "other", " Search"]
+    rows = [("clicks", 0, i, dt.datetime(2025, 3, 1), None, json.dumps({"event_type": t})) for i, t in enumerate(types)]
+    rows.append(("clicks", 0, 99, dt.datetime(2025, 3, 1), None, "{broken"))
+    topic, bronze = str(tmp_path / "topic"), str(tmp_path / "bronze")
+    spark.createDataFrame(rows, LANDED_SCHEMAS["event_messages"]).coalesce(1).write.parquet(topic)
+    with caplog.at_level("INFO", logger="lakecart.streaming.ingest"):
+        query = ingest.start_ingest(ingest.replay_stream(spark, topic), bronze, str(tmp_path / "ckpt"))
+        ingest.stop_draining(query)
+        for _ in range(50):
+            if caplog.messages:
+                break
+            time.sleep(0.2)
+    landed = {r.offset: r.event_type for r in ingest.read_landed_events(spark, bronze).collect()}
+    assert landed == dict(enumerate(types))
+    assert sum("7 messages, 1 malformed" in m for m in caplog.messages) == 1
