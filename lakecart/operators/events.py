@@ -54,6 +54,17 @@ def _json_money(v: Column, path: str) -> Column:
                   F.try_variant_get(v, path, "decimal(12,2)"))
 
 
+def json_object(text: Column) -> Column:
+    """The JSON object that a text is, as a variant; NULL unless the text is one object with nothing after it."""
+    # The parser stops after the first value, so the message is put into an
+    # array before an end mark: the mark comes second only when the message is
+    # one value with nothing after it.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{END_MARK}]")))
+    trimmed = F.btrim(text, F.lit(" \t\n\r"))
+    return F.when((F.try_variant_get(listed, "$[1]", "long") == END_MARK) & trimmed.startswith("{") & trimmed.endswith("}"),
+                  F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def decode_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Decode every message; adds ``is_valid``, ``type_sent`` and the fields.
 
@@ -61,20 +72,12 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFr
     null; ``type_sent`` says whether a non-null type was present.
     """
     raw = F.col(value_col)
-    # The parser stops after the first value, so the message is put into an
-    # array before an end mark: the mark comes second only when the message is
-    # one value with nothing after it.
-    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f",{END_MARK}]")))
-    doc = F.try_variant_get(listed, "$[0]", "variant")
-    trimmed = F.btrim(raw, F.lit(" \t\n\r"))
-    is_object = (doc.isNotNull() & (F.try_variant_get(listed, "$[1]", "long") == END_MARK)
-                 & trimmed.startswith("{") & trimmed.endswith("}"))
     type_node = F.try_variant_get(F.col("_doc"), "$.event_type", "variant")
     type_sent = type_node.isNotNull() & ~F.coalesce(F.is_variant_null(type_node), F.lit(False))
     fields = {name: _json_text(F.col("_doc"), path) for name, path in TEXT_FIELDS.items()}
     fields.update({name: _json_money(F.col("_doc"), path) for name, path in MONEY_FIELDS.items()})
-    return (messages.withColumn("_doc", F.when(is_object, doc))
-            .withColumn("is_valid", F.coalesce(is_object, F.lit(False)))
+    return (messages.withColumn("_doc", json_object(raw))
+            .withColumn("is_valid", F.col("_doc").isNotNull())
             .withColumn("type_sent", F.col("is_valid") & type_sent)
             .withColumn("event_type",
                         F.when(F.col("type_sent"), F.try_variant_get(F.col("_doc"), "$.event_type", "string"))

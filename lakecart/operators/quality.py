@@ -155,6 +155,22 @@ def orphan_count(child: DataFrame, key: str, parent: DataFrame, parent_key: str
     return orphans.agg(F.count(F.lit(1)).alias("orphans"))
 
 
+def order_total_mismatches(silver_orders: DataFrame, silver_lines: DataFrame) -> DataFrame:
+    """Orders whose total isn't the sum of their lines, with the difference.
+
+    An order without a total is always listed, one without lines unless its total is 0. Lines are summed before the join.
+    """
+    lines = silver_lines.groupBy("order_id").agg(
+        F.sum("total_price").alias("_sum"), F.count(F.lit(1)).alias("lines"), F.count_if(F.col("total_price").isNull()).alias("unpriced_lines"))
+    none = F.lit(0).cast("bigint")
+    total = F.coalesce("_sum", F.lit(0)).cast("decimal(38,2)")
+    return (silver_orders.select("order_id", "status", "order_date", "total_amount").join(lines, "order_id", "left")
+            .where(F.col("total_amount").isNull() | (F.col("total_amount") != total))
+            .select("order_id", "status", "order_date", "total_amount", total.alias("lines_total"),
+                    (F.col("total_amount") - total).cast("decimal(38,2)").alias("difference"),
+                    F.coalesce("lines", none).alias("lines"), F.coalesce("unpriced_lines", none).alias("unpriced_lines")))
+
+
 def reference_integrity_checks(orders: DataFrame, users: DataFrame, order_lines: DataFrame,
                                products: DataFrame) -> DataFrame:
     """Orphaned foreign keys: orders to users, order lines to orders and products."""

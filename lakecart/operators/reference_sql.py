@@ -455,6 +455,18 @@ FROM (SELECT unnest([
   {'check_order': 4, 'check_name': 'email_unique',
    'observed': CAST(count(*) - count(DISTINCT email) - (CASE WHEN count(*) > count(email) THEN 1 ELSE 0 END) AS DOUBLE)}
   ], max_depth := 2) FROM silver_users)"""),
+    "order_total_mismatches": with_base("""
+SELECT o.order_id, o.status, o.order_date, o.total_amount, CAST(coalesce(sum(l.total_price), 0) AS DECIMAL(38,2)) AS lines_total,
+  CAST(o.total_amount - coalesce(sum(l.total_price), 0) AS DECIMAL(38,2)) AS difference,
+  count(l.item_id) AS lines, count(l.item_id) FILTER (WHERE l.total_price IS NULL) AS unpriced_lines
+FROM silver_orders o LEFT JOIN silver_order_lines l ON o.order_id = l.order_id
+GROUP BY o.order_id, o.status, o.order_date, o.total_amount
+HAVING o.total_amount IS NULL OR o.total_amount != coalesce(sum(l.total_price), 0)"""),
+    "customer_identities": """WITH RECURSIVE held AS (
+  SELECT DISTINCT user_id, lower(trim(email, ' ')) AS email FROM shop_users WHERE user_id IS NOT NULL),
+links AS (SELECT DISTINCT a.user_id, b.user_id AS other FROM held a JOIN held b ON a.email = b.email AND a.email != ''),
+reached AS (SELECT user_id, user_id AS other FROM held UNION SELECT r.user_id, l.other FROM reached r JOIN links l ON r.other = l.user_id)
+SELECT user_id, min(other) AS customer_id, count(*) AS accounts FROM reached GROUP BY user_id""",
     "signup_not_future_check": with_base(f"""
 SELECT 'users' AS entity, 'signup_date_not_future' AS check_name, observed = 0 AS passed, observed
 FROM (SELECT count(*) FILTER (WHERE signup_date > {AS_OF}) AS observed FROM silver_users)"""),
@@ -602,6 +614,26 @@ SELECT session_id,
   bool_or(event_type = 'add_to_cart') AS added_to_cart, bool_or(event_type = 'order_placed') AS placed_order,
   arg_min(device, (event_ts, event_id)) AS device, arg_min(source, (event_ts, event_id)) AS source
 FROM silver_events WHERE session_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY session_id""",
+    "channel_attribution": f"""WITH {INGESTED_CTE}, {SILVER_ORDERS_CTE},
+visits AS (SELECT session_id, arg_min(user_id, (event_ts, event_id)) FILTER (WHERE user_id IS NOT NULL) AS user_id,
+    min(event_ts) AS began, arg_min(struct_pack(s := source), (event_ts, event_id)).s AS source
+  FROM silver_events WHERE session_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY session_id),
+pairs AS (SELECT o.order_id, v.session_id, v.source,
+    CAST(coalesce(o.net_amount, 0) AS DOUBLE) / count(*) OVER (PARTITION BY o.order_id) AS share
+  FROM silver_orders o JOIN visits v ON o.user_id = v.user_id AND v.began BETWEEN o.created_at - INTERVAL 30 DAY AND o.created_at
+  WHERE o.status = 'completed')
+SELECT source, count(DISTINCT session_id) AS visits, count(DISTINCT order_id) AS orders, sum(share) AS revenue FROM pairs GROUP BY source""",
+    "event_schema_inventory": f"""WITH RECURSIVE {INGESTED_CTE},
+fields AS (
+  SELECT partition, "offset", msg_time, event_type, unnest(json_keys(raw_value)) AS key, CAST(raw_value AS JSON) AS parent, '' AS above FROM ingested
+  UNION ALL
+  SELECT partition, "offset", msg_time, event_type, unnest(json_keys(value)), value, above || key || '.'
+  FROM (SELECT *, json_extract(parent, '$."' || key || '"') AS value FROM fields) WHERE json_type(value) = 'OBJECT')
+SELECT event_type, above || key AS path,
+  CASE json_type(parent, '$."' || key || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS value_type,
+  count(DISTINCT (partition, "offset")) AS messages, min(msg_time) AS first_seen, max(msg_time) AS last_seen
+FROM fields GROUP BY ALL""",
     "product_engagement": f"""WITH {INGESTED_CTE}, {SILVER_PRODUCTS_CTE}
 SELECT e.product_id, p.name, p.category, e.view_sessions, e.cart_sessions, e.order_sessions,
   CASE WHEN e.view_sessions > 0 THEN CAST(e.cart_sessions AS DOUBLE) / e.view_sessions END AS view_to_cart_rate

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecart.functions.dedup import first_per_key
-from lakecart.operators import baskets, clean, events, extract, marts, merge, quality, quarantine, reports, restatements, staging, star
+from lakecart.operators import attribution, baskets, clean, event_fields, events, extract, identities, marts, merge, quality, quarantine, reports, restatements, staging, star
 from lakecart.plans.layers import DEFAULT_AS_OF, Layers
 from lakecart.sources.landing import Landing
 
@@ -247,6 +247,17 @@ def reference_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
                                               layers.silver_order_lines, layers.silver_products)
 
 
+def order_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose total differs from the sum of their lines, to be corrected before revenue is reported."""
+    layers = _layers(spark, root)
+    return quality.order_total_mismatches(layers.silver_orders, layers.silver_order_lines)
+
+
+def customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """The customer behind each user account, found by shared email addresses."""
+    return identities.customer_identities(Landing(spark, root).users())
+
+
 def signup_not_future_check(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return quality.signup_not_future_check(_layers(spark, root, as_of).silver_users, as_of)
 
@@ -352,6 +363,17 @@ def order_event_attribution(spark: SparkSession, root: str) -> DataFrame:
     return events.order_event_attribution(layers.silver_events, layers.silver_orders)
 
 
+def channel_attribution(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Revenue of completed orders by the traffic sources of the buyers' visits before them."""
+    layers = _layers(spark, root)
+    return attribution.channel_attribution(layers.silver_orders, events.session_summary(layers.silver_events), days)
+
+
+def event_schema_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """The fields that clickstream messages carry, to notice changes in what producers send."""
+    return event_fields.event_schema_inventory(Landing(spark, root).event_messages())
+
+
 def product_engagement(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
     return events.product_engagement(layers.silver_events, layers.silver_products)
