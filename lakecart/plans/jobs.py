@@ -71,6 +71,8 @@ PICK_STATE = {
     "latest_products": ("products", LANDED_PRODUCTS),
     "latest_order_lines": ("order_lines", LANDED_ORDER_LINES),
 }
+# What a source without order lines does not have.
+LINE_DATASETS = {"latest_order_lines", "silver_order_lines", "gold_product_metrics"}
 SELECTED = {"silver_orders": SILVER_ORDER_COLUMNS, "silver_users": SILVER_USER_COLUMNS,
             "silver_products": SILVER_PRODUCT_COLUMNS, "silver_order_lines": SILVER_LINE_COLUMNS}
 
@@ -275,6 +277,11 @@ def _note_keys(state: Lake, name: str, version: str, given: DataFrame | None, la
     lake.publish_addition(new, state.table_root(f"keys_of_{name}"), label)
 
 
+def _left_out(layers: Layers) -> set[str]:
+    """Datasets that a run skips because what they are made from has not landed."""
+    return set() if layers.landing.has(LANDED_ORDER_LINES) else LINE_DATASETS
+
+
 def _merge_previous_picks(spark: SparkSession, state: Lake, layers: Layers, day) -> DataFrame | None:
     """Point the layers' newest-version picks at the picks of the latest
     earlier run merged with the rows landed since that run's day.
@@ -288,12 +295,12 @@ def _merge_previous_picks(spark: SparkSession, state: Lake, layers: Layers, day)
     order versions that may have changed since: those picked then and those
     landed since, of every order landed since.
     """
-    found = {name: state.written_before(name, day) for name in PICK_STATE}
+    found = {name: state.written_before(name, day) for name in PICK_STATE if name not in _left_out(layers)}
     if not all(found.values()):
         return None
     changed = None
-    for name, (entity, table) in PICK_STATE.items():
-        since, version = found[name]
+    for name, (since, version) in found.items():
+        entity, table = PICK_STATE[name]
         landed = layers.landing.table(table)
         newer = landed.where(F.col("batch_date") > F.lit(since))
         late = landed.where((F.col("batch_date") <= F.lit(since))
@@ -339,15 +346,18 @@ def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
     state = state or Lake(spark, lake_root)
     label = day.isoformat()
 
+    layers = Layers(spark, landing_root, upto=day, as_of=as_of, run_ts=run_ts,
+                    previous=_previous_state(state, day), given_keys=_given_keys(state))
+    left_out = _left_out(layers)
+
     if run_extract:
         source = source or Source(spark, landing_root)
-        extracted = daily_extract(spark, source, f"{state.root}/landing", day).collect()
+        tables = [name for name in EXTRACT_TABLES if name != "order_items" or not left_out]
+        extracted = daily_extract(spark, source, f"{state.root}/landing", day, tables).collect()
         failed = [r.table_name for r in extracted if r.rows_extracted < 0]
         if failed:
             raise RunFailed(f"extract failed for {failed} on {day}")
 
-    layers = Layers(spark, landing_root, upto=day, as_of=as_of, run_ts=run_ts,
-                    previous=_previous_state(state, day), given_keys=_given_keys(state))
     changed = _merge_previous_picks(spark, state, layers, day) if incremental else None
 
     def publish(name: str) -> tuple[str, bool, int, str]:
@@ -363,8 +373,9 @@ def daily_batch(spark: SparkSession, landing_root: str, lake_root: str, day,
         return name, True, n, version
 
     with lake.spread_partitions(spark):
-        record = _at_once(spark, publish, PICK_STATE)
-        record += _at_once(spark, publish, SILVER_DATASETS)
+        record = [(name, False, None, None) for name in (*PICK_STATE, *SILVER_DATASETS) if name in left_out]
+        record += _at_once(spark, publish, [name for name in PICK_STATE if name not in left_out])
+        record += _at_once(spark, publish, [name for name in SILVER_DATASETS if name not in left_out])
 
     checks = all_quality_checks(layers)
     check_rows = checks.collect()
@@ -401,6 +412,10 @@ def _publish_gated(state: Lake, layers: Layers, label: str) -> list[tuple[str, b
     """Write gold, the star schema and the marts; their rows of the run record."""
     record = []
     for name in GATED_DATASETS:
+        if name in _left_out(layers):
+            log.warning("%s is skipped: no order lines have landed", name)
+            record.append((name, False, None, None))
+            continue
         table, root = getattr(layers, name), state.table_root(name)
         with lake.spread_partitions(state.spark):
             if name in BUCKETS:
@@ -432,9 +447,10 @@ def publish_without_failing_rows(spark: SparkSession, landing_root: str, lake_ro
         daily_batch(spark, landing_root, lake_root, day, run_extract=False, export_reports=False, run_ts=run_ts, state=state)
     record = {row["dataset"]: row for row in state.record(day)}
     checks = lake.read_current(spark, f"{state.record_root(day)}/checks")
-    if not all(record[name]["written"] for name in GATED_DATASETS):
-        layers = Layers(spark, landing_root, upto=day, as_of=as_of, run_ts=run_ts, given_keys=_given_keys(state))
-        for name in SILVER_DATASETS:
+    layers = Layers(spark, landing_root, upto=day, as_of=as_of, run_ts=run_ts, given_keys=_given_keys(state))
+    left_out = _left_out(layers)
+    if not all(record[name]["written"] for name in GATED_DATASETS if name not in left_out):
+        for name in [name for name in SILVER_DATASETS if name not in left_out]:
             layers.__dict__[name] = lake.read_version(spark, record[name]["version"]).select(*SELECTED[name])
         found = quarantine.quality_quarantine(layers.silver_orders, layers.silver_users, as_of)
         version, n = lake.publish_version(found, state.table_root("quarantine"), label=label)
@@ -454,7 +470,7 @@ def publish_without_failing_rows(spark: SparkSession, landing_root: str, lake_ro
         lake.publish_version(checks, f"{state.record_root(day)}/checks", label=label)
         lake.publish_version(spark.createDataFrame(list(record.values()), RECORD_SCHEMA), state.record_root(day), label=label)
         _register(state, day)
-    passed = all(record[name]["written"] for name in GATED_DATASETS)
+    passed = all(record[name]["written"] for name in GATED_DATASETS if name not in left_out)
     datasets = spark.createDataFrame([(name, record[name]["written"], record[name]["rows"]) for name in GATED_DATASETS], DATASET_RESULT)
     return RunResult(day, passed, passed, datasets, checks)
 

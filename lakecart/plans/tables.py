@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakecart.functions.dedup import first_per_key
 from lakecart.operators import attribution, baskets, clean, event_fields, events, extract, identities, marts, merge, quality, quarantine, reports, restatements, staging, star
 from lakecart.plans.layers import DEFAULT_AS_OF, Layers
-from lakecart.sources.landing import Landing
+from lakecart.sources.landing import LANDED_ORDER_LINES, Landing
 
 log = logging.getLogger(__name__)
 
@@ -288,7 +288,7 @@ class Source:
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return extract.source_order_lines(self._landing.order_lines())
+        return extract.source_order_lines(self._landing.table(LANDED_ORDER_LINES))
 
     def written(self, path: str) -> Source:
         """The same source with its tables written below ``path``, for extracts of many days."""

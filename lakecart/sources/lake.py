@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 from pyspark import SparkContext
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -279,17 +278,6 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
     return read_version(spark, version) if version else None
 
 
-def read_optional(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read a Parquet table, or an empty table of ``schema`` when the path is
-    missing, so that outputs depending on it can be skipped instead of failing."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _dated_text(df: DataFrame, day: Column) -> DataFrame:
     """Rows as they land: timestamps as text, and the zero-padded parts of their day's folder."""
     columns = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) else F.col(f.name)

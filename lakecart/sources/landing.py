@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecart.session import prepare
+from lakecart.sources.lake import path_exists
 
 LANDED_USERS = "shop_users"
 LANDED_PRODUCTS = "shop_products"
@@ -109,8 +110,12 @@ class Landing:
     def orders(self) -> DataFrame:
         return self.table(LANDED_ORDERS)
 
+    def has(self, name: str) -> bool:
+        return path_exists(self.spark, self.path(name))
+
     def order_lines(self) -> DataFrame:
-        return self.table(LANDED_ORDER_LINES)
+        """The landed order lines; no rows where the source has no such table."""
+        return self.table(LANDED_ORDER_LINES) if self.has(LANDED_ORDER_LINES) else self.spark.createDataFrame([], LANDED_SCHEMAS[LANDED_ORDER_LINES])
 
     def event_messages(self) -> DataFrame:
         return self.table(EVENT_MESSAGES)

@@ -386,3 +386,16 @@ def test_ingest_keeps_odd_types_and_logs_malformed_messages(spark, tmp_path, cap
     landed = {r.offset: r.event_type for r in ingest.read_landed_events(spark, bronze).collect()}
     assert landed == dict(enumerate(types))
     assert sum("7 messages, 1 malformed" in m for m in caplog.messages) == 1
+
+
+def test_product_metrics_are_skipped_without_order_lines(spark, landing, tmp_path):
+    other = tmp_path / "landing"
+    other.mkdir()
+    for name in ("shop_users", "shop_products", "shop_orders"):
+        (other / f"{name}.parquet").symlink_to(f"{landing}/{name}.parquet")
+    for day in (D1, D2):
+        run = jobs.daily_batch(spark, str(other), str(tmp_path / "lake"), day, export_reports=False)
+        assert run.ok
+        assert {r.dataset for r in run.datasets.collect() if not r.written} == {"silver_order_lines", "gold_product_metrics"}
+    assert spark.table("mart_product_performance").count() == 3
+    assert jobs.publish_without_failing_rows(spark, str(other), str(tmp_path / "lake"), D2).ok
