@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecart.functions.dedup import first_per_key
-from lakecart.operators import attribution, baskets, clean, event_fields, events, extract, identities, marts, merge, quality, quarantine, reports, restatements, staging, star
+from lakecart.operators import attribution, baskets, clean, event_fields, events, extract, identities, marts, merge, quality, quarantine, repeat_purchases, reports, restatements, staging, star
 from lakecart.plans.layers import DEFAULT_AS_OF, Layers
 from lakecart.sources.landing import LANDED_ORDER_LINES, Landing
 
@@ -258,6 +258,12 @@ def customer_identities(spark: SparkSession, root: str) -> DataFrame:
     return identities.customer_identities(Landing(spark, root).users())
 
 
+def repeat_purchase_scores(spark: SparkSession, root: str, cutoff=dt.date(2025, 10, 3), days: int = 90) -> DataFrame:
+    """How likely each customer is to order again within ``days`` of ``cutoff``, for loyalty and win-back campaigns."""
+    landing = Landing(spark, root)
+    return repeat_purchases.repeat_purchase_scores(landing.orders(), landing.users(), cutoff, days)
+
+
 def signup_not_future_check(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return quality.signup_not_future_check(_layers(spark, root, as_of).silver_users, as_of)
 
