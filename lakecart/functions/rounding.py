@@ -35,9 +35,3 @@ def round_ratio_half_up(numerator: Column, denominator: Column, num_scale: int,
     out_type = f"decimal(38,{out_scale})"
     return F.when(denominator.isNull() | (denominator == 0), F.lit(None).cast(out_type)).otherwise(
         (signed.cast(out_type) / F.lit(10 ** out_scale)).cast(out_type))
-
-
-def round_half_up(c: Column, scale: int, out_type: str | None = None) -> Column:
-    """Built-in ``round`` (HALF_UP, i.e. halves away from zero) with a cast."""
-    r = F.round(c, scale)
-    return r.cast(out_type) if out_type else r

@@ -8,8 +8,6 @@ The raw text is kept so unknown keys survive.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -390,9 +388,3 @@ def search_terms_daily(silver: DataFrame, k: int = 20) -> DataFrame:
         F.sum("n").alias("searches"), F.count_distinct("session_id").alias("sessions"))
     ranked = top_k_per_group(counts, ["event_date"], [F.col("searches").desc(), F.col("term").asc()], k)
     return ranked.select("event_date", F.col("_rank").alias("rank"), "term", "searches", "sessions")
-
-
-def event_hour_bounds(hour) -> tuple[dt.datetime, dt.datetime]:
-    start = hour if isinstance(hour, dt.datetime) else dt.datetime.fromisoformat(str(hour))
-    return start, start + dt.timedelta(hours=1)
-

@@ -614,6 +614,14 @@ SELECT session_id,
   bool_or(event_type = 'add_to_cart') AS added_to_cart, bool_or(event_type = 'order_placed') AS placed_order,
   arg_min(device, (event_ts, event_id)) AS device, arg_min(source, (event_ts, event_id)) AS source
 FROM silver_events WHERE session_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY session_id""",
+    "order_event_attribution": f"""WITH {INGESTED_CTE}, {SILVER_ORDERS_CTE},
+placed AS (SELECT * FROM silver_events WHERE event_type = 'order_placed' AND order_id IS NOT NULL),
+first AS (SELECT * FROM placed QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_ts NULLS LAST, event_id) = 1)
+SELECT p.source, p.device, count(*) AS order_events, count(o.order_id) AS matched_orders,
+  CAST(coalesce(sum(o.net_amount), 0) AS DECIMAL(38,2)) AS matched_net_revenue,
+  count(f.event_id) FILTER (WHERE o.order_id IS NULL) AS unmatched_orders
+FROM placed p LEFT JOIN first f ON p.event_id = f.event_id LEFT JOIN silver_orders o ON f.order_id = o.order_id
+GROUP BY p.source, p.device""",
     "channel_attribution": f"""WITH {INGESTED_CTE}, {SILVER_ORDERS_CTE},
 visits AS (SELECT session_id, arg_min(user_id, (event_ts, event_id)) FILTER (WHERE user_id IS NOT NULL) AS user_id,
     min(event_ts) AS began, arg_min(struct_pack(s := source), (event_ts, event_id)).s AS source

@@ -114,6 +114,15 @@ def dim_products(stg_products: DataFrame, previous: DataFrame | None = None, run
     return _type1_dimension(current, "product_id", "product_key", DIM_PRODUCT_COLUMNS, previous, run_ts, given)
 
 
+def order_facts(stg_orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Orders with the key of their user (``user_id`` and ``user_key`` of ``users``) and of their day in the calendar."""
+    return (stg_orders.join(users.select("user_id", "user_key"), "user_id", "left")
+            .withColumn("date_key", date_key("order_date"))
+            .select("order_id", "user_key", "date_key", "status", "total_amount", "discount_amount",
+                    "shipping_cost", "net_amount", "payment_method", "shipping_country",
+                    "is_high_value", "created_at"))
+
+
 def fact_orders(stg_orders: DataFrame, dim_users_df: DataFrame, previous: DataFrame | None = None,
                 run_ts=None, given: DataFrame | None = None) -> DataFrame:
     """Order fact: one row per order with order, user and calendar keys.
@@ -121,13 +130,7 @@ def fact_orders(stg_orders: DataFrame, dim_users_df: DataFrame, previous: DataFr
     A changed order replaces its earlier fact row but keeps its ``order_key``;
     orders absent from this batch stay as they were.
     """
-    users = dim_users_df.select("user_id", "user_key")
-    facts = (stg_orders.join(users, "user_id", "left")
-             .withColumn("date_key", date_key("order_date"))
-             .select("order_id", "user_key", "date_key", "status", "total_amount", "discount_amount",
-                     "shipping_cost", "net_amount", "payment_method", "shipping_country",
-                     "is_high_value", "created_at"))
-    keyed = assign_surrogate_keys(facts, "order_id", "order_key", previous if given is None else given)
+    keyed = assign_surrogate_keys(order_facts(stg_orders, dim_users_df), "order_id", "order_key", previous if given is None else given)
     fresh = keyed.withColumn("_loaded_at", _stamp(run_ts)).select(*FACT_ORDER_COLUMNS)
     if previous is None:
         return fresh

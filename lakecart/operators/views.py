@@ -83,7 +83,8 @@ def view_customer_ltv(fact: DataFrame, dim_date: DataFrame, dim_users: DataFrame
 
 def view_cohort_retention(fact: DataFrame, dim_date: DataFrame, dim_users: DataFrame) -> DataFrame:
     """Distinct active buyers per signup cohort and whole months since signup."""
-    joined = _with_calendar(fact, dim_date, "year", "month")
+    # One row for each month in which a user ordered, before the users are joined: few even for an account with very many orders.
+    joined = _with_calendar(fact, dim_date, "year", "month").select("user_key", "year", "month").distinct()
     users = dim_users.select("user_key", "cohort_month")
     cohort_year = F.split_part(F.col("cohort_month"), F.lit("-"), F.lit(1)).cast("int")
     cohort_mon = F.split_part(F.col("cohort_month"), F.lit("-"), F.lit(2)).cast("int")

@@ -185,11 +185,6 @@ def daily_extract(spark: SparkSession, source: Source, landing_zone: str, day,
     return spark.createDataFrame(rows, "table_name string, rows_extracted bigint")
 
 
-def full_extract(spark: SparkSession, source: Source, landing_zone: str, table: str, day) -> int:
-    """Land a full snapshot of users or products under the run day's folder."""
-    snapshot = extract_ops.extract_full(table, source.users, source.products)
-    return lake.write_json_lines_by_day(snapshot, f"{landing_zone.rstrip('/')}/{table}", day)
-
 
 EXTRACTS_BY_DAY = {
     "orders": lambda source: extract_ops.extract_orders_by_day(source.orders, source.users),
@@ -542,10 +537,7 @@ def load_table(spark: SparkSession, rows: DataFrame, target_root: str) -> int:
     The new content is a new version committed in one step (truncate and
     insert as one unit).  An empty batch leaves the table as it was.
     """
-    if rows.isEmpty():
-        return 0
-    _, n = lake.publish_version(rows, target_root)
-    return n
+    return lake.publish_version(rows, target_root, allow_empty=False)[1]
 
 
 def upsert_table(spark: SparkSession, rows: DataFrame, target_root: str, keys) -> tuple[int, int]:

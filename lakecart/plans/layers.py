@@ -13,6 +13,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakecart.operators import clean, events, gold, marts, staging, star, views
 from lakecart.sources.landing import Landing
@@ -119,30 +120,44 @@ class Layers:
         return star.fact_orders(self.stg_orders, self.dim_users, self.previous.get("fact_orders"),
                                 self.run_ts, self.given_keys.get("fact_orders"))
 
+    # What the views read of the star schema. Until its tables are made, users and products are told apart by their
+    # ids: a view has no keys in its result, so none are given for it.
+    @property
+    def _users(self) -> DataFrame:
+        return self.__dict__["dim_users"] if "dim_users" in self.__dict__ else self.stg_users.withColumn("user_key", F.col("user_id"))
+
+    @property
+    def _products(self) -> DataFrame:
+        return self.__dict__.get("dim_products", self.stg_products)
+
+    @property
+    def _facts(self) -> DataFrame:
+        return self.__dict__["fact_orders"] if "fact_orders" in self.__dict__ else star.order_facts(self.stg_orders, self._users)
+
     # analytics views
     @cached_property
     def view_revenue_daily(self) -> DataFrame:
-        return views.view_revenue_daily(self.fact_orders, self.dim_date)
+        return views.view_revenue_daily(self._facts, self.dim_date)
 
     @cached_property
     def view_revenue_weekly(self) -> DataFrame:
-        return views.view_revenue_weekly(self.fact_orders, self.dim_date)
+        return views.view_revenue_weekly(self._facts, self.dim_date)
 
     @cached_property
     def view_customer_ltv(self) -> DataFrame:
-        return views.view_customer_ltv(self.fact_orders, self.dim_date, self.dim_users)
+        return views.view_customer_ltv(self._facts, self.dim_date, self._users)
 
     @cached_property
     def view_cohort_retention(self) -> DataFrame:
-        return views.view_cohort_retention(self.fact_orders, self.dim_date, self.dim_users)
+        return views.view_cohort_retention(self._facts, self.dim_date, self._users)
 
     @cached_property
     def view_top_products(self) -> DataFrame:
-        return views.view_top_products(self.fact_orders, self.silver_order_lines, self.dim_products)
+        return views.view_top_products(self._facts, self.silver_order_lines, self._products)
 
     @cached_property
     def view_payment_breakdown(self) -> DataFrame:
-        return views.view_payment_breakdown(self.fact_orders)
+        return views.view_payment_breakdown(self._facts)
 
     # marts
     @cached_property

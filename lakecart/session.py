@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -70,21 +69,3 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder below the shared checkpoint root."""
     root = checkpoint_root(spark)
     return f"{root}/lakecart-{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    if is_local(path):
-        os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)

@@ -135,11 +135,11 @@ def version_time(version: str) -> dt.datetime:
 
 
 def publish_version(df: DataFrame, table_root: str, partition_cols: list[str] | None = None,
-                    label: str = "") -> tuple[str, int]:
+                    label: str = "", allow_empty: bool = True) -> tuple[str, int]:
     """Write ``df`` as a new version of the table and commit it.
 
     Returns the version's folder and its row count.  Until the commit marker
-    exists the version is invisible to :func:`current_version`.
+    exists the version is invisible to :func:`current_version`; without ``allow_empty``, a version without rows gets none.
     """
     root = table_root.rstrip("/")
     version = new_version_name(label)
@@ -150,8 +150,10 @@ def publish_version(df: DataFrame, table_root: str, partition_cols: list[str] |
     else:
         out, obs = counted(df)
         out.write.mode("errorifexists").parquet(target)
-    touch(df.sparkSession, f"{root}/{COMMIT_DIR}/{version}")
-    return target, observed_rows(obs)
+    rows = observed_rows(obs)
+    if rows or allow_empty:
+        touch(df.sparkSession, f"{root}/{COMMIT_DIR}/{version}")
+    return target, rows
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lakecart.plans import jobs
+from lakecart.plans import jobs, tables
 from lakecart.plans.layers import Layers
 from lakecart.plans.tables import Source
 from lakecart.sources import lake
@@ -399,3 +399,31 @@ def test_product_metrics_are_skipped_without_order_lines(spark, landing, tmp_pat
         assert {r.dataset for r in run.datasets.collect() if not r.written} == {"silver_order_lines", "gold_product_metrics"}
     assert spark.table("mart_product_performance").count() == 3
     assert jobs.publish_without_failing_rows(spark, str(other), str(tmp_path / "lake"), D2).ok
+
+
+def test_warehouse_tables_hold_what_was_loaded(spark, landing, tmp_path):
+    layers, warehouse = Layers(spark, landing), str(tmp_path / "warehouse")
+    sources = jobs.staging_sources(layers)
+    counts = {name: rows.count() for name, rows in sources.items()}
+    assert counts["stg_orders"] == 6 and counts["stg_users"] == 5
+    assert {r.table_name: r.rows_loaded for r in jobs.warehouse_staging_load(spark, layers, warehouse).collect()} == counts
+    orders = lake.read_current(spark, f"{warehouse}/stg_orders")
+    assert {kind for _, kind in orders.dtypes} == {"string"}
+    assert {(r.order_id, r.total_amount) for r in orders.collect()} == {(f"o{i}", "30.00") for i in range(6)}
+    # A target whose columns differ is reported and left as it was.
+    lake.publish_version(orders.withColumnRenamed("status", "state"), f"{warehouse}/stg_orders")
+    again = {r.table_name: r for r in jobs.load_reconcile(spark, layers, warehouse).collect()}
+    assert {name for name, r in again.items() if r.reconciled} == set(counts) - {"stg_orders"}
+    assert all(r.rows_loaded == r.target_rows == counts[name] for name, r in again.items() if name != "stg_orders")
+    assert "state" in lake.read_current(spark, f"{warehouse}/stg_orders").columns
+
+
+def test_republished_events_carry_the_fields_of_the_messages(spark, landing):
+    messages = spark.read.parquet(f"{landing}/event_messages.parquet").collect()
+    sent = {(m.partition, m.offset): json.loads(m.msg_value) for m in messages if m.offset != 100}
+    found = tables.events_republish_rows(spark, landing).collect()
+    assert len(found) == len(sent)
+    for row in found:
+        event = sent[row.source_partition, row.source_offset]
+        assert row.key == event["session_id"]
+        assert json.loads(row.value) == {k: v for k, v in event.items() if v is not None}
