@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecart.llm.words import by_slices, find_words, in_small_batches, line_hashes, mix, ngrams, repeated, sums
+from lakecart.llm.words import by_slices, find_words, in_small_batches, line_hashes, mix, ngrams, repeated, spare_name, sums
 from lakecart.session import scratch_dir
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -137,6 +137,7 @@ def keep_good(documents: DataFrame, text: str = "text", host: str = "source", ma
     path = scratch_dir(documents.sparkSession, "quality")
     in_small_batches(documents).select(F.col(host).alias("_host"), measures(F.col(text)).alias("_measures")).write.parquet(path)
     hosts = _rejected_hosts(documents.sparkSession.read.parquet(path), f"{path}-hosts", max_rate)
-    judged = documents.withColumn("_measures", measures(F.col(text)))
-    good = judged.filter(~fails_base(F.col("_measures.n_words"), F.col("_measures.n_repeat_words")))
+    own = spare_name(documents, "_measures")
+    judged = documents.withColumn(own, measures(F.col(text)))
+    good = judged.filter(~fails_base(F.col(own)["n_words"], F.col(own)["n_repeat_words"]))
     return good.join(hosts, good[host] == hosts["_host"], "left_anti").select(*documents.columns)

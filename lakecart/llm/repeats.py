@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakecart.llm.exchange import Exchange, in_blocks
-from lakecart.llm.words import Words, find_words, ngrams, sums
+from lakecart.llm.exchange import BLOCK, Exchange, in_blocks
+from lakecart.llm.words import Words, find_words, ngrams, spare_name, sums
 
 
 def _first_windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,6 +94,9 @@ def remove_repeats(documents: DataFrame, window: int = 20, key: str = "doc_id",
     Blocks of documents learn from each other which of their runs start earlier elsewhere. The passages made
     of such runs, and of runs that the block itself repeats, are then located in all texts of the block.
     """
+    # The blocks have a column of their own.
+    aside = spare_name(documents, BLOCK)
+    documents = documents.withColumnRenamed(BLOCK, aside)
     names = [c for c in documents.columns if c not in ("n_words", "n_removed", "kept")]
     blocks, n_blocks = in_blocks(documents.select(*names), key, text)
     last = np.iinfo(np.int64).max
@@ -124,7 +127,7 @@ def remove_repeats(documents: DataFrame, window: int = 20, key: str = "doc_id",
             cut = np.flatnonzero(np.append(True, np.diff(recurring) > 1))
             runs = zip(recurring[cut], recurring[np.append(cut[1:], len(recurring)) - 1] + window)
             removed |= locate(words, [(int(a), int(b)) for a, b in runs], window)
-        out = block.drop(["_block"])
+        out = block.drop([BLOCK])
         return (out.append_column("n_words", pa.array(words.counts.astype(np.int64)))
                 .append_column("n_removed", pa.array(sums(removed, words.first)))
                 .append_column("kept", _kept_texts(words, removed)))
@@ -132,7 +135,7 @@ def remove_repeats(documents: DataFrame, window: int = 20, key: str = "doc_id",
     schema = T.StructType([*documents.select(*names).schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType())])
     answers = exchange.answers(blocks)
-    return blocks.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(finish, schema)
+    return blocks.groupBy(BLOCK).cogroup(answers.groupBy(BLOCK)).applyInArrow(finish, schema).withColumnRenamed(aside, BLOCK)
 
 
 def without_repeats(documents: DataFrame, window: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:

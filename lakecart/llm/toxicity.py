@@ -111,13 +111,17 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, held_out: Column, k
 
     The model is fitted on at most ``max_labelled`` labelled documents for which ``held_out`` is false, picked
     by a hash of their keys. Nothing but the text enters a score; a null text is an empty one. Returns the key,
-    ``held_out``, ``score`` and ``predicted``, which is 1 from a score of one half.
+    ``held_out``, ``score`` and ``predicted``, which is 1 from a score of one half. Without any labelled
+    document, nothing is known to be toxic and every score is 0.
     """
     documents = in_small_batches(documents.select(F.col(key), F.coalesce(text, F.lit("")).alias("_text")))
     chosen = (labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull() & ~held_out)
               .orderBy(F.xxhash64(key), key).limit(max_labelled).select(key, label))
     rows = documents.join(F.broadcast(chosen), key).toArrow().sort_by(key)
-    model = fit(rows["_text"].to_pylist(), rows[label].to_numpy().astype(float))
-    score = F.arrow_udf(lambda texts: by_slices(model.score, texts), "double")
-    return (documents.select(key, F.coalesce(held_out, F.lit(False)).alias("held_out"), score("_text").alias("score"))
+    if rows.num_rows:
+        model = fit(rows["_text"].to_pylist(), rows[label].to_numpy().astype(float))
+        score = F.arrow_udf(lambda texts: by_slices(model.score, texts), "double")("_text")
+    else:
+        score = F.lit(0.0)
+    return (documents.select(key, F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -209,6 +209,14 @@ def line_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hashes[full], np.searchsorted(offsets, starts[full], side="right") - 1
 
 
+def spare_name(documents: DataFrame, name: str) -> str:
+    """``name``, made longer until no column has it."""
+    taken = {column.lower() for column in documents.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def in_small_batches(documents: DataFrame) -> DataFrame:
     """Let the session hand texts to Python by the thousand: they are long, and tasks should stay small."""
     documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)

@@ -72,3 +72,9 @@ def test_bad_hosts_stand_out_among_many_hosts_of_one_document(spark):
     rates = {r.host: r.short for r in quality.failure_rates(failures, "host", ("short",)).filter("n_documents > 1").collect()}
     assert len(rates) == 21 and rates.pop(-1) < 0.01
     assert min(rates.values()) > 0.9
+
+
+def test_a_column_named_like_the_measures_is_kept(spark):
+    rows = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(80)), "a", "own"), (2, "short", "a", "gone")],
+                                 "doc_id long, text string, source string, _measures string")
+    assert [(r.doc_id, r["_measures"]) for r in quality.keep_good(rows, max_rate=1.0).collect()] == [(1, "own")]

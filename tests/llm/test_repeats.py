@@ -51,3 +51,10 @@ def test_small_alphabets_in_many_blocks(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_columns_named_like_working_columns(spark):
+    said = " ".join(f"w{i}" for i in range(60))
+    rows = spark.createDataFrame([(1, said, "x", 7), (2, said, "y", 8), (3, None, None, None)], "doc_id long, text string, _block string, _block_ int")
+    found = {r.doc_id: r for r in repeats.remove_repeats(rows).collect()}
+    assert {k: (r["_block"], r["_block_"], r.n_removed) for k, r in found.items()} == {1: ("x", 7, 0), 2: ("y", 8, 60), 3: (None, None, 0)}

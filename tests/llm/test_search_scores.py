@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from lakecart.llm import hamming, language_model, queries, tool_calls, toxicity
 from lakecart.llm.exchange import BLOCK
@@ -138,3 +139,10 @@ def test_repeated_ids_and_more_neighbours_than_ids(spark):
         kept = dict(codes) | {3: min(codes[3][1], 2 ** 62)}
         ranked = sorted(((codes[0][1] ^ code) % 2 ** 64).bit_count() * 100 + i for i, code in kept.items())[:k]
         assert [r.distance * 100 + r.id for r in sorted(found, key=lambda r: r["rank"])] == ranked
+
+
+def test_nothing_is_toxic_without_labels(spark):
+    documents = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
+    found = toxicity.toxicity_scores(documents, labels, F.lit(False)).collect()
+    assert sorted((r.doc_id, r.score, r.predicted) for r in found) == [(1, 0.0, 0), (2, 0.0, 0)]
