@@ -70,11 +70,16 @@ def landed_topic(root: str) -> str:
     return f"{root.rstrip('/')}/{name[:-1]}[{name[-1]}]"
 
 
-def replay_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed topic files (Parquet) read as a stream, a few files per batch."""
-    return (spark.readStream.schema(LANDED_SCHEMAS[EVENT_MESSAGES])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+def replay_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Landed topic files (Parquet) read as a stream, a few files per batch.
+
+    Without a limit (None), a batch takes every file that waits. That is how to catch up with a long topic: the files are
+    read side by side, and a stream that compares each batch with all earlier events does so once.
+    """
+    reader = spark.readStream.schema(LANDED_SCHEMAS[EVENT_MESSAGES])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def decoded_for_landing(messages: DataFrame, flush_time: Column | None = None) -> DataFrame:

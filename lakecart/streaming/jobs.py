@@ -93,8 +93,11 @@ def hourly_events_job(spark: SparkSession, bronze_path: str, messages: DataFrame
 METRIC_KEYS = ["hour_start", "event_type"]
 
 
-def _store_batch(batch: DataFrame, batch_id: int, state_root: str) -> tuple[DataFrame, DataFrame]:
-    """Store a micro-batch's valid events; all events stored so far and the event ids of the batch."""
+def _store_batch(batch: DataFrame, batch_id: int, state_root: str) -> tuple[DataFrame, DataFrame | None]:
+    """Store a micro-batch's valid events; all events stored so far and the event ids of the batch.
+
+    Instead of the ids there is None when no other batch is stored: then every event is one of the batch.
+    """
     spark = batch.sparkSession
     decoded = (events.valid_events(batch).where(F.col("event_id").isNotNull())
                .select("event_id", "msg_time", "partition", "offset", "event_type", "session_id",
@@ -103,7 +106,10 @@ def _store_batch(batch: DataFrame, batch_id: int, state_root: str) -> tuple[Data
     # Overwriting the batch's own folder makes a replayed batch idempotent.
     folder = f"{state_root.rstrip('/')}/batch_id={batch_id}"
     lake.write_snapshot(decoded, folder)
-    return spark.read.parquet(state_root).drop("batch_id"), spark.read.parquet(folder).select("event_id").distinct()
+    stored = spark.read.parquet(state_root).drop("batch_id")
+    if lake.list_names(spark, state_root) == [f"batch_id={batch_id}"]:
+        return stored, None
+    return stored, spark.read.parquet(folder).select("event_id").distinct()
 
 
 def _recompute_hours(stored: DataFrame, touched_ids: DataFrame, allowed_lateness: str) -> tuple[DataFrame, DataFrame]:
@@ -132,13 +138,13 @@ def start_hourly_metrics(messages: DataFrame, state_root: str, metrics_root: str
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stored, touched = _store_batch(batch, batch_id, state_root)
-        metrics, hours = _recompute_hours(stored, touched, allowed_lateness)
-        current = lake.read_current(spark, metrics_root)
-        if current is None:
-            merged = metrics
+        if touched is None:
+            merged = events.stream_hourly_metrics(events.silver_events(stored), allowed_lateness)
         else:
-            kept = current.join(hours, "hour_start", "left_anti")
-            merged = kept.unionByName(metrics)
+            merged, hours = _recompute_hours(stored, touched, allowed_lateness)
+            current = lake.read_current(spark, metrics_root)
+            if current is not None:
+                merged = current.join(hours, "hour_start", "left_anti").unionByName(merged)
         lake.publish_version(merged, metrics_root, label=f"batch{batch_id}")
 
     writer = (messages.writeStream.foreachBatch(merge_batch)
@@ -178,9 +184,12 @@ def start_silver_events(messages: DataFrame, state_root: str, silver_path: str,
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        silver, days = _recompute_days(*_store_batch(batch, batch_id, state_root))
+        stored, touched = _store_batch(batch, batch_id, state_root)
+        silver, days = (events.silver_events(stored), []) if touched is None else _recompute_days(stored, touched)
         with lake.spread_partitions(spark):
             lake.write_partitioned(silver, silver_path, ["event_date"])
+        if not days:
+            return
         # A day whose only events turned out to belong to another day gets no rows above, so it keeps its old ones.
         filled = {r[0] for r in silver.select(F.coalesce(F.col("event_date").cast("string"), F.lit(NO_DAY))).distinct().collect()}
         for day in sorted(set(days) - filled):
@@ -207,6 +216,9 @@ def start_abandoned_carts(messages: DataFrame, state_root: str, carts_root: str,
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         stored, touched = _store_batch(batch, batch_id, state_root)
+        if touched is None:
+            lake.publish_version(events.abandoned_carts(events.silver_events(stored)), carts_root, label=f"batch{batch_id}")
+            return
         sessions = stored.join(touched, "event_id", "left_semi").where("session_id IS NOT NULL").select("session_id").distinct()
         # An event belongs to the session of its first copy, so all copies of the sessions' events are compared.
         own = stored.join(sessions, "session_id", "left_semi").select("event_id").distinct()
@@ -273,7 +285,7 @@ def stream_hourly_metrics(spark: SparkSession, root: str, allowed_lateness: str
 def silver_events_stream(spark: SparkSession, root: str) -> DataFrame:
     """Silver events kept by the stream after the topic is drained."""
     out = scratch_dir(spark, "silver-events")
-    query = start_silver_events(replay_stream(spark, landed_topic(root)), f"{out}/state", f"{out}/silver",
+    query = start_silver_events(replay_stream(spark, landed_topic(root), None), f"{out}/state", f"{out}/silver",
                                 f"{out}/checkpoint", available_now=True)
     query.awaitTermination()
     no_messages = spark.createDataFrame([], LANDED_SCHEMAS[EVENT_MESSAGES])

@@ -427,3 +427,19 @@ def test_republished_events_carry_the_fields_of_the_messages(spark, landing):
         event = sent[row.source_partition, row.source_offset]
         assert row.key == event["session_id"]
         assert json.loads(row.value) == {k: v for k, v in event.items() if v is not None}
+
+
+DRAINED = {
+    "silver_events_stream": lambda messages: events.silver_events(events.valid_events(messages)),
+}
+
+
+@pytest.mark.parametrize("job", DRAINED)
+def test_all_files_that_wait_are_one_batch(spark, landing, tmp_path, monkeypatch, job):
+    topic, out = f"{tmp_path}/event_messages.parquet", str(tmp_path / "out")
+    spark.read.parquet(f"{landing}/event_messages.parquet").repartition(3).write.parquet(topic)
+    monkeypatch.setattr(stream_jobs, "scratch_dir", lambda *_: out)
+    got = getattr(stream_jobs, job)(spark, str(tmp_path))
+    expected = DRAINED[job](spark.read.parquet(topic)).select(*got.columns)
+    assert _rows(got) == _rows(expected)
+    assert [name for name in lake.list_names(spark, f"{out}/checkpoint/commits") if name.isdigit()] == ["0"]
