@@ -298,7 +298,7 @@ def silver_events_stream(spark: SparkSession, root: str) -> DataFrame:
 def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
     """The list of abandoned carts kept by the stream after the topic is drained."""
     out = scratch_dir(spark, "carts")
-    query = start_abandoned_carts(replay_stream(spark, landed_topic(root)), f"{out}/state", f"{out}/carts", f"{out}/checkpoint",
+    query = start_abandoned_carts(replay_stream(spark, landed_topic(root), None), f"{out}/state", f"{out}/carts", f"{out}/checkpoint",
                                   available_now=True)
     query.awaitTermination()
     current = lake.read_current(spark, f"{out}/carts")

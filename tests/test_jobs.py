@@ -431,6 +431,7 @@ def test_republished_events_carry_the_fields_of_the_messages(spark, landing):
 
 DRAINED = {
     "silver_events_stream": lambda messages: events.silver_events(events.valid_events(messages)),
+    "abandoned_carts": lambda messages: events.abandoned_carts(events.silver_events(events.valid_events(messages))),
 }
 
 
