@@ -272,7 +272,7 @@ def event_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_hourly_metrics(spark: SparkSession, root: str, allowed_lateness: str = "2 hours") -> DataFrame:
     """Hourly event metrics maintained by the stream, after the topic is drained."""
     out = scratch_dir(spark, "hourly-metrics")
-    query = start_hourly_metrics(replay_stream(spark, landed_topic(root)), f"{out}/state", f"{out}/metrics",
+    query = start_hourly_metrics(replay_stream(spark, landed_topic(root), None), f"{out}/state", f"{out}/metrics",
                                  f"{out}/checkpoint", allowed_lateness, available_now=True)
     query.awaitTermination()
     current = lake.read_current(spark, f"{out}/metrics")
