@@ -258,12 +258,12 @@ def publish_events_to_files(messages: DataFrame, topic_root: str, partitions: in
 # ---- the streams as queries over a landing root -------------------------
 # Each replays the landed topic through its stream into a fresh folder below
 # the session's shared checkpoint location, runs until the topic is drained,
-# and returns what the sink holds.
+# and returns what the sink holds.  All files that wait are one batch.
 
 def event_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land every valid message of the topic; the landed events."""
     out = scratch_dir(spark, "ingest")
-    query = start_ingest(replay_stream(spark, landed_topic(root)), f"{out}/bronze", f"{out}/checkpoint",
+    query = start_ingest(replay_stream(spark, landed_topic(root), None), f"{out}/bronze", f"{out}/checkpoint",
                          available_now=True)
     query.awaitTermination()
     return read_landed_events(spark, f"{out}/bronze").select(*events.INGEST_COLUMNS)

@@ -433,6 +433,7 @@ DRAINED = {
     "silver_events_stream": lambda messages: events.silver_events(events.valid_events(messages)),
     "abandoned_carts": lambda messages: events.abandoned_carts(events.silver_events(events.valid_events(messages))),
     "stream_hourly_metrics": lambda messages: events.stream_hourly_metrics(events.silver_events(events.valid_events(messages))),
+    "event_stream_ingest": events.ingest_rows,
 }
 
 
