@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,8 +62,11 @@ def repeat_purchase_scores(landed_orders: DataFrame, landed_users: DataFrame, cu
                                .select(*FEATURES, bought.cast("double").alias("label")))
     customers = customers_at(landed_orders, landed_users, cutoff).join(buyers_between(landed_orders, cutoff, end), "user_id", "left")
     if lessons.isEmpty():
-        scored, score = customers, F.lit(0.5)
+        score = F.lit(0.5)
     else:
-        scored = LogisticRegression(regParam=0.001).fit(lessons).transform(vector.transform(customers))
-        score = vector_to_array("probability")[1]
-    return scored.select("user_id", "orders_before", score.alias("score"), bought.alias("ordered_again"))
+        model = LogisticRegression(regParam=0.001).fit(lessons)
+        # The fitted weights go into a plain expression: tasks then need neither the model nor the summary of its training, which
+        # can't always be sent to them.
+        weighted = sum((F.col(name) * F.lit(float(weight)) for name, weight in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+        score = 1 / (1 + F.exp(-weighted))
+    return customers.select("user_id", "orders_before", score.alias("score"), bought.alias("ordered_again"))

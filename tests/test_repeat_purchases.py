@@ -41,3 +41,10 @@ def test_nothing_to_learn_from(spark, sf001):
     assert repeat_purchase_scores(landing.orders().limit(0), landing.users(), CUTOFF).count() == 0
     first = landing.orders().agg(F.min("batch_date")).first()[0]
     assert {r.score for r in repeat_purchase_scores(landing.orders(), landing.users(), first + dt.timedelta(days=30)).collect()} == {0.5}
+
+
+def test_scores_need_no_model_in_tasks(spark, sf001):
+    landing = Landing(spark, sf001)
+    scores = repeat_purchase_scores(landing.orders(), landing.users(), CUTOFF)
+    assert "UDF" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    assert scores.select("score").distinct().count() > 1
