@@ -446,3 +446,12 @@ def test_all_files_that_wait_are_one_batch(spark, landing, tmp_path, monkeypatch
     expected = DRAINED[job](spark.read.parquet(topic)).select(*got.columns)
     assert _rows(got) == _rows(expected)
     assert [name for name in lake.list_names(spark, f"{out}/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
+def test_a_day_leaves_out_files_that_an_earlier_day_read(spark, landing, tmp_path):
+    root = str(tmp_path / "lake")
+    for day in (D1, D2):
+        jobs.daily_batch(spark, landing, root, day, run_extract=False, export_reports=False, register=False)
+    files = f"{jobs.Lake(spark, root).table_root('silver_orders')}/{lake.FILES}"
+    second = spark.read.parquet(f"{files}/{lake.list_names(spark, files)[1]}")
+    assert [r.order_date for r in second.select("order_date").distinct().collect()] == [D2]
