@@ -73,6 +73,33 @@ def test_counts_beyond_32_bits(spark):
         assert exchange.read(np.array([0, 7], np.uint64), own).tolist() == [9_000_000_000, 6_000_000_000]
 
 
+def test_whole_keys_in_few_bytes(spark):
+    # Made up for the test: three blocks ask for the same runs, one of them for a run that differs in the highest bits only.
+    keys = np.sort(np.random.default_rng(5).integers(1, 2**63, 100_000, dtype=np.uint64))
+
+    def question(block):
+        own = keys.copy()
+        own[0] ^= np.uint64((block[BLOCK][0].as_py() == 2) << 63)
+        return own, np.ones(len(own), np.int64)
+
+    exchange = language_model.count_exchange(question, 4)
+    answers = exchange.answers(spark.range(3).withColumnRenamed("id", BLOCK)).toArrow()
+    for block, first in ((0, 2), (1, 2), (2, 1)):
+        own = answers.filter(pc.equal(answers[BLOCK], block))
+        asked = question(own)[0]
+        assert exchange.read(asked, own).tolist() == [first] + [3] * (len(keys) - 1)
+    assert answers["answers"].nbytes < 3 * len(keys)
+
+
+def test_backoff_scores_over_blocks(spark, monkeypatch):
+    draw = random.Random(8)
+    texts = [(i, " ".join(draw.choices("abcdefgh", k=40))) for i in range(50)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    whole = {r.doc_id: r.log_score for r in language_model.backoff_scores(docs, 4).collect()}
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 500)
+    assert {r.doc_id: r.log_score for r in language_model.backoff_scores(docs, 4).collect()} == pytest.approx(whole)
+
+
 def test_toxicity_of_held_out_documents(spark, sf001):
     rows = queries.toxicity_scores(spark, sf001).collect()
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
