@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
 
@@ -12,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakecart.session import scratch_dir
-
 BITS = 64
 
+# Codes are searched in at least so many slices, of about so many codes, for so many queries at a time.
+MIN_SLICES = 16
+SLICE_CODES = 1 << 20
+GROUP_QUERIES = 1 << 18
+
 
 @lru_cache(maxsize=8)
 def _projections(length: int) -> np.ndarray:
@@ -42,69 +46,124 @@ def binary_code(embedding: Column) -> Column:
     return F.arrow_udf(encode, "long")(embedding)
 
 
+class MultiIndex:
+    """Codes by the values of their segments.
+
+    Two codes that differ in fewer than m * r + i + 1 bits differ in at most r bits in one of the first i + 1 of m
+    segments, or in fewer than r bits in one of the others. So a search looks up the values that differ in r bits
+    from its own, for r = 0, 1, ... and one segment after the other, until nothing nearer can be left.
+    """
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        segments = min(max(round(BITS / math.log2(max(len(codes), 2))), 3), 16)
+        edges = [BITS * i // segments for i in range(segments + 1)]
+        self.shifts, self.widths = edges[:-1], [b - a for a, b in zip(edges, edges[1:])]
+        self.order, self.starts = [], []
+        for segment, width in enumerate(self.widths):
+            values = self._values(codes, segment)
+            self.order.append(np.argsort(values, kind="stable").astype(np.int32))
+            self.starts.append(np.append(0, np.cumsum(np.bincount(values, minlength=1 << width))).astype(np.int32))
+
+    def _values(self, codes: np.ndarray, segment: int) -> np.ndarray:
+        return ((codes >> np.uint64(self.shifts[segment])) & np.uint64((1 << self.widths[segment]) - 1)).astype(np.int64)
+
+    def search(self, asked: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places in ``asked`` and in the codes, and distances, of the ``k`` codes nearest to each; ties by place."""
+        wanted = min(k, len(self.codes))
+        active, found, done = np.arange(len(asked)), np.empty(0, np.int64), []
+        # The distance of the last of k codes found so far: what is farther is of no use.
+        bound = np.full(len(asked), BITS)
+        for radius in range(max(self.widths) + 1):
+            for segment in range(len(self.widths)):
+                if not len(active) or not wanted:
+                    break
+                found = _nearest(np.concatenate([found, *self._look_up(asked, active, segment, radius, bound, wanted)]), wanted)
+                query, distance = found >> _QUERY, found >> _DISTANCE & 127
+                ends = np.searchsorted(query, active, side="right")
+                full = ends - np.searchsorted(query, active) == wanted
+                bound[active[full]] = distance[ends[full] - 1]
+                ready = np.zeros(len(asked), bool)
+                ready[active[full]] = bound[active[full]] <= len(self.widths) * radius + segment
+                done.append(found[ready[query]])
+                found, active = found[~ready[query]], active[~ready[active]]
+        found = np.concatenate([found, *done])
+        return found >> _QUERY, found & (1 << _DISTANCE) - 1, found >> _DISTANCE & 127
+
+    def _look_up(self, asked: np.ndarray, active: np.ndarray, segment: int, radius: int, bound: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        """Codes within the bounds whose segment differs in ``radius`` bits, for as many queries at a time as fit in memory."""
+        masks = _masks(self.widths[segment], radius)
+        halves = active[:len(active) // 2], active[len(active) // 2:]
+        if len(active) > 1 and len(active) * len(masks) > _AT_ONCE:
+            for half in halves:
+                yield from self._look_up(asked, half, segment, radius, bound, k)
+            return
+        values = (self._values(asked[active], segment)[:, None] ^ masks).ravel()
+        begins = self.starts[segment][values].astype(np.int64)
+        sizes = self.starts[segment][values + 1] - begins
+        total = int(sizes.sum())
+        if len(active) > 1 and total > _AT_ONCE:
+            for half in halves:
+                yield from self._look_up(asked, half, segment, radius, bound, k)
+            return
+        hit = np.flatnonzero(sizes)
+        begins, sizes = begins[hit], sizes[hit]
+        at = self.order[segment][np.arange(total) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)]
+        query = np.repeat(active[hit // max(len(masks), 1)], sizes)
+        distance = np.bitwise_count(asked[query] ^ self.codes[at])
+        near = np.flatnonzero(distance <= bound[query])
+        yield _nearest(query[near] << _QUERY | distance[near].astype(np.int64) << _DISTANCE | at[near], k)
+
+
+# A found code is one number: the query's place, 7 bits of distance and 32 bits of the code's place.
+_DISTANCE, _QUERY = 32, 39
+
+# Lookups, and codes found by them, that are held in memory at a time.
+_AT_ONCE = 1 << 20
+
+
+@lru_cache(maxsize=64)
+def _masks(width: int, radius: int) -> np.ndarray:
+    return np.array([sum(1 << b for b in bits) for bits in combinations(range(width), radius)], np.int64)
+
+
+def _nearest(found: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` smallest distinct numbers of each query, in order."""
+    found = np.unique(found)
+    query = found >> _QUERY
+    return found[np.arange(len(found)) - np.searchsorted(query, query) < k]
+
+
 def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows nearest to each query by Hamming distance, ties by smaller id.
 
     Both tables have ``id`` and a 64-bit ``code``; rows without a code are never found and queries without one
     find nothing. An id that ``rows`` repeats counts once, with its smallest code. Returns ``query_id``, ``id``, ``distance`` and ``rank`` from 1.
 
-    Codes are cut into m segments and looked up by segment values that differ in r bits, for r = 0, 1, ... All
-    codes within m * (r + 1) - 1 bits have then been seen, so a query whose k-th distance is not above that is
-    done, and only the others go on to the next r. Equal codes are looked up as one, with their k smallest ids.
+    Codes are dealt into slices, each with a multi-index of its own. Every query is looked up in all slices, and the
+    nearest of what they find are the result. Equal codes are kept with their k smallest ids.
     """
-    spark = rows.sparkSession
-    path = scratch_dir(spark, "codes")
+    slices = max(MIN_SLICES, rows.count() // SLICE_CODES + 1)
+    groups = queries.count() // GROUP_QUERIES + 1
     by_code = Window.partitionBy("code").orderBy("id")
-    (rows.filter("code IS NOT NULL").groupBy("id").agg(F.min("code").alias("code")).withColumn("_place", F.row_number().over(by_code))
-     .filter(F.col("_place") <= k).groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-     .write.parquet(f"{path}/codes"))
-    codes = spark.read.parquet(f"{path}/codes")
-    n_codes, reachable = codes.agg(F.count("*"), F.sum(F.size("ids"))).first()
-    wanted = min(k, reachable or 0)
-    segments = min(max(round(BITS / math.log2(max(n_codes, 2))), 2), 16)
-    edges = [BITS * i // segments for i in range(segments + 1)]
-
-    def part(i: int, masks: list[int]) -> Column:
-        own = F.shiftrightunsigned("code", edges[i]).bitwiseAND(F.lit((1 << (edges[i + 1] - edges[i])) - 1))
-        return F.transform(F.lit(masks).cast("array<long>"), lambda mask: F.struct(
-            F.lit(i).alias("segment"), own.bitwiseXOR(mask).alias("value")))
-
-    def parts(masks: list[list[int]]) -> Column:
-        """(segment, value) of a code, with each mask of the segment's width applied."""
-        return F.explode(F.flatten(F.array(*[part(i, own) for i, own in enumerate(masks)]))).alias("part")
-
-    index = codes.select("code", "ids", parts([[0]] * segments)).select("part.*", "code", "ids")
-    active = queries.filter("code IS NOT NULL").select("code").distinct()
-    # Few codes make very many lookups, so they are dealt out before and never broadcast.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    codes = (rows.filter("code IS NOT NULL AND id IS NOT NULL").groupBy("id").agg(F.min("code").alias("code"))
+             .withColumn("_place", F.row_number().over(by_code)).filter(F.col("_place") <= k)
+             .select("id", "code", F.pmod(F.xxhash64("code"), F.lit(slices)).alias("slice"),
+                     F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group")))
+    asked = (queries.filter("code IS NOT NULL").select(F.col("code").alias("query")).distinct()
+             .select("query", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("slice"),
+                     F.pmod(F.xxhash64("query"), F.lit(groups)).cast("int").alias("group")))
+
+    def search(own: pa.Table, wanted: pa.Table) -> pa.Table:
+        own = own.sort_by("id")
+        query = wanted["query"].to_numpy()
+        place, at, distance = MultiIndex(own["code"].to_numpy().view(np.uint64)).search(query.view(np.uint64), k)
+        return pa.table({"query": query[place], "distance": distance.astype(np.int32), "id": own["id"].take(pa.array(at))})
+
+    kind = rows.schema["id"].dataType.simpleString()
     nearest = Window.partitionBy("query").orderBy("distance", "id")
-    found, done, radius = None, [], 0
-    while wanted:
-        masks = [[sum(1 << b for b in bits) for bits in combinations(range(edges[i + 1] - edges[i]), radius)] or [0]
-                 for i in range(segments)]
-        seen = (active.repartition(tasks, "code").select(F.col("code").alias("query"), parts(masks)).select("query", "part.*")
-                .join(index.hint("merge"), ["segment", "value"]).select("query", "code", "ids").distinct()
-                .select("query", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"), F.explode("ids").alias("id")))
-        if found is not None:
-            seen = found.select("query", "distance", "id").union(seen).distinct()
-        covered = segments * (radius + 1) - 1
-        (seen.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= wanted)
-         .withColumn("_last", F.max(F.when(F.col("rank") == wanted, F.col("distance"))).over(Window.partitionBy("query")))
-         .withColumn("done", F.coalesce(F.col("_last") <= covered, F.lit(False))).drop("_last")
-         .write.parquet(f"{path}/{radius}"))
-        result = spark.read.parquet(f"{path}/{radius}")
-        done.append(result.filter("done"))
-        found = result.filter("NOT done")
-        active = active.join(done[-1].select(F.col("query").alias("code")).distinct(), "code", "left_anti")
-        active.write.parquet(f"{path}/active-{radius}")
-        active = spark.read.parquet(f"{path}/active-{radius}")
-        radius += 1
-        if active.isEmpty():
-            break
-    if not done:
-        return queries.select(F.col("id").alias("query_id"), "id", F.lit(0).alias("distance"), F.lit(1).alias("rank")).limit(0)
-    best = done[0]
-    for more in done[1:]:
-        best = best.union(more)
-    asked = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query"))
-    return asked.join(best, "query").select("query_id", "id", "distance", "rank")
+    best = (codes.groupBy("slice", "group").cogroup(asked.groupBy("slice", "group"))
+            .applyInArrow(search, f"query long, distance int, id {kind}")
+            .withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k))
+    return (queries.select(F.col("id").alias("query_id"), F.col("code").alias("query")).join(best, "query")
+            .select("query_id", "id", "distance", "rank"))

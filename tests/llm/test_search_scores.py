@@ -38,6 +38,38 @@ def test_nearest_codes(spark, odd):
     assert queries.nearest_embeddings(spark, odd).count() > 0
 
 
+def test_multi_index_finds_the_nearest(monkeypatch):
+    draw = np.random.default_rng(6)
+    codes = draw.integers(0, 2**64, 2000, dtype=np.uint64)
+    codes[:300] = codes[0] ^ draw.integers(0, 4, 300, dtype=np.uint64)
+    asked = np.append(codes[::50], ~codes[0])
+    for at_once in (hamming._AT_ONCE, 100):
+        monkeypatch.setattr(hamming, "_AT_ONCE", at_once)
+        for k in (1, 10):
+            found = zip(*[x.tolist() for x in hamming.MultiIndex(codes).search(asked, k)])
+            every = [sorted((int(d), at) for at, d in enumerate(np.bitwise_count(codes ^ query)))[:k] for query in asked]
+            assert sorted(found) == sorted((query, at, d) for query, own in enumerate(every) for d, at in own)
+
+
+def test_far_codes_take_no_more_jobs(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, i) for i in range(200)], "id long, code long")
+
+    def jobs(name, code):
+        spark.sparkContext.setJobGroup(name, name)
+        found = hamming.nearest_codes(rows, spark.createDataFrame([(0, code)], "id long, code long"), 3).collect()
+        spark.sparkContext.setJobGroup("other", "other")
+        assert len(found) == 3
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs("far", -1) == jobs("near", 0)
+    # Any number of slices and groups of queries gives the same.
+    asked = rows.filter("id % 9 = 0")
+    whole = sorted(hamming.nearest_codes(rows, asked, 3).collect())
+    monkeypatch.setattr(hamming, "SLICE_CODES", 9)
+    monkeypatch.setattr(hamming, "GROUP_QUERIES", 10)
+    assert sorted(hamming.nearest_codes(rows, asked, 3).collect()) == whole
+
+
 def test_backoff_scores(spark):
     draw = random.Random(3)
     texts = {i: " ".join(draw.choices(["a", "B", "c", "d"] + [f"x{i}"], k=draw.randint(0, 15))) for i in range(60)} | {99: None}
