@@ -191,6 +191,21 @@ def test_message_decoding(spark):
     assert normalize_text(got[8].query) == "hi there"
 
 
+def test_messages_are_parsed_once(spark):
+    from lakecart.streaming.ingest import decoded_for_landing
+
+    # Message values made up for the test: one sent twice, one without an id, a broken one and none at all.
+    values = ['{"event_id": "e1", "device": "web"}', '{"event_id": "e1", "device": "web"}', '{"device": "app"}', '{"event_id": ', None]
+    messages = spark.createDataFrame([(0, i, dt.datetime(2025, 1, 1), v) for i, v in enumerate(values)],
+                                     "partition int, offset bigint, msg_time timestamp, msg_value string")
+    valid, landed = events.valid_events(messages), decoded_for_landing(messages)
+    silver = events.silver_events(valid)
+    for df in (valid, landed, silver):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    assert sorted(r.offset for r in valid.collect()) == sorted(r.offset for r in landed.collect()) == [0, 1, 2]
+    assert [(r.event_id, r.device) for r in silver.collect()] == [("e1", "web")]
+
+
 def test_funnel_needs_every_earlier_step(spark):
     rows = [("s1", "page_view"), ("s1", "add_to_cart"), ("s1", "checkout_start"),
             ("s2", "add_to_cart"), ("s2", "checkout_start"), ("s2", "order_placed"),
