session_summary: send each event's order only once through the shuffles

Symptom: session_summary shuffles over four times the bytes that it reads: whole events to find the first copy of each, then partial sessions.
Evidence: On 0.04 GB the first shuffle wrote 125 MB and the second 56 MB. Events carried their arrival twice, as a column and as the order to pick by, and partial sessions carried the time of the first event three times.
Fix: The arrival leads the event's columns and decides by itself, and what is wanted of a session's first event stands behind its time and id in one aggregate. The same copies and events are picked, also among equal arrivals and missing values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 743 -> 438 s, shuffle 1.89 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 51 -> 28 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3512 -> 1692 s, shuffle 11.93 -> 11.40 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 100 -> 40 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 729 -> 411 s, shuffle 1.89 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column], latest: bool) -> DataFrame:
     payload = [c for c in df.columns if c not in keys]
     ordering = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    # Remaining columns break ties deterministically.
-    candidate = F.struct(*ordering, F.struct(*[F.col(c) for c in payload]).alias("_row"))
+    # Remaining columns break ties deterministically. Without an order they decide alone, and the row is sent as it is.
+    row = F.struct(*[F.col(c) for c in payload])
+    candidate = F.struct(*ordering, row.alias("_row")) if ordering else row
     agg = F.max(candidate) if latest else F.min(candidate)
     picked = df.groupBy(*keys).agg(agg.alias("_pick"))
-    return picked.select(*keys, "_pick._row.*")
+    return picked.select(*keys, "_pick._row.*" if ordering else "_pick.*")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -115,10 +115,11 @@ def silver_events(events: DataFrame) -> DataFrame:
     ``events`` are decoded valid messages carrying ``msg_time``.  Events are
     kept however late they arrived.
     """
+    # Rows are compared column by column, so the columns of the arrival come first and needn't be sent again as an order of their own.
     with_id = events.where(F.col("event_id").isNotNull()).select(
         "event_id", "msg_time", "partition", "offset", "event_type", "session_id", "user_id",
         "timestamp_text", "device", "source", "page", "product_id", "price", "order_id", "revenue", "query")
-    first = first_per_key(with_id, ["event_id"], [F.col("msg_time"), F.col("partition"), F.col("offset")])
+    first = first_per_key(with_id, ["event_id"], [])
     return (first.withColumn("event_ts", parse_event_ts("timestamp_text"))
             .withColumn("event_date", F.to_date("event_ts"))
             .withColumnRenamed("msg_time", "first_msg_time")
@@ -151,20 +152,19 @@ def session_summary(silver: DataFrame) -> DataFrame:
     holding a large share of events is reduced within each task.
     """
     ev = silver.where(F.col("session_id").isNotNull() & F.col("event_ts").isNotNull())
-    order = F.struct("event_ts", "event_id")
-    first = F.min_by(F.struct("device", "source"), order)
-    first_user = F.min_by(F.col("user_id"), F.when(F.col("user_id").isNotNull(), order))
+    # The order of events is kept once in each, with what is wanted of the first event behind it.
+    first = F.min(F.struct("event_ts", "event_id", "device", "source"))
+    first_user = F.min(F.when(F.col("user_id").isNotNull(), F.struct("event_ts", "event_id", "user_id")))
     return (ev.groupBy("session_id")
-            .agg(first_user.alias("user_id"),
-                 F.min("event_ts").alias("first_event_ts"),
+            .agg(first.alias("_first"), first_user.alias("_first_user"),
                  F.max("event_ts").alias("last_event_ts"),
                  F.count(F.lit(1)).alias("events"),
                  F.count_if(F.col("event_type") == "page_view").alias("page_views"),
                  F.bool_or(F.col("event_type") == "add_to_cart").alias("added_to_cart"),
-                 F.bool_or(F.col("event_type") == "order_placed").alias("placed_order"),
-                 first.alias("_first"))
-            .select("session_id", "user_id", "first_event_ts", "last_event_ts",
-                    seconds_between(F.col("last_event_ts"), F.col("first_event_ts")).alias("duration_seconds"),
+                 F.bool_or(F.col("event_type") == "order_placed").alias("placed_order"))
+            .select("session_id", F.col("_first_user.user_id").alias("user_id"),
+                    F.col("_first.event_ts").alias("first_event_ts"), "last_event_ts",
+                    seconds_between(F.col("last_event_ts"), F.col("_first.event_ts")).alias("duration_seconds"),
                     "events", "page_views", "added_to_cart", "placed_order",
                     F.col("_first.device").alias("device"), F.col("_first.source").alias("source")))
 

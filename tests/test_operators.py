@@ -206,6 +206,42 @@ def test_messages_are_parsed_once(spark):
     assert [(r.event_id, r.device) for r in silver.collect()] == [("e1", "web")]
 
 
+def test_first_copies_of_events_make_the_sessions(spark):
+    # Events made up for the test. Many are sent again, some with the same arrival but other contents, and any column may be NULL.
+    draw, start = random.Random(11), dt.datetime(2025, 1, 1)
+    rows = [(draw.choice(["e1", "e2", "e3", "e4", "e5", "e6", "e7", "e8", None]), draw.choice([start, start + dt.timedelta(hours=1), None]),
+             draw.choice([0, None]), draw.choice([1, 2, None]), draw.choice(["page_view", "add_to_cart", "order_placed"]),
+             draw.choice(["s1", "s2", None]), draw.choice(["u1", "u2", None, None]),
+             draw.choice(["2025-01-01T10:00:00Z", "2025-01-01T10:00:00.5Z", "2025-01-01T11:00:00+00:00", "soon", None]),
+             draw.choice(["web", "app", None]), draw.choice(["ads", None]), draw.choice(["/a", None]), None, None, None, None, None)
+            for _ in range(120)]
+    sent = spark.createDataFrame(rows, "event_id string, msg_time timestamp, partition int, offset bigint, event_type string, session_id string, "
+                                       "user_id string, timestamp_text string, device string, source string, page string, product_id string, "
+                                       "price decimal(12,2), order_id string, revenue decimal(12,2), query string")
+    silver = events.silver_events(sent)
+    # Each row has its arrival once, not again as an order.
+    assert silver._jdf.queryExecution().optimizedPlan().toString().partition("min(struct(")[2].partition(" AS ")[0].count("msg_time#") == 1
+
+    def nulls_first(row):
+        return tuple((x is not None, x) if x is not None else (False,) for x in row)
+
+    first = {e: min((r for r in rows if r[0] == e), key=nulls_first) for e in {r[0] for r in rows} - {None}}
+    assert {r.event_id: (r.first_msg_time, r.event_type, r.session_id, r.user_id, r.device, r.source, r.page) for r in silver.collect()} == {
+        e: (r[1], *r[4:7], *r[8:11]) for e, r in first.items()}
+    seconds = {"2025-01-01T10:00:00Z": 0.0, "2025-01-01T10:00:00.5Z": 0.5, "2025-01-01T11:00:00+00:00": 3600.0}
+    expected = {}
+    for session in {r[5] for r in first.values()} - {None}:
+        own = sorted((seconds[r[7]], e, r) for e, r in first.items() if r[5] == session and r[7] in seconds)
+        if own:
+            kinds = [r[4] for _, _, r in own]
+            expected[session] = (next((r[6] for _, _, r in own if r[6]), None), own[-1][0] - own[0][0], len(own), kinds.count("page_view"),
+                                 "add_to_cart" in kinds, "order_placed" in kinds, own[0][2][8], own[0][2][9])
+    found = events.session_summary(silver).collect()
+    assert expected and {r.session_id: (r.user_id, r.duration_seconds, r.events, r.page_views, r.added_to_cart, r.placed_order, r.device, r.source)
+                         for r in found} == expected
+    assert all((r.last_event_ts - r.first_event_ts).total_seconds() == r.duration_seconds for r in found)
+
+
 def test_funnel_needs_every_earlier_step(spark):
     rows = [("s1", "page_view"), ("s1", "add_to_cart"), ("s1", "checkout_start"),
             ("s2", "add_to_cart"), ("s2", "checkout_start"), ("s2", "order_placed"),
