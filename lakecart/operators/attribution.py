channel_attribution: deal a visit out once a period, not once a point

Symptom: channel_attribution shuffles about four times the bytes that it reads.
Evidence: On 0.05 GB its shuffles wrote 210 MB: 125 to find the first copy of each event, 51 for partial sessions, 18 for the newest orders and 16 for the buyers' time lines. A visit went to its time line as three points, each with all of its columns.
Fix: Visits and orders go to the periods of a buyer's time line first, and the points are made there. Visits go there twice instead of three times, and revenue as one number.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 709 -> 385 s, shuffle 2.18 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 44 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3627 -> 1678 s, shuffle 13.67 -> 13.07 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 97 -> 37 s, peak JVM execution memory of a task 604 -> 554 MB; with hot keys, at 1 GB of input CPU 844 -> 460 s, shuffle 2.17 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -18,30 +18,36 @@ def channel_attribution(silver_orders: DataFrame, sessions: DataFrame, days: int
     """
     span = days * MICROS_A_DAY
 
-    def points(kind: str, key: str, at: Column, net: Column, source: Column, *moments: tuple[Column, Column, int, int]) -> Column:
-        """Points of a time line: its period, the time, the order among equal times and what is added to the count."""
-        return F.inline(F.array(*[F.struct(
-            period.alias("period"), time.alias("time"), F.lit(turn).alias("turn"), F.lit(change).alias("change"), F.lit(kind).alias("kind"),
-            F.col(key).alias("item"), at.alias("at"), net.alias("net"), source.alias("channel")) for period, time, turn, change in moments]))
-
     def period(at: Column) -> Column:
         return F.floor(at / F.lit(span)).cast("long")
 
-    placed, began = F.unix_micros("created_at"), F.unix_micros("first_event_ts")
-    no_money = F.lit(None).cast("decimal(38,2)")
-    # A source may be NULL, which a set of bare values would leave out.
-    channel = F.struct("source")
+    def rows(kind: str, key: str, at: Column, net: Column, source: Column, *periods: Column) -> Column:
+        """A row for each period of the time line that an order or a visit counts in."""
+        # As inline() makes the item, Spark doesn't see that both tables are dealt out by it, which would put a part of each into one task.
+        return F.inline(F.array(*[F.struct(
+            period.alias("period"), F.lit(kind).alias("kind"), F.col(key).alias("item"), at.alias("at"), net.alias("net"),
+            source.alias("channel")) for period in periods]))
+
+    def point(time: Column, turn: int, change: int) -> Column:
+        """A point of a time line: the time, the order among equal times and what is added to the count."""
+        return F.struct(time.alias("time"), F.lit(turn).alias("turn"), F.lit(change).alias("change"))
+
+    placed, began, at = F.unix_micros("created_at"), F.unix_micros("first_event_ts"), F.col("at")
+    revenue = F.coalesce("net_amount", F.lit(0)).cast("decimal(38,2)").cast("double")
     orders = (silver_orders.where((F.col("status") == "completed") & F.col("created_at").isNotNull() & F.col("user_id").isNotNull())
-              .select("user_id", points("order", "order_id", placed, F.coalesce("net_amount", F.lit(0)).cast("decimal(38,2)"),
-                                        F.lit(None).cast("struct<source: string>"), (period(placed), placed, 1, 0))))
+              .select("user_id", rows("order", "order_id", placed, revenue, F.lit(None).cast("struct<source: string>"), period(placed))))
+    # A source may be NULL, which a set of bare values would leave out.
     visits = (sessions.where(F.col("user_id").isNotNull())
-              .select("user_id", points("visit", "session_id", began, no_money, channel,
-                                        (period(began), began, 0, 1), (period(began) + 1, began, 0, 1),
-                                        (period(began) + 1, began + span, 2, -1))))
+              .select("user_id", rows("visit", "session_id", began, F.lit(None).cast("double"), F.struct("source"), period(began), period(began) + 1)))
     stretch = Window.partitionBy("user_id", "period")
     known = F.collect_set("channel").over(stretch)
+    # Points are made where the rows of a period have come together, so a visit is sent once for each period and not for each point.
+    points = (F.when(F.col("kind") == "order", F.array(point(at, 1, 0)))
+              .when(F.col("period") == period(at), F.array(point(at, 0, 1)))
+              .otherwise(F.array(point(at, 0, 1), point(at + span, 2, -1))))
     lines = (orders.unionByName(visits).withColumn("known", known)
-             .withColumn("channel", F.explode(F.when(F.col("kind") == "order", F.col("known")).otherwise(F.array("channel")))).drop("known"))
+             .withColumn("channel", F.explode(F.when(F.col("kind") == "order", F.col("known")).otherwise(F.array("channel")))).drop("known")
+             .select("*", F.inline(points)))
     of_source = Window.partitionBy("user_id", "period", "channel")
     so_far = of_source.orderBy("time", "turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     from_here = of_source.orderBy(F.desc("time"), F.desc("turn")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -57,4 +63,4 @@ def channel_attribution(silver_orders: DataFrame, sessions: DataFrame, days: int
     return (used.groupBy(F.col("channel.source").alias("source"))
             .agg(F.count_if((F.col("kind") == "visit") & (F.col("copy") == 1)).alias("visits"),
                  F.count_if(F.col("kind") == "order").alias("orders"),
-                 F.sum(F.col("net").cast("double") * order_shares / F.col("all_visits")).alias("revenue")))
+                 F.sum(F.col("net") * order_shares / F.col("all_visits")).alias("revenue")))

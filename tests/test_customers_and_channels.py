@@ -45,6 +45,20 @@ def test_revenue_is_shared_among_visits(spark):
         source: (len(seen), len(led_to), round(sum(shares), 6)) for source, (seen, led_to, shares) in expected.items()}
 
 
+def test_visits_are_sent_once_a_period(spark):
+    # An order and a visit that come twice, a visit without a time and others without a user or an order.
+    orders = [("o1", "a", "completed", START, Decimal("9.00")), ("o1", "a", "completed", START, Decimal("9.00")), ("o2", "b", "completed", START, None)]
+    visits = [("s1", "a", START, "ads"), ("s1", "a", START, "ads"), ("s2", "a", START - dt.timedelta(days=2), None), ("s3", "a", None, "ads"),
+              ("s4", None, START, "mail"), ("s5", "c", START, "mail"), ("s6", "b", START + dt.timedelta(seconds=1), "mail")]
+    found = channel_attribution(
+        spark.createDataFrame(orders, "order_id string, user_id string, status string, created_at timestamp, net_amount decimal(13,2)"),
+        spark.createDataFrame(visits, "session_id string, user_id string, first_event_ts timestamp, source string"), days=2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # The points of the time line are made above the first window, so after its shuffle.
+    assert plan.index("Generate inline(") < plan.index("collect_set(")
+    assert {r.source: (r.visits, r.orders, round(r.revenue, 6)) for r in found.collect()} == {"ads": (1, 2, 6.0), None: (1, 2, 3.0)}
+
+
 def test_fields_with_odd_keys_and_deep_objects(spark):
     odd = {"a b": 1, "c`d: STRING>": "x", "e": {"f": {}, "g": {"h": 1.5, "": None}}, "list": [{"inside": {"deep": 1}}, [2]],
            "none": [], "é": True, "OBJECT<": {"x": False}, "event_type": "search", "new\nline": 1e300, "1st": 12345678901234567890}
